@@ -1,0 +1,20 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each ``NAME.sql`` file computes the result of the query ``NAME`` over the
+tables registered as views under their own names. Tests compare the Spark
+jobs with these statements on small tables.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name to reference SQL, for every query that has one."""
+    folder = resources.files(__name__)
+    return {
+        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
+        for entry in folder.iterdir()
+        if entry.name.endswith(".sql")
+    }

@@ -12,13 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlkit.session import checkpoint_dir
+
 
 def _blocks(df: DataFrame, group: list[str], order: list[str], n_blocks: int | None) -> DataFrame:
+    """Rows tagged with the consecutive block they fall in, materialised once.
+
+    Range bounds come from a random sample, so two evaluations could cut the
+    blocks differently; the block scan uses the rows twice (local scan and
+    block summary), so they are checkpointed to the shared checkpoint folder.
+    """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = n_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(c) for c in group + order]).withColumn(
+    blocked = df.repartitionByRange(n, *[F.col(c) for c in group + order]).withColumn(
         "_block", F.spark_partition_id()
     )
+    return blocked.checkpoint(eager=True)
 
 
 def with_running_max_before(
