@@ -83,12 +83,14 @@ def gunzip_lenient(body: bytes) -> tuple[bytes, bool, bool]:
     while True:
         data, complete, unused = _inflate_prefix(rest[header:])
         out += data
-        if not complete:
+        if not complete or len(unused) < 8:
             return bytes(out), True, True
-        trailer_end = 8
-        if len(unused) < trailer_end:
-            return bytes(out), True, len(unused) < trailer_end
-        rest = unused[trailer_end:]
+        # The member trailer holds the CRC-32 and length of the member's data.
+        crc = int.from_bytes(unused[0:4], "little")
+        size = int.from_bytes(unused[4:8], "little")
+        if crc != zlib.crc32(data) or size != len(data) & 0xFFFFFFFF:
+            return bytes(out), True, True
+        rest = unused[8:]
         header = gzip_header_length(rest) if rest else None
         if header is None:
             return bytes(out), True, False

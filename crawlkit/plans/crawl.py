@@ -178,13 +178,15 @@ def crawl(
     external_slots: int = 2,
     timeout_ms: int = DEFAULT_TIMEOUT_MS,
     firewall: bool = False,
+    max_new_levels: int | None = None,
 ) -> DataFrame:
     """Crawl each seed list to ``max_depth`` over a link index; returns the written result table.
 
     ``seeds`` has ``list_id`` and ``url``; duplicate seeds are attempted once.
     Results go to ``{out_path}/results`` partitioned by list_id and depth. If
     ``out_path`` holds a partly finished crawl with the same inputs, it resumes
-    after the last finished level.
+    after the last finished level. ``max_new_levels`` stops after that many
+    newly finished levels; a later call carries on from there.
     """
     spark = seeds.sparkSession
     results_path = f"{out_path}/results"
@@ -202,9 +204,13 @@ def crawl(
         _write_partitioned(first, frontier_path)
         spark.range(1).write.mode("overwrite").parquet(f"{out_path}/_levels/frontier=0")
 
+    finished = 0
     for d in range(max_depth + 1):
         if level_done(d):
             continue
+        if max_new_levels is not None and finished >= max_new_levels:
+            break
+        finished += 1
         frontier = read_frontier(d)
         bounded = has_at_most(frontier.select("url").distinct(), limit)
         level = fetch_level(
