@@ -69,6 +69,11 @@ def page_anchors(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_PAGES_PER_BATCH)
+    cores = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        # Too few input splits to keep every core parsing; large inputs have
+        # far more splits than cores and are never reshuffled here.
+        pages = pages.repartition(cores)
     out_fields = [f for f in pages.schema.fields if f.name != "html"]
     schema = T.StructType(out_fields + [T.StructField("anchors", ANCHORS)])
     return pages.mapInArrow(_anchor_batches, schema)

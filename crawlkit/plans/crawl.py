@@ -16,10 +16,11 @@ How it runs on a cluster:
    shuffle join), the fetch rule is applied, and the level is written to the
    result table, partitioned by list and depth. Writing each level cuts the
    lineage, so the loop's plans stay short.
-3. The next frontier is the selected links of that level, grouped by
-   (list, URL) with a partial aggregate, minus everything already attempted
-   (an anti-join on the written table). It is written too, and a marker per
-   finished level lets a restarted job resume after the last finished level.
+3. The next frontier is the selected links of the last written level,
+   grouped by (list, URL) with a partial aggregate, minus everything already
+   attempted (an anti-join on the written table); it is computed inside the
+   next level's job. A marker per finished level lets a restarted job resume
+   after the last finished level.
 
 No URL set is ever collected to the driver; the driver only advances depth.
 """
@@ -33,7 +34,7 @@ from pyspark.sql import types as T
 from crawlkit.functions.urls import partition_of
 from crawlkit.operators.fetch import DEFAULT_TIMEOUT_MS, apply_fetch_rule, seed_frontier
 from crawlkit.operators.links import budgeted_links, crawlable_links, page_anchors
-from crawlkit.plans.storage import broadcast_rows_limit, has_at_most, lookup_join, path_exists
+from crawlkit.plans.storage import broadcast_rows_limit, has_at_most, lookup_join, path_exists, touch
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -49,15 +50,6 @@ RESULT_SCHEMA = T.StructType(
     ]
 )
 
-FRONTIER_SCHEMA = T.StructType(
-    [
-        T.StructField("url", T.StringType()),
-        T.StructField("exchanged", T.BooleanType()),
-        T.StructField("list_id", T.StringType()),
-        T.StructField("depth", T.IntegerType()),
-    ]
-)
-
 RESULT_COLUMNS = ["list_id", "url", "depth", "partition_id", "exchanged", "status", "n_bytes", "error", "links"]
 
 
@@ -190,29 +182,28 @@ def crawl(
     """
     spark = seeds.sparkSession
     results_path = f"{out_path}/results"
-    frontier_path = f"{out_path}/frontier"
     limit = broadcast_rows_limit(spark)
 
-    def level_done(d: int) -> bool:
-        return path_exists(spark, f"{out_path}/_levels/depth={d}/_SUCCESS")
-
-    def read_frontier(d: int) -> DataFrame:
-        return spark.read.schema(FRONTIER_SCHEMA).parquet(frontier_path).where(F.col("depth") == d)
-
-    if not path_exists(spark, f"{out_path}/_levels/frontier=0/_SUCCESS"):
-        first = seed_frontier(seeds).select("url", "exchanged", "list_id", "depth")
-        _write_partitioned(first, frontier_path)
-        spark.range(1).write.mode("overwrite").parquet(f"{out_path}/_levels/frontier=0")
+    def marker(d: int) -> str:
+        return f"{out_path}/_levels/depth-{d}"
 
     finished = 0
     for d in range(max_depth + 1):
-        if level_done(d):
+        if path_exists(spark, marker(d)):
             continue
         if max_new_levels is not None and finished >= max_new_levels:
             break
         finished += 1
-        frontier = read_frontier(d)
-        bounded = has_at_most(frontier.select("url").distinct(), limit)
+        if d == 0:
+            frontier = seed_frontier(seeds).select("list_id", "url", "exchanged")
+            bounded = has_at_most(seeds, limit)
+        else:
+            written = spark.read.schema(RESULT_SCHEMA).parquet(results_path)
+            previous = written.where(F.col("depth") == d - 1)
+            frontier = next_frontier(previous, written.where(F.col("depth") < d), n, firewall)
+            # Each fetched page selects at most max_links targets; counting a
+            # written level reads only Parquet footers.
+            bounded = previous.count() * max_links <= limit
         level = fetch_level(
             frontier,
             index,
@@ -225,13 +216,7 @@ def crawl(
             bounded=bounded,
         )
         _write_partitioned(level, results_path)
-        if d < max_depth:
-            written = spark.read.schema(RESULT_SCHEMA).parquet(results_path)
-            current = written.where(F.col("depth") == d)
-            attempted = written.where(F.col("depth") <= d)
-            nxt = next_frontier(current, attempted, n, firewall)
-            _write_partitioned(nxt, frontier_path)
-        spark.range(1).write.mode("overwrite").parquet(f"{out_path}/_levels/depth={d}")
+        touch(spark, marker(d))
     return read_results(spark, out_path)
 
 
