@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from crawlkit.functions.urls import partition_of
 from crawlkit.operators import fetch, graph, links, log_reports, metrics, responses, sharding
 from crawlkit.plans import crawl as crawl_plan
+from crawlkit.plans import http_crawl as http_plan
+from crawlkit.sources import http as http_source
 from crawlkit.session import prepare_session, scratch_path
 from crawlkit.sinks import tables as sinks
 from crawlkit.sources.tables import API_LOG, FETCH_LOG, read_table, table_path
@@ -347,6 +349,16 @@ def expand_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawl_plan.first_expansion(seeds, crawl_plan.link_index(web), n=4)
 
 
+def fetch_http(spark: SparkSession, base_dir: str) -> DataFrame:
+    requests = responses.with_request_headers(_t(spark, base_dir, "start_urls").select("url").distinct(), _t(spark, base_dir, "site_tokens"))
+    return http_source.fetch_http(requests, f"{scratch_path(spark, 'fetch-http')}/responses", n=4)
+
+
+def http_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
+    seeds = _t(spark, base_dir, "start_urls")
+    return http_plan.http_crawl(seeds, _t(spark, base_dir, "site_tokens"), scratch_path(spark, "http-crawl"), n=4)
+
+
 # ----------------------------------------------------------------- responses
 
 

@@ -184,30 +184,33 @@ def api_endpoint_health(api_log: DataFrame) -> DataFrame:
     )
 
 
-def build_requests(start_urls: DataFrame, site_tokens: DataFrame, user_agent: str = DEFAULT_USER_AGENT) -> DataFrame:
-    """Request headers per seed row; a bearer token is added where the URL's origin has one.
+def with_request_headers(urls: DataFrame, site_tokens: DataFrame, user_agent: str = DEFAULT_USER_AGENT) -> DataFrame:
+    """Add ``origin``, ``headers``, ``has_token`` and the token's ``expires_at`` to a URL table.
 
     The token table is joined on the exact origin string. Only tokens that
-    are not null and not empty count; expired tokens still count.
+    are not null and not empty count; expired tokens still count. The token
+    table holds one row per site, so the join is planned as a broadcast by
+    its measured size.
     """
     tokens = site_tokens.where(F.col("token").isNotNull() & (F.col("token") != "")).select(
-        F.col("origin").alias("_origin"), "token", "expires_at"
+        F.col("origin").alias("_origin"), F.col("token").alias("_token"), "expires_at"
     )
     defaults = {"User-Agent": user_agent, **DEFAULT_HEADERS}
     base = F.create_map(*[x for k, v in defaults.items() for x in (F.lit(k), F.lit(v))])
-    rows = start_urls.withColumn("origin", origin("url")).join(
-        tokens, F.col("origin") == F.col("_origin"), "left"
+    rows = urls.withColumn("origin", origin("url")).join(tokens, F.col("origin") == F.col("_origin"), "left")
+    has_token = F.col("_token").isNotNull()
+    auth = F.create_map(F.lit("Authorization"), F.concat(F.lit("Bearer "), F.col("_token")))
+    return (
+        rows.withColumn("headers", F.when(has_token, F.map_concat(base, auth)).otherwise(base))
+        .withColumn("has_token", has_token)
+        .drop("_origin", "_token")
     )
-    has_token = F.col("token").isNotNull()
-    auth = F.create_map(F.lit("Authorization"), F.concat(F.lit("Bearer "), F.col("token")))
-    return rows.select(
-        "start_id",
-        "list_id",
-        "url",
-        "origin",
-        F.when(has_token, F.map_concat(base, auth)).otherwise(base).alias("headers"),
-        has_token.alias("has_token"),
-        "expires_at",
+
+
+def build_requests(start_urls: DataFrame, site_tokens: DataFrame, user_agent: str = DEFAULT_USER_AGENT) -> DataFrame:
+    """Request headers per seed row; a bearer token is added where the URL's origin has one."""
+    return with_request_headers(start_urls, site_tokens, user_agent).select(
+        "start_id", "list_id", "url", "origin", "headers", "has_token", "expires_at"
     )
 
 
