@@ -22,6 +22,9 @@ RAW_TEXT_ELEMENTS = frozenset(
 )
 
 _WS = " \t\n\f\r"
+# Upper- to lower-case for ASCII letters only: tag names are ASCII, and unlike
+# str.lower() this never changes the length of the text, so indices agree.
+_ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _NAMED = html.entities.html5
 _CHARREF = re.compile(r"&(#[xX][0-9a-fA-F]+;?|#[0-9]+;?|[0-9A-Za-z]+;?)")
 
@@ -72,9 +75,11 @@ def _comment_end(text: str, i: int) -> int:
     return n
 
 
-def _raw_text_end(text: str, i: int, name: str) -> int:
-    """Index just after the matching end tag of a raw-text element, or the end."""
-    lower = text.lower()
+def _raw_text_end(text: str, lower: str, i: int, name: str) -> int:
+    """Index just after the matching end tag of a raw-text element, or the end.
+
+    ``lower`` is ``text`` with ASCII letters lower-cased, made once per page.
+    """
     needle = "</" + name
     j = i
     n = len(text)
@@ -100,7 +105,7 @@ def _parse_tag(text: str, i: int):
     j = i
     while j < n and text[j] not in _WS + "/>":
         j += 1
-    name = text[i:j].lower()
+    name = text[i:j].translate(_ASCII_LOWER)
     attrs: dict[str, str] = {}
     while True:
         while j < n and text[j] in _WS:
@@ -117,7 +122,7 @@ def _parse_tag(text: str, i: int):
         k = j + 1
         while k < n and text[k] not in _WS + "/>=":
             k += 1
-        aname = text[j:k].lower()
+        aname = text[j:k].translate(_ASCII_LOWER)
         j = k
         while j < n and text[j] in _WS:
             j += 1
@@ -154,6 +159,7 @@ def anchor_hrefs(text: str | None) -> list[str]:
         return []
     out: list[str] = []
     n = len(text)
+    lower: str | None = None
     i = 0
     while True:
         lt = text.find("<", i)
@@ -187,6 +193,8 @@ def anchor_hrefs(text: str | None) -> list[str]:
             elif name == "plaintext":
                 return out
             elif name in RAW_TEXT_ELEMENTS:
-                i = _raw_text_end(text, i, name)
+                if lower is None:
+                    lower = text.translate(_ASCII_LOWER)
+                i = _raw_text_end(text, lower, i, name)
         else:
             i = lt + 1

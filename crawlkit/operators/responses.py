@@ -124,8 +124,10 @@ def classify_logins(api_log: DataFrame) -> DataFrame:
     unexpected: anything else. Only 200 and 201 bodies are parsed.
     """
     log = api_log.dropDuplicates(["request_id"])
+    # Only 200 and 201 bodies cross to Python; other rows pass a null, since a
+    # UDF under when() would still be evaluated on every row.
     parse = F.col("status").isin(200, 201) & F.col("body").isNotNull()
-    facts = F.when(parse, _login_facts(F.col("body")))
+    facts = F.when(parse, _login_facts(F.when(parse, F.col("body"))))
     rows = log.withColumn("_f", facts)
     obj = F.coalesce(F.col("_f.is_object"), F.lit(False))
     outcome = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlkit.functions.urls import hostname, partition_of, partition_of_host
+from crawlkit.plans.ordered import with_row_number
 
 
 def assign_partitions(df: DataFrame, n: int = 4, url_col: str = "url") -> DataFrame:
@@ -36,9 +37,11 @@ def politeness_plan(frontier: DataFrame, n: int = 4, delay_ms: int = 200, by: st
     df = frontier.withColumn("partition_id", partition_of("url", n))
     if by == "hostname":
         df = df.withColumn("hostname", hostname("url"))
-    queue = Window.partitionBy("list_id", by).orderBy("depth", "url")
+    # A queue holds a list's URLs of one partition or site, so it can be a
+    # large share of the frontier: it is numbered block by block.
+    numbered = with_row_number(df, ["list_id", by], ["depth", "url"], "_rn")
     return (
-        df.withColumn("slot", (F.row_number().over(queue) - 1).cast("long"))
+        numbered.withColumn("slot", (F.col("_rn") - 1).cast("long"))
         .withColumn("start_ms", F.col("slot") * F.lit(delay_ms).cast("long"))
         .select("list_id", "url", "partition_id", "slot", "start_ms")
     )

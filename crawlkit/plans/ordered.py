@@ -67,3 +67,24 @@ def with_previous_row(
             f"prev_{v}", F.when(F.col("_first"), F.col("_carry")[v]).otherwise(F.col(f"_lag_{v}"))
         ).drop(f"_lag_{v}")
     return out.drop("_carry", "_first", "_block")
+
+
+def with_row_number(df: DataFrame, group: list[str], order: list[str], out: str, n_blocks: int | None = None) -> DataFrame:
+    """Add ``out``: the 1-based position of each row in its group by ``order``.
+
+    Equal to ``row_number()`` over ``partitionBy(group).orderBy(order)`` when
+    ``order`` breaks all ties, but a hot group is numbered by many tasks: each
+    block numbers its rows locally and adds the row count of the group's
+    earlier blocks.
+    """
+    blocked = _blocks(df, group, order, n_blocks)
+    local = Window.partitionBy(*group, "_block").orderBy(*order)
+    blocked = blocked.withColumn("_local_rn", F.row_number().over(local))
+    per_block = blocked.groupBy(*group, "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.withColumn("_carry", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
+    return (
+        blocked.join(carry, group + ["_block"], "left")
+        .withColumn(out, (F.col("_local_rn") + F.col("_carry")).cast("long"))
+        .drop("_local_rn", "_carry", "_block")
+    )

@@ -43,13 +43,23 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint directory; a private scratch folder when none is set."""
+    """The shared checkpoint directory the session names.
+
+    Only a local session (one machine, as in tests) without one gets a
+    private scratch folder; on a cluster a machine-local folder would be lost
+    with its executor, so an unset directory is an error there.
+    """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on shared storage: crawls, upserts and "
+                "streams write their tables and checkpoints under it"
+            )
         configured = tempfile.mkdtemp(prefix="crawlkit-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()

@@ -103,3 +103,9 @@ def test_gzip_decoding():
 )
 def test_login_json_facts(body, want):
     assert login_json_facts(body) == want
+
+
+def test_raw_text_end_tag_after_characters_that_lengthen_when_lowered():
+    # 'İ' lower-cases to two code points; the end tag must still be found.
+    page = "<p>İİİİ</p><SCRIPT>x</SCRIPT><a href=/after>a</a><script>y</script><a href=/z>z</a>"
+    assert anchor_hrefs(page) == ["/after", "/z"]
