@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Above this many rows a side of a join is never broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Above this many rows a side of a join is never broadcast. The broadcast
+# sides are URL tables (a URL, a few flags or a rank), so this is about 50 MB
+# sent through the driver to every executor; set crawlkit.broadcast.maxRows
+# to change it.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
