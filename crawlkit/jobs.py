@@ -288,7 +288,7 @@ def approx_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def link_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     web = _web(spark, base_dir)
     work = scratch_path(spark, "pagerank")
-    index = crawl_plan.write_link_index(web, f"{work}/index")
+    index = crawl_plan.shared_link_index(web)
     crawlable = index.select(F.col("url").alias("src_url"), F.inline("crawlable")).select("src_url", "dst_url")
     edges = graph.snapshot_edges(crawlable, web)
     return graph.pagerank(edges, web.select("url"), f"{work}/iterations")
@@ -298,7 +298,7 @@ def reachability_hops(spark: SparkSession, base_dir: str) -> DataFrame:
     web = _web(spark, base_dir)
     seeds = _t(spark, base_dir, "start_urls")
     work = scratch_path(spark, "reachability")
-    index = crawl_plan.write_link_index(web, f"{work}/index")
+    index = crawl_plan.shared_link_index(web)
     nodes = index.select("url")
     edges = (
         index.where(~(F.col("latency_ms") > 10_000) | F.col("latency_ms").isNull())
@@ -320,7 +320,7 @@ def _crawl(spark, base_dir, name, firewall=False, n=4):
     web = _web(spark, base_dir)
     seeds = _t(spark, base_dir, "start_urls")
     work = scratch_path(spark, name)
-    index = crawl_plan.write_link_index(web, f"{work}/index")
+    index = crawl_plan.shared_link_index(web)
     return crawl_plan.crawl(seeds, index, f"{work}/crawl", n=n, firewall=firewall), (seeds, index, work)
 
 

@@ -34,7 +34,16 @@ from pyspark.sql import types as T
 from crawlkit.functions.urls import partition_of
 from crawlkit.operators.fetch import DEFAULT_TIMEOUT_MS, apply_fetch_rule, seed_frontier
 from crawlkit.operators.links import budgeted_links, crawlable_links, page_anchors
-from crawlkit.plans.storage import broadcast_rows_limit, has_at_most, lookup_join, path_exists, touch
+from crawlkit.plans.storage import (
+    broadcast_rows_limit,
+    derived_table,
+    has_at_most,
+    input_fingerprint,
+    lookup_join,
+    path_exists,
+    touch,
+)
+from crawlkit.session import checkpoint_dir
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -85,6 +94,19 @@ def write_link_index(web: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def shared_link_index(web: DataFrame) -> DataFrame:
+    """The link index of a snapshot, built once and shared by every job that needs it.
+
+    It is a derived table under the checkpoint directory, keyed by a digest
+    of the snapshot's plan and files, so crawls, reachability and PageRank
+    over the same snapshot parse its pages once, and a changed snapshot gets
+    a new index.
+    """
+    spark = web.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/crawlkit/link-index/{input_fingerprint(web)}"
+    return derived_table(spark, folder, lambda: link_index(web))
+
+
 def fetch_level(
     frontier: DataFrame,
     index: DataFrame,

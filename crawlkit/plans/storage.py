@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +54,54 @@ def lookup_join(keys: DataFrame, table: DataFrame, on: str, bounded: bool) -> Da
         matched = table.join(wanted, on, "inner")
         return keys.join(matched, on, "left")
     return keys.join(table, on, "left")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_fingerprint(df: DataFrame) -> str:
+    """A digest of a file-based DataFrame: its plan and the size and time of every input file.
+
+    Files are listed once per folder (one call per folder, not per file).
+    Any change to the plan or to an input file gives a different digest.
+    """
+    spark = df.sparkSession
+    files = sorted(df.inputFiles())
+    digest = hashlib.sha256(str(df.semanticHash()).encode())
+    folders: dict[str, set[str]] = {}
+    for f in files:
+        folder, _, name = f.rpartition("/")
+        folders.setdefault(folder, set()).add(name)
+    for folder in sorted(folders):
+        hpath, fs = _fs(spark, folder)
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name in folders[folder]:
+                digest.update(f"{folder}/{name}|{status.getLen()}|{status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:24]
+
+
+def derived_table(spark: SparkSession, folder: str, build) -> DataFrame:
+    """Read the table materialised in ``folder``, writing ``build()`` there first if none is ready.
+
+    Each writer uses its own attempt folder and then publishes a ready
+    marker naming it, so concurrent writers never overwrite each other's
+    files and readers only see complete tables.
+    """
+    hpath, fs = _fs(spark, folder)
+    ready = []
+    if fs.exists(hpath):
+        ready = sorted(
+            s.getPath().getName()[len("_ready-") :]
+            for s in fs.listStatus(hpath)
+            if s.getPath().getName().startswith("_ready-")
+        )
+    if not ready:
+        attempt = uuid.uuid4().hex[:12]
+        build().write.mode("overwrite").parquet(f"{folder}/{attempt}")
+        touch(spark, f"{folder}/_ready-{attempt}")
+        ready = [attempt]
+    return spark.read.parquet(f"{folder}/{ready[0]}")
