@@ -4,7 +4,7 @@ import pytest
 
 from compare import data_dir, diff, duck_rows, normalise, spark_rows
 from crawlkit import jobs
-from crawlkit.operators.sql import reference_sql
+from crawlkit.reference_sql import reference_sql
 
 CASES = sorted(reference_sql().items())
 

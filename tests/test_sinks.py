@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, duck_rows, normalise, spark_rows
-from crawlkit.operators.sql import reference_sql
+from crawlkit.reference_sql import reference_sql
 from crawlkit.sinks import tables as sinks
 from crawlkit.sources.tables import read_table
 
