@@ -74,3 +74,71 @@ def test_streams_survive_restart_and_equal_batch(spark, tmp_dir):
 
     sessions = log_streams.read_activity(spark, f"{out}/activity")
     assert sessions.groupBy().sum("attempts").first()[0] == batch_log.dropDuplicates(["event_id"]).count()
+
+
+def test_more_streams_survive_restart_and_equal_reference_sql(spark, tmp_dir):
+    from compare import duck_rows, spark_rows
+    from crawlkit.reference_sql import reference_sql
+    from crawlkit.sinks.tables import read_fetch_log_table
+
+    base = data_dir("sf0.01")
+    paths = _split_log(base, f"{tmp_dir}/src")
+    landing = f"{tmp_dir}/landing"
+    out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
+
+    def run_all():
+        stream = log_streams.read_stream(spark, landing, FETCH_LOG)
+        queries = [
+            log_streams.partition_load_stream(stream, f"{out}/load", f"{ck}/load"),
+            log_streams.activity_stream(stream, f"{out}/activity", f"{ck}/activity"),
+        ]
+        queries += log_streams.ingest_streams(stream, f"{out}/clean", f"{out}/quarantine", f"{ck}/ingest")
+        for q in queries:
+            log_streams.run_to_completion(q)
+
+    _stage(paths, landing, 1)
+    run_all()
+    _stage(paths, landing, 3)
+    run_all()
+    run_all()
+
+    sql = reference_sql()
+    results = {
+        "stream_partition_load": spark.read.parquet(f"{out}/load"),
+        "stream_activity": log_streams.read_activity(spark, f"{out}/activity"),
+        "fetch_log_stream_ingest": read_fetch_log_table(spark, f"{out}/clean"),
+    }
+    for name, df in results.items():
+        cols, want = duck_rows(sql[name], base)
+        got_cols, got = spark_rows(df.select(*cols))
+        assert normalise(got) == normalise(want), name
+
+
+def test_login_outcome_stream_equals_batch(spark, tmp_dir):
+    from crawlkit.operators.responses import classify_logins
+    from crawlkit.sources.tables import API_LOG
+
+    base = data_dir("sf0.01")
+    table = pq.read_table(f"{base}/api_log.parquet")
+    n = table.num_rows
+    landing = f"{tmp_dir}/landing"
+    os.makedirs(landing)
+    # Two files, the second repeating some rows of the first.
+    pq.write_table(table.slice(0, n // 2), f"{tmp_dir}/a.parquet")
+    pq.write_table(pa.concat_tables([table.slice(n // 2), table.slice(0, 20)]), f"{tmp_dir}/b.parquet")
+    out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
+    for name in ["a.parquet", "b.parquet", None]:
+        if name:
+            shutil.copyfile(f"{tmp_dir}/{name}", f"{landing}/{name}")
+        stream = log_streams.read_stream(spark, landing, API_LOG)
+        log_streams.run_to_completion(log_streams.login_outcomes_stream(stream, out, ck))
+    from pyspark.sql import functions as F
+
+    batch = spark.read.schema(API_LOG).parquet(f"{base}/api_log.parquet")
+    want = (
+        classify_logins(batch)
+        .groupBy("endpoint", F.date_trunc("hour", "ts").alias("hour"), "outcome")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    got = spark.read.parquet(out).select("endpoint", "hour", "outcome", "n")
+    assert normalise(got.collect()) == normalise(want.collect())
