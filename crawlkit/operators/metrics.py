@@ -22,13 +22,25 @@ def crawl_metrics(fetch_log: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """One row per run in the log or the run table, with counters and elapsed time."""
     log = dedup_log(fetch_log)
     ok = F.col("error").isNull()
-    per_run = log.groupBy("run_id").agg(
-        F.count_if(ok).alias("total_visited"),
-        F.count_distinct(F.when(ok, F.col("url"))).alias("unique_urls"),
-        F.count_distinct(F.when(F.col("exchanged"), F.col("url"))).alias("exchanges"),
-        F.count_if(~ok).alias("errors"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    # Two levels instead of two distinct counts in one aggregate (which would
+    # copy every log row once per distinct column before the shuffle): first
+    # one row per (run, url), partially aggregated map-side, then per run.
+    per_url = log.groupBy("run_id", "url").agg(
+        F.count_if(ok).alias("_ok"),
+        F.count_if(~ok).alias("_errors"),
+        F.bool_or(ok).alias("_any_ok"),
+        F.bool_or(F.col("exchanged")).alias("_any_exchanged"),
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
+    )
+    has_url = F.col("url").isNotNull()
+    per_run = per_url.groupBy("run_id").agg(
+        F.sum("_ok").alias("total_visited"),
+        F.count_if(has_url & F.col("_any_ok")).alias("unique_urls"),
+        F.count_if(has_url & F.col("_any_exchanged")).alias("exchanges"),
+        F.sum("_errors").alias("errors"),
+        F.min("_first").alias("first_ts"),
+        F.max("_last").alias("last_ts"),
     )
     runs = crawl_runs.select("run_id", "workers", "wall_ms")
     span_ms = F.floor((F.unix_micros("last_ts") - F.unix_micros("first_ts")) / F.lit(1000)).cast("long")
