@@ -343,6 +343,11 @@ def firewall_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawl_plan.firewall_loss(full, walled)
 
 
+def crawl_coverage_gain(spark: SparkSession, base_dir: str) -> DataFrame:
+    results, (seeds, _, _) = _crawl(spark, base_dir, "coverage-gain")
+    return crawl_plan.coverage_gain(results, fetch.seed_only_fetch(seeds, _web(spark, base_dir)))
+
+
 def expand_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
     web = _web(spark, base_dir)
     seeds = _t(spark, base_dir, "start_urls")

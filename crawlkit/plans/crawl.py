@@ -282,3 +282,40 @@ def firewall_loss(full: DataFrame, firewalled: DataFrame) -> DataFrame:
     return full.join(firewalled.select("list_id", "url"), ["list_id", "url"], "left_anti").select(
         "list_id", "url", "depth", "error"
     )
+
+
+def coverage_gain(results: DataFrame, seed_fetch: DataFrame) -> DataFrame:
+    """Per seed list: what following links adds over fetching the seeds alone.
+
+    ``results`` is a crawl's result table (one row per list and URL) and
+    ``seed_fetch`` the seed-only fetch of the same lists. ``seed_pages`` and
+    ``crawl_pages`` count distinct URLs fetched without error;
+    ``coverage_gain_pct`` is ``100 * (crawl_pages - seed_pages) / seed_pages``
+    (null when no seed was fetched) and ``exchange_ratio`` the exchanged URLs
+    per crawled page.
+    """
+    crawled = results.groupBy("list_id").agg(
+        F.count(F.lit(1)).alias("crawl_attempts"),
+        F.count_if(F.col("error").isNull()).alias("crawl_pages"),
+        F.count_if(F.col("exchanged")).alias("exchanges"),
+    )
+    seeded = (
+        seed_fetch.where(F.col("error").isNull())
+        .select("list_id", "url")
+        .distinct()
+        .groupBy("list_id")
+        .agg(F.count(F.lit(1)).alias("seed_pages"))
+    )
+    zero = F.lit(0).cast("long")
+    u = F.coalesce("crawl_pages", zero)
+    ub = F.coalesce("seed_pages", zero)
+    x = F.coalesce("exchanges", zero)
+    return crawled.join(seeded, "list_id", "full").select(
+        "list_id",
+        ub.alias("seed_pages"),
+        F.coalesce("crawl_attempts", zero).alias("crawl_attempts"),
+        u.alias("crawl_pages"),
+        x.alias("exchanges"),
+        F.try_divide((F.lit(100) * (u - ub)).cast("double"), ub.cast("double")).alias("coverage_gain_pct"),
+        F.try_divide(x.cast("double"), F.greatest(u, F.lit(1).cast("long")).cast("double")).alias("exchange_ratio"),
+    )

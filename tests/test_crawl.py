@@ -139,3 +139,31 @@ def test_links_are_selected_targets_in_order(spark, base, tmp_dir):
     for r in res.where((F.col("error").isNull()) & (F.col("depth") < 2)).collect():
         assert r.links == _selected(r.url, web[r.url]["html"] or "")
     assert res.where((F.col("depth") == 2) & (F.size("links") > 0)).count() == 0
+
+
+def test_coverage_gain_against_models(spark, base, tmp_dir):
+    from crawlkit.operators.fetch import seed_only_fetch
+
+    res = _run(spark, base, tmp_dir + "/gain")
+    seeds = read_table(spark, base, "start_urls")
+    got = {
+        r.list_id: tuple(r)[1:5] + (None if r.coverage_gain_pct is None else round(r.coverage_gain_pct, 9),)
+        for r in crawl_plan.coverage_gain(res, seed_only_fetch(seeds, read_table(spark, base, "web_snapshot"))).collect()
+    }
+    crawl = model_crawl(base)
+    web = {r["url"]: r for r in pq.read_table(f"{base}/web_snapshot.parquet").to_pylist()}
+    want = {}
+    for s in pq.read_table(f"{base}/start_urls.parquet").to_pylist():
+        if s["url"] is None:
+            continue
+        rows = {u: v for (l, u), v in crawl.items() if l == s["list_id"]}
+        ok_seeds = {
+            u for (l, u), v in crawl.items() if l == s["list_id"] and v[0] == 0 and v[1] is None
+        }
+        u = sum(1 for v in rows.values() if v[1] is None)
+        ub = len(ok_seeds)
+        want[s["list_id"]] = (
+            ub, len(rows), u, sum(1 for v in rows.values() if v[2]),
+            None if ub == 0 else round(100 * (u - ub) / ub, 9),
+        )
+    assert web and got == want
