@@ -14,6 +14,7 @@ returning ``(status, headers, body)`` and raising :class:`TransportError` or
 
 from __future__ import annotations
 
+import http.client
 import socket
 import time
 import urllib.error
@@ -50,7 +51,12 @@ class UrllibTransport:
         req = urllib.request.Request(url, headers=headers or {}, method="GET")
         try:
             with urllib.request.urlopen(req, timeout=timeout_s) as resp:
-                return resp.status, dict(resp.headers.items()), resp.read()
+                try:
+                    body = resp.read()
+                except http.client.IncompleteRead as e:
+                    # A body cut short is kept as far as it arrived.
+                    body = e.partial
+                return resp.status, dict(resp.headers.items()), body
         except urllib.error.HTTPError as e:
             # 4xx and 5xx are responses, not failures.
             return e.code, dict(e.headers.items()) if e.headers else {}, e.read() or b""
