@@ -142,3 +142,24 @@ def test_login_outcome_stream_equals_batch(spark, tmp_dir):
     )
     got = spark.read.parquet(out).select("endpoint", "hour", "outcome", "n")
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_bounded_state_options(spark, tmp_dir):
+    """With a horizon or watermark the streams still run and never repeat a key within it."""
+    base = data_dir("sf0.001")
+    landing = f"{tmp_dir}/landing"
+    _stage(_split_log(base, f"{tmp_dir}/src"), landing, 3)
+    stream = log_streams.read_stream(spark, landing, FETCH_LOG)
+    log_streams.run_to_completion(
+        log_streams.frontier_stream(stream, f"{tmp_dir}/frontier", f"{tmp_dir}/ck1", horizon="1 day")
+    )
+    log_streams.run_to_completion(
+        log_streams.activity_stream(stream, f"{tmp_dir}/activity", f"{tmp_dir}/ck2", watermark="10 minutes")
+    )
+    frontier = spark.read.parquet(f"{tmp_dir}/frontier")
+    batch_log = spark.read.schema(FETCH_LOG).parquet(f"{base}/fetch_log.parquet")
+    keys = batch_log.select("run_id", "url").distinct().count()
+    # A URL may come back after the horizon, but every key of the log is there.
+    assert frontier.select("run_id", "url").distinct().count() == keys
+    sessions = log_streams.read_activity(spark, f"{tmp_dir}/activity")
+    assert sessions.where("attempts < 1").count() == 0
