@@ -348,6 +348,10 @@ def crawl_coverage_gain(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawl_plan.coverage_gain(results, fetch.seed_only_fetch(seeds, _web(spark, base_dir)))
 
 
+def exchange_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
+    return crawl_plan.exchanges_by_partition_count(_crawl(spark, base_dir, "exchange-scaling")[0], (1, 2, 4, 8))
+
+
 def expand_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
     web = _web(spark, base_dir)
     seeds = _t(spark, base_dir, "start_urls")

@@ -319,3 +319,48 @@ def coverage_gain(results: DataFrame, seed_fetch: DataFrame) -> DataFrame:
         F.try_divide((F.lit(100) * (u - ub)).cast("double"), ub.cast("double")).alias("coverage_gain_pct"),
         F.try_divide(x.cast("double"), F.greatest(u, F.lit(1).cast("long")).cast("double")).alias("exchange_ratio"),
     )
+
+
+def exchanges_by_partition_count(results: DataFrame, counts: tuple[int, ...] = (1, 2, 4, 8)) -> DataFrame:
+    """Exchanged URLs of one crawl under several partition counts, per seed list.
+
+    The crawled URLs, their depths and the pages that select them do not
+    depend on the number of partitions; only which selecting pages belong to
+    another partition does. So from one crawl's result table, a URL admitted
+    at depth d + 1 is exchanged under ``n`` when some depth-d page of its list
+    that selected it hashes to another partition under ``n``. One flag column
+    per ``n`` is aggregated in the same pass, then unpivoted to one row per
+    (list, n) with ``crawl_pages``, ``exchanges`` and ``exchange_ratio``.
+    """
+    selecting = results.where(F.col("error").isNull() & (F.size("links") > 0)).select(
+        "list_id", F.col("url").alias("src_url"), (F.col("depth") + 1).alias("depth"), F.explode("links").alias("url")
+    )
+    admitted = results.where(F.col("depth") > 0).select("list_id", "url", "depth")
+    edges = selecting.join(admitted, ["list_id", "url", "depth"])
+    crosses = [
+        F.bool_or(partition_of("src_url", n) != partition_of("url", n)).alias(f"_x{n}") for n in counts
+    ]
+    per_url = edges.groupBy("list_id", "url").agg(*crosses)
+    per_list = per_url.groupBy("list_id").agg(*[F.count_if(F.col(f"_x{n}")).alias(f"_x{n}") for n in counts])
+    pages = results.groupBy("list_id").agg(F.count_if(F.col("error").isNull()).alias("crawl_pages"))
+    stacked = pages.join(per_list, "list_id", "left").select(
+        "list_id",
+        "crawl_pages",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(n).alias("n"), F.coalesce(F.col(f"_x{n}"), F.lit(0).cast("long")).alias("exchanges"))
+                    for n in counts
+                ]
+            )
+        ).alias("_e"),
+    )
+    return stacked.select(
+        "list_id",
+        F.col("_e.n").alias("n"),
+        "crawl_pages",
+        F.col("_e.exchanges").alias("exchanges"),
+        F.try_divide(
+            F.col("_e.exchanges").cast("double"), F.greatest("crawl_pages", F.lit(1).cast("long")).cast("double")
+        ).alias("exchange_ratio"),
+    )

@@ -167,3 +167,14 @@ def test_coverage_gain_against_models(spark, base, tmp_dir):
             None if ub == 0 else round(100 * (u - ub) / ub, 9),
         )
     assert web and got == want
+
+
+def test_exchange_scaling_equals_crawls_at_each_partition_count(spark, base, tmp_dir):
+    res = _run(spark, base, tmp_dir + "/scaling")
+    got = {(r.list_id, r.n): (r.crawl_pages, r.exchanges) for r in crawl_plan.exchanges_by_partition_count(res).collect()}
+    want = {}
+    for n in (1, 2, 4, 8):
+        for (list_id, _), (_, err, exchanged) in model_crawl(base, n=n).items():
+            pages, x = want.get((list_id, n), (0, 0))
+            want[(list_id, n)] = (pages + (err is None), x + bool(exchanged))
+    assert got == want
