@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlkit.functions.urls import hostname, partition_of, partition_of_host
@@ -18,11 +18,17 @@ def assign_partitions(df: DataFrame, n: int = 4, url_col: str = "url") -> DataFr
 
 def seed_distribution(start_urls: DataFrame, n: int = 4) -> DataFrame:
     """Each seed row with its owning partition and that partition's seed count in the list."""
-    per_partition = Window.partitionBy("list_id", "partition_id")
-    return (
-        start_urls.withColumn("partition_id", partition_of("url", n))
-        .withColumn("partition_seeds", F.count(F.lit(1)).over(per_partition))
-        .select("start_id", "list_id", "list_pos", "url", "partition_id", "partition_seeds")
+    seeds = start_urls.withColumn("partition_id", partition_of("url", n))
+    # An aggregate joined back, not a window: a list holding a large share of
+    # the seeds is counted map-side, and the join of its few count rows to its
+    # many seed rows can be split by adaptive skew handling.
+    counts = seeds.groupBy(F.col("list_id").alias("_l"), F.col("partition_id").alias("_p")).agg(
+        F.count(F.lit(1)).alias("partition_seeds")
+    )
+    # Null-safe keys, so rows without a partition are counted together as a window would.
+    same = F.col("list_id").eqNullSafe(F.col("_l")) & F.col("partition_id").eqNullSafe(F.col("_p"))
+    return seeds.join(counts, same, "left").select(
+        "start_id", "list_id", "list_pos", "url", "partition_id", "partition_seeds"
     )
 
 
