@@ -1,18 +1,16 @@
 """API-log, request-header and response-decoding jobs against plain-Python models."""
 
 import collections
-import datetime as dt
 import json
 import os
 import re
-import zlib
 
 import pyarrow.parquet as pq
 import pytest
 
 from compare import data_dir
 from crawlkit import jobs
-from crawlkit.functions.payloads import gzip_header_length
+from payload_model import decoded as _decoded
 
 SCALES = ["sf0.01", "odd"]
 
@@ -148,36 +146,6 @@ def test_build_requests(spark, base):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def _gunzip(body):
-    """Decode gzip members one byte at a time, keeping what decoded before a fault."""
-    out = b""
-    truncated = False
-    rest = body
-    while True:
-        d = zlib.decompressobj(16 + zlib.MAX_WBITS)
-        for i in range(len(rest)):
-            try:
-                out += d.decompress(rest[i : i + 1])
-            except zlib.error:
-                return out, True
-            if d.eof:
-                break
-        if not d.eof:
-            return out, True
-        rest = d.unused_data
-        if not rest or gzip_header_length(rest) is None:
-            return out, truncated
-
-
-def _decoded(row):
-    body = row["body"]
-    wants = (row["content_encoding"] or "").lower() == "gzip"
-    if body is None or not wants or gzip_header_length(body) is None:
-        return body, wants and body is not None, False
-    data, cut = _gunzip(body)
-    return data, False, cut
-
-
 def test_decode_responses_and_encoding_report(spark, base):
     rows = _table(base, "encoded_responses")
     want = []

@@ -34,3 +34,37 @@ def test_visited_merge_splits_copies_across_batches(spark, tmp_dir):
     merged = sinks.merge_visited(second, table)
     _, want = duck_rows(reference_sql()["visited_upsert"], base)
     assert normalise(spark_rows(merged)[1]) == normalise(want)
+
+
+def _snapshot_model(base):
+    import pyarrow.parquet as pq
+
+    from payload_model import decoded
+
+    best = {}
+    for r in pq.read_table(f"{base}/web_snapshot.parquet").to_pylist():
+        best[r["url"]] = ((r["captured_at"], 0, -1), (r["url"], r["status"], r["latency_ms"], r["html"], r["captured_at"]))
+    for r in pq.read_table(f"{base}/encoded_responses.parquet").to_pylist():
+        data = decoded(r)[0]
+        html = None if data is None else data.decode("utf-8", errors="replace")
+        key = (r["fetched_at"], 1, r["response_id"])
+        row = (r["url"], r["status"], None, html, r["fetched_at"])
+        if r["url"] not in best or key > best[r["url"]][0]:
+            best[r["url"]] = (key, row)
+    return normalise(v[1] for v in best.values())
+
+
+@pytest.mark.parametrize("limit", ["500000", "0"])
+def test_snapshot_merge_equals_model_and_replays(spark, tmp_dir, limit):
+    base = data_dir("sf0.01")
+    spark.conf.set("crawlkit.broadcast.maxRows", limit)
+    try:
+        web = read_table(spark, base, "web_snapshot")
+        responses = read_table(spark, base, "encoded_responses")
+        table = f"{tmp_dir}/snapshot"
+        first = normalise(spark_rows(sinks.merge_snapshot(web, responses, table))[1])
+        again = normalise(spark_rows(sinks.merge_snapshot(web, responses, table))[1])
+    finally:
+        spark.conf.unset("crawlkit.broadcast.maxRows")
+    assert first == _snapshot_model(base)
+    assert again == first
