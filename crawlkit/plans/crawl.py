@@ -14,8 +14,8 @@ How it runs on a cluster:
 2. Each level is one job: the frontier is joined to the index on ``url``
    (broadcasting the frontier's URLs when their number is bounded, else a
    shuffle join), the fetch rule is applied, and the level is written to the
-   result table, partitioned by list and depth. Writing each level cuts the
-   lineage, so the loop's plans stay short.
+   result table, partitioned by depth and then list (``depth=d/list_id=...``).
+   Writing each level cuts the lineage, so the loop's plans stay short.
 3. The next frontier is the selected links of the last written level,
    grouped by (list, URL) with a partial aggregate, minus everything already
    attempted (an anti-join on the written table); it is computed inside the
@@ -164,15 +164,20 @@ def next_frontier(level: DataFrame, attempted: DataFrame, n: int, firewall: bool
     )
 
 
-def _write_partitioned(df: DataFrame, path: str) -> None:
-    # Dynamic overwrite replaces only the (list, depth) folders this level
-    # writes, so rerunning a level after a failure is idempotent.
+def write_level(level: DataFrame, results_path: str, depth: int) -> None:
+    """Write one crawl level as the folder ``depth=<depth>`` of the result table, by list.
+
+    Each level owns its folder, so writing a level again after a failure
+    replaces only that level's own files. Rebalancing on ``list_id`` gives
+    one file per list, except that a list holding a large share of the level
+    is split over several tasks.
+    """
     (
-        df.hint("rebalance", "list_id")
+        level.drop("depth")
+        .hint("rebalance", "list_id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("list_id", "depth")
-        .parquet(path)
+        .partitionBy("list_id")
+        .parquet(f"{results_path}/depth={depth}")
     )
 
 
@@ -237,7 +242,7 @@ def crawl(
             timeout_ms=timeout_ms,
             bounded=bounded,
         )
-        _write_partitioned(level, results_path)
+        write_level(level, results_path, d)
         touch(spark, marker(d))
     return read_results(spark, out_path)
 

@@ -16,7 +16,7 @@ from crawlkit.functions.urls import partition_of
 from crawlkit.operators.fetch import seed_frontier
 from crawlkit.operators.links import budgeted_links, crawlable_links, page_anchors
 from crawlkit.operators.responses import decoded_bodies, with_request_headers
-from crawlkit.plans.crawl import RESULT_SCHEMA, _write_partitioned, next_frontier, read_results
+from crawlkit.plans.crawl import RESULT_SCHEMA, next_frontier, read_results, write_level
 from crawlkit.plans.storage import path_exists, touch
 from crawlkit.sources.http import RESPONSES, fetch_http
 
@@ -92,6 +92,6 @@ def http_crawl(
             error.alias("error"),
             F.when(follow, F.coalesce(selected, empty)).otherwise(empty).alias("links"),
         )
-        _write_partitioned(level, results_path)
+        write_level(level, results_path, d)
         touch(spark, f"{out_path}/_levels/depth-{d}")
     return read_results(spark, out_path)

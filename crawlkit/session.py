@@ -18,7 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Fetching has side effects; never run a task twice on purpose.
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
@@ -36,9 +35,13 @@ def build_session(app_name: str = "crawlkit", master: str | None = None, **conf:
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings every job relies on to an existing session."""
+    """Apply the runtime settings every job relies on to an existing session.
+
+    Only the session time zone: hours, days and minutes of the reports are
+    UTC. Writers that replace single partitions ask for dynamic overwrite
+    themselves, so the session's own overwrite mode is left alone.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
 
 
