@@ -178,3 +178,18 @@ def test_exchange_scaling_equals_crawls_at_each_partition_count(spark, base, tmp
             pages, x = want.get((list_id, n), (0, 0))
             want[(list_id, n)] = (pages + (err is None), x + bool(exchanged))
     assert got == want
+
+
+def test_depth_summary_and_firewall_loss_against_models(spark, base, tmp_dir):
+    full = _run(spark, base, tmp_dir + "/full")
+    walled = _run(spark, base, tmp_dir + "/walled", firewall=True)
+    summary = {(r.list_id, r.depth): (r.attempted, r.fetched) for r in crawl_plan.depth_summary(full).collect()}
+    model = model_crawl(base)
+    want = {}
+    for (list_id, _), (depth, err, _) in model.items():
+        a, f = want.get((list_id, depth), (0, 0))
+        want[(list_id, depth)] = (a + 1, f + (err is None))
+    assert summary == want
+    walled_model = model_crawl(base, firewall=True)
+    loss = {(r.list_id, r.url): (r.depth, r.error) for r in crawl_plan.firewall_loss(full, walled).collect()}
+    assert loss == {k: v[:2] for k, v in model.items() if k not in walled_model}
