@@ -27,11 +27,6 @@ ANCHOR = T.StructType(
 )
 ANCHORS = T.ArrayType(ANCHOR)
 
-# Rows of a page batch handed to Python; large pages make batches large, so
-# keep the number of pages per Arrow batch modest.
-ARROW_PAGES_PER_BATCH = "256"
-
-
 def _anchor_batches(batches):
     import pyarrow as pa
 
@@ -67,8 +62,11 @@ def page_anchors(pages: DataFrame) -> DataFrame:
     decoded href and the href resolved against the page's ``url`` (null when
     it cannot be parsed). Pages with null html get an empty array.
     """
+    # Batches of pages handed to Python are bounded in bytes by Spark
+    # (spark.sql.execution.arrow.maxBytesPerBatch), so long pages cannot make
+    # one batch outgrow a worker's memory. build_session also keeps batches
+    # short in rows, which lets parsing overlap with the transfer.
     spark = pages.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_PAGES_PER_BATCH)
     cores = spark.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         # Too few input splits to keep every core parsing; large inputs have

@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Pages cross to Python for link extraction in Arrow batches; short
+    # batches let the JVM and the Python worker work at the same time.
+    # Spark also caps a batch in bytes (arrow.maxBytesPerBatch).
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     # Fetching has side effects; never run a task twice on purpose.
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
