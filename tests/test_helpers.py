@@ -80,6 +80,7 @@ def test_gzip_decoding():
     out, had_header, truncated = gunzip_lenient(data[: len(data) // 2])
     assert had_header and truncated
     assert text.startswith(out) and len(out) > 5000
+    # A stream corrupted on purpose, made up for the test.
     corrupt = data[:200] + bytes(b ^ 0xFF for b in data[200:400]) + data[400:]
     out, had_header, truncated = gunzip_lenient(corrupt)
     assert had_header and truncated
@@ -87,6 +88,7 @@ def test_gzip_decoding():
     assert gunzip_lenient(two) == (b"onetwo", True, False)
 
 
+# Login replies made up for the test; "t" is not a real token.
 @pytest.mark.parametrize(
     "body, want",
     [
