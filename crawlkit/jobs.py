@@ -215,16 +215,29 @@ def resolve_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return links.resolve_links(_web(spark, base_dir))
 
 
+def _index(spark, base_dir):
+    """The snapshot's shared link index: pages are parsed once for every link report."""
+    return crawl_plan.shared_link_index(_web(spark, base_dir))
+
+
+def _crawlable(spark, base_dir):
+    return links.index_crawlable_edges(_index(spark, base_dir))
+
+
+def _selected(spark, base_dir):
+    return links.index_selected_edges(_index(spark, base_dir))
+
+
 def filter_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    return links.filter_links(_web(spark, base_dir))
+    return _crawlable(spark, base_dir).select("src_url", "pos", "href", "dst_url")
 
 
 def classify_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    return links.classify_links(_web(spark, base_dir))
+    return _crawlable(spark, base_dir).select("src_url", "pos", "dst_url", "is_internal")
 
 
 def select_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    return links.select_links(_web(spark, base_dir))
+    return _selected(spark, base_dir).select("src_url", "pos", "dst_url", "is_internal", "slot")
 
 
 def selection_loss(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,8 +245,7 @@ def selection_loss(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    index = crawl_plan.link_index(_web(spark, base_dir))
-    fetched = fetch.apply_fetch_rule(index)
+    fetched = fetch.apply_fetch_rule(_index(spark, base_dir))
     chosen = F.transform(links.budgeted_links(F.col("crawlable")), lambda s: s["dst_url"])
     empty = F.array().cast("array<string>")
     return fetched.select(
@@ -251,30 +263,27 @@ def assign_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def exchanged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sharding.exchanged_urls(links.select_links(_web(spark, base_dir)), n=4)
+    return sharding.exchanged_urls(_selected(spark, base_dir), n=4)
 
 
 def exchange_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sharding.exchange_matrix(links.select_links(_web(spark, base_dir)), n=4)
+    return sharding.exchange_matrix(_selected(spark, base_dir), n=4)
 
 
 def host_link_graph(spark: SparkSession, base_dir: str) -> DataFrame:
-    return graph.host_link_graph(links.filter_links(_web(spark, base_dir)))
+    return graph.host_link_graph(_crawlable(spark, base_dir))
 
 
 def inlink_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    web = _web(spark, base_dir)
-    return graph.inlink_counts(links.filter_links(web), web, k=100)
+    return graph.inlink_counts(_crawlable(spark, base_dir), _web(spark, base_dir), k=100)
 
 
 def dangling_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    web = _web(spark, base_dir)
-    return graph.dangling_links(links.filter_links(web), web)
+    return graph.dangling_links(_crawlable(spark, base_dir), _web(spark, base_dir))
 
 
 def broken_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    web = _web(spark, base_dir)
-    return graph.broken_links(links.select_links(web), web)
+    return graph.broken_links(_selected(spark, base_dir), _web(spark, base_dir))
 
 
 def latency_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -353,9 +362,8 @@ def exchange_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def expand_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
-    web = _web(spark, base_dir)
     seeds = _t(spark, base_dir, "start_urls")
-    return crawl_plan.first_expansion(seeds, crawl_plan.link_index(web), n=4)
+    return crawl_plan.first_expansion(seeds, _index(spark, base_dir), n=4)
 
 
 def fetch_http(spark: SparkSession, base_dir: str) -> DataFrame:

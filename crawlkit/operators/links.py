@@ -181,3 +181,19 @@ def selection_loss(pages: DataFrame, max_links: int = 5, external_slots: int = 2
         F.size(F.filter("crawlable", lambda a: a["is_internal"])).cast("long").alias("internal"),
         F.size("selected").cast("long").alias("selected"),
     )
+
+
+def index_crawlable_edges(index: DataFrame) -> DataFrame:
+    """Crawlable edges (src_url, pos, href, dst_url, is_internal) from a link index.
+
+    The index holds each page's crawlable links in order, so reports over
+    crawlable or selected links read it instead of parsing pages again.
+    """
+    return index.select(F.col("url").alias("src_url"), F.inline("crawlable"))
+
+
+def index_selected_edges(index: DataFrame, max_links: int = 5, external_slots: int = 2) -> DataFrame:
+    """Selected edges (src_url, pos, dst_url, is_internal, slot) from a link index."""
+    return index.select(
+        F.col("url").alias("src_url"), F.inline(budgeted_links(F.col("crawlable"), max_links, external_slots))
+    )
