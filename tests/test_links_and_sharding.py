@@ -79,3 +79,33 @@ def test_exchanged_urls_empty_with_one_partition(spark):
     web = spark.createDataFrame([("https://a.example/", html)], "url string, html string")
     assert sharding.exchanged_urls(links.select_links(web), n=1).count() == 0
     assert sharding.exchanged_urls(links.select_links(web), n=256).count() == 2
+
+
+def _walk(kinds, max_links, external_slots):
+    """The budget walked one link at a time: stop when full, keep internal links,
+    keep an external one only while fewer than ``external_slots`` links are held."""
+    kept = []
+    for pos, internal in enumerate(kinds):
+        if len(kept) >= max_links:
+            break
+        if internal or len(kept) < external_slots:
+            kept.append(pos)
+    return kept
+
+
+@pytest.mark.parametrize("max_links, external_slots", [(5, 2), (3, 1), (4, 0), (6, 3)])
+def test_link_budget_equals_walk_on_every_pattern(spark, max_links, external_slots):
+    import itertools
+
+    patterns = [p for n in range(1, 11) for p in itertools.product([True, False], repeat=n)]
+    rows = [
+        (i, [(pos, f"h{pos}", f"https://x/{pos}", internal) for pos, internal in enumerate(p)])
+        for i, p in enumerate(patterns)
+    ]
+    df = spark.createDataFrame(
+        rows, "id int, crawlable array<struct<pos:int, href:string, dst_url:string, is_internal:boolean>>"
+    )
+    chosen = df.select("id", links.budgeted_links(F.col("crawlable"), max_links, external_slots).alias("s"))
+    got = {r.id: [x.pos for x in r.s] for r in chosen.collect()}
+    assert all(got[i] == _walk(p, max_links, external_slots) for i, p in enumerate(patterns))
+    assert all([x.slot for x in r.s] == list(range(1, len(r.s) + 1)) for r in chosen.collect())
