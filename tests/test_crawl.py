@@ -193,3 +193,11 @@ def test_depth_summary_and_firewall_loss_against_models(spark, base, tmp_dir):
     walled_model = model_crawl(base, firewall=True)
     loss = {(r.list_id, r.url): (r.depth, r.error) for r in crawl_plan.firewall_loss(full, walled).collect()}
     assert loss == {k: v[:2] for k, v in model.items() if k not in walled_model}
+
+
+def test_crawl_does_not_depend_on_seed_order(spark, base, tmp_dir):
+    web = read_table(spark, base, "web_snapshot")
+    seeds = read_table(spark, base, "start_urls").orderBy(F.desc("start_id")).repartition(3)
+    index = crawl_plan.write_link_index(web.repartition(5), f"{tmp_dir}/index")
+    got = _as_dict(crawl_plan.crawl(seeds, index, f"{tmp_dir}/crawl"))
+    assert got == model_crawl(base)
