@@ -100,16 +100,16 @@ def heavy_hitter_hosts(fetch_log: DataFrame, k: int = 20) -> DataFrame:
     log = dedup_log(fetch_log).withColumn("hostname", hostname("url"))
     per_host = log.groupBy("hostname").agg(F.count(F.lit(1)).alias("attempts"))
     top = per_host.orderBy(F.desc("attempts"), F.asc("hostname")).limit(k)
-    # The total comes from the per-host counts (one row per host), not a
-    # second pass over the log; a single row, so broadcasting it is safe.
-    total = F.broadcast(per_host.agg(F.sum("attempts").alias("_total")).withColumn("_one", F.lit(1)))
+    # The total is a scalar subquery over the per-host counts (one row per
+    # host), not a second pass over the log.
+    total = per_host.agg(F.sum("attempts")).scalar()
     # The ranking window sees only the k rows that survived the top-k.
     ranked = Window.orderBy(F.desc("attempts"), F.asc("hostname"))
-    return top.withColumn("_one", F.lit(1)).join(total, "_one").select(
+    return top.select(
         F.row_number().over(ranked).alias("rank"),
         "hostname",
         "attempts",
-        (F.col("attempts") / F.col("_total")).alias("share"),
+        (F.col("attempts") / total).alias("share"),
     )
 
 
