@@ -247,6 +247,9 @@ def run_overlap(fetch_log: DataFrame, crawl_runs: DataFrame) -> DataFrame:
 
     URLs are grouped by the set of runs that fetched them, so the pair counts
     are computed on one row per distinct run set, not one row per URL and pair.
+    The only pairs ever formed are pairs of runs within one experiment (the
+    report's own rows), from the run table and the run sets; their number
+    grows with the runs of an experiment, never with the URLs.
     """
     runs = crawl_runs.select("run_id", "experiment")
     fetched = (
