@@ -68,3 +68,20 @@ def test_snapshot_merge_equals_model_and_replays(spark, tmp_dir, limit):
         spark.conf.unset("crawlkit.broadcast.maxRows")
     assert first == _snapshot_model(base)
     assert again == first
+
+
+def test_token_values_are_redacted(spark):
+    # Every token below is made up for the test.
+    bodies = [
+        ('{"status":"ok","token":"a1b2c3d4e5f6"}', '{"status":"ok","token":"[redacted]"}'),
+        ("{'token': 'a1b2c3d4e5f6'}", "{'token': \"[redacted]\"}"),
+        ('{"data":{"access_token":"xyz.123-abc"}}', '{"data":{"access_token":"[redacted]"}}'),
+        ('{"Token" : "q\\"w"}', '{"Token" : "[redacted]"}'),
+        ("token=a1b2c3d4e5f6 rest", 'token="[redacted]" rest'),
+        ('{"token":null,"has_token":true}', '{"token":null,"has_token":true}'),
+        ('{"user":{"id":1}}', '{"user":{"id":1}}'),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(b,) for b, _ in bodies], "body string")
+    got = [r[0] for r in df.select(sinks.redact_token_values("body")).collect()]
+    assert got == [want for _, want in bodies]
