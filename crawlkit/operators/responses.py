@@ -64,13 +64,22 @@ def decoded_bodies(responses: DataFrame) -> DataFrame:
     """Add ``decoded``, ``had_gzip_header`` and ``truncated`` to a raw response table.
 
     Only bodies whose ``content_encoding`` equals 'gzip' ignoring case are
-    sent to Python; the rest pass through untouched in the same task.
+    sent to Python; the rest pass through untouched without leaving the JVM.
     """
     declared = responses.withColumn(
         "_gzip_declared", F.coalesce(F.lower("content_encoding") == "gzip", F.lit(False))
     )
+    to_decode = F.col("_gzip_declared") & F.col("body").isNotNull()
     schema = T.StructType(declared.schema.fields + _DECODED_FIELDS)
-    return declared.mapInArrow(_decode_batches, schema)
+    decoded = declared.where(to_decode).mapInArrow(_decode_batches, schema)
+    # Every other body stays in the JVM instead of crossing to Python and back.
+    passed = declared.where(~to_decode).select(
+        "*",
+        F.col("body").alias("decoded"),
+        F.lit(False).alias("had_gzip_header"),
+        F.lit(False).alias("truncated"),
+    )
+    return decoded.unionByName(passed)
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
