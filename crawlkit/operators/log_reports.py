@@ -200,8 +200,12 @@ def crawl_rates(fetch_log: DataFrame, width: str = "1 minute") -> DataFrame:
 
 
 def coverage_growth(fetch_log: DataFrame) -> DataFrame:
-    """Cumulative distinct successfully fetched URLs of each run by minute."""
-    log = dedup_log(fetch_log).withColumn("minute", F.date_trunc("minute", "ts"))
+    """Cumulative distinct successfully fetched URLs of each run by minute.
+
+    Only distinct values and minimums are used, which repeated log records
+    cannot change, so the log is not deduplicated first (no extra shuffle).
+    """
+    log = fetch_log.withColumn("minute", F.date_trunc("minute", "ts"))
     minutes = log.select("run_id", "minute").distinct()
     covered = (
         log.where(F.col("error").isNull())
@@ -300,10 +304,13 @@ def mark_visited(fetch_log: DataFrame) -> DataFrame:
 
 
 def drop_visited(fetch_log: DataFrame) -> DataFrame:
-    """Links a run discovered but never attempted, at their smallest discovery depth."""
-    log = dedup_log(fetch_log)
+    """Links a run discovered but never attempted, at their smallest discovery depth.
+
+    Only minimums and distinct counts are used, which repeated log records
+    cannot change, so the log is not deduplicated first (no extra shuffle).
+    """
     candidates = (
-        log.where(F.col("links").isNotNull())
+        fetch_log.where(F.col("links").isNotNull())
         .select("run_id", "event_id", (F.col("depth") + 1).alias("depth"), F.explode("links").alias("url"))
         .where(F.col("url").isNotNull())
     )
