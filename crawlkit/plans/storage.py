@@ -40,19 +40,44 @@ def broadcast_rows_limit(spark: SparkSession) -> int:
     return int(spark.conf.get("crawlkit.broadcast.maxRows", str(DEFAULT_BROADCAST_ROWS)))
 
 
+# Above this many distinct key hashes the lookup table is not reduced by a
+# broadcast hash set (8 bytes a key, so about 32 MB of hashes); set
+# crawlkit.broadcast.maxHashes to change it.
+DEFAULT_BROADCAST_HASHES = 4_000_000
+
+
+def broadcast_hashes_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get("crawlkit.broadcast.maxHashes", str(DEFAULT_BROADCAST_HASHES)))
+
+
 def lookup_join(keys: DataFrame, table: DataFrame, on: str, bounded: bool) -> DataFrame:
     """Left join of a key table to a large lookup table, preserving every key row.
 
     When the keys are known to be few (``bounded``), the distinct keys are
     broadcast into a map-side inner join against the large table, so the large
     table is scanned but never shuffled; the matched rows (at most one per key)
-    are then joined back to the keys. Otherwise both sides are shuffled on the
-    key and adaptive execution handles skew.
+    are then joined back to the keys.
+
+    Otherwise, when the keys' distinct 64-bit hashes fit under
+    ``crawlkit.broadcast.maxHashes``, only those hashes are broadcast: the
+    large table is cut map-side to rows whose key hash is wanted (a hash
+    collision only lets an extra row through, which the exact join then
+    drops), so the shuffle of the exact join carries about as many table rows
+    as there are keys instead of the whole table. Beyond that limit both sides
+    are shuffled on the key and adaptive execution handles skew.
     """
     if bounded:
         wanted = F.broadcast(keys.select(on).distinct())
         matched = table.join(wanted, on, "inner")
         return keys.join(matched, on, "left")
+    hashes = keys.select(F.xxhash64(on).alias("_key_hash")).distinct()
+    if has_at_most(hashes, broadcast_hashes_limit(keys.sparkSession)):
+        reduced = (
+            table.withColumn("_key_hash", F.xxhash64(on))
+            .join(F.broadcast(hashes), "_key_hash", "left_semi")
+            .drop("_key_hash")
+        )
+        return keys.join(reduced, on, "left")
     return keys.join(table, on, "left")
 
 

@@ -201,3 +201,16 @@ def test_crawl_does_not_depend_on_seed_order(spark, base, tmp_dir):
     index = crawl_plan.write_link_index(web.repartition(5), f"{tmp_dir}/index")
     got = _as_dict(crawl_plan.crawl(seeds, index, f"{tmp_dir}/crawl"))
     assert got == model_crawl(base)
+
+
+@pytest.mark.parametrize("rows, hashes", [("0", "4000000"), ("0", "0")])
+def test_crawl_without_broadcast_frontiers(spark, base, tmp_dir, rows, hashes):
+    """Frontiers above the broadcast limits take the hash-reduced or the plain shuffle join."""
+    spark.conf.set("crawlkit.broadcast.maxRows", rows)
+    spark.conf.set("crawlkit.broadcast.maxHashes", hashes)
+    try:
+        got = _as_dict(_run(spark, base, f"{tmp_dir}/{hashes}"))
+    finally:
+        spark.conf.unset("crawlkit.broadcast.maxRows")
+        spark.conf.unset("crawlkit.broadcast.maxHashes")
+    assert got == model_crawl(base)
