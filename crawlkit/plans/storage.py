@@ -70,15 +70,28 @@ def lookup_join(keys: DataFrame, table: DataFrame, on: str, bounded: bool) -> Da
         wanted = F.broadcast(keys.select(on).distinct())
         matched = table.join(wanted, on, "inner")
         return keys.join(matched, on, "left")
-    hashes = keys.select(F.xxhash64(on).alias("_key_hash")).distinct()
-    if has_at_most(hashes, broadcast_hashes_limit(keys.sparkSession)):
-        reduced = (
-            table.withColumn("_key_hash", F.xxhash64(on))
-            .join(F.broadcast(hashes), "_key_hash", "left_semi")
-            .drop("_key_hash")
-        )
-        return keys.join(reduced, on, "left")
-    return keys.join(table, on, "left")
+    return keys.join(cut_to_keys(table, on, keys, on), on, "left")
+
+
+def cut_to_keys(
+    table: DataFrame, table_key: str, keys: DataFrame, key: str, known_within_limit: bool = False
+) -> DataFrame:
+    """``table`` cut map-side to rows whose ``table_key`` may be among ``keys[key]``.
+
+    The distinct 64-bit hashes of the wanted keys are broadcast when they fit
+    under ``crawlkit.broadcast.maxHashes`` (counted here unless the caller
+    already knows, ``known_within_limit``); a hash collision only lets an
+    extra row through, so an exact join must follow. Beyond the limit the
+    table is returned whole.
+    """
+    hashes = keys.select(F.xxhash64(key).alias("_key_hash")).distinct()
+    if not known_within_limit and not has_at_most(hashes, broadcast_hashes_limit(keys.sparkSession)):
+        return table
+    return (
+        table.withColumn("_key_hash", F.xxhash64(table_key))
+        .join(F.broadcast(hashes), "_key_hash", "left_semi")
+        .drop("_key_hash")
+    )
 
 
 def _fs(spark: SparkSession, path: str):
