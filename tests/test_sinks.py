@@ -54,10 +54,11 @@ def _snapshot_model(base):
     return normalise(v[1] for v in best.values())
 
 
-@pytest.mark.parametrize("limit", ["500000", "0"])
-def test_snapshot_merge_equals_model_and_replays(spark, tmp_dir, limit):
+@pytest.mark.parametrize("limit, hashes", [("500000", "4000000"), ("0", "4000000"), ("0", "0")])
+def test_snapshot_merge_equals_model_and_replays(spark, tmp_dir, limit, hashes):
     base = data_dir("sf0.01")
     spark.conf.set("crawlkit.broadcast.maxRows", limit)
+    spark.conf.set("crawlkit.broadcast.maxHashes", hashes)
     try:
         web = read_table(spark, base, "web_snapshot")
         responses = read_table(spark, base, "encoded_responses")
@@ -66,6 +67,7 @@ def test_snapshot_merge_equals_model_and_replays(spark, tmp_dir, limit):
         again = normalise(spark_rows(sinks.merge_snapshot(web, responses, table))[1])
     finally:
         spark.conf.unset("crawlkit.broadcast.maxRows")
+        spark.conf.unset("crawlkit.broadcast.maxHashes")
     assert first == _snapshot_model(base)
     assert again == first
 
