@@ -143,3 +143,21 @@ def derived_table(spark: SparkSession, folder: str, build) -> DataFrame:
         touch(spark, f"{folder}/_ready-{attempt}")
         ready = [attempt]
     return spark.read.parquet(f"{folder}/{ready[0]}")
+
+
+def split_by_key_hashes(table: DataFrame, keys: DataFrame, cols: list[str]):
+    """Split ``table`` map-side into (rows surely not among ``keys``, candidate rows).
+
+    The distinct 64-bit hashes of the key columns ``cols`` of ``keys`` are
+    broadcast; a row whose hash is not among them cannot match a key. The
+    candidates still need an exact join (a collision only adds a candidate).
+    Returns None when the hashes exceed ``crawlkit.broadcast.maxHashes``.
+    """
+    hashes = keys.select(F.xxhash64(*cols).alias("_key_hash")).distinct()
+    if not has_at_most(hashes, broadcast_hashes_limit(keys.sparkSession)):
+        return None
+    hashed = table.withColumn("_key_hash", F.xxhash64(*cols))
+    wanted = F.broadcast(hashes)
+    surely_not = hashed.join(wanted, "_key_hash", "left_anti").drop("_key_hash")
+    candidates = hashed.join(wanted, "_key_hash", "left_semi").drop("_key_hash")
+    return surely_not, candidates

@@ -9,7 +9,18 @@ from crawlkit.sinks import tables as sinks
 from crawlkit.sources.tables import read_table
 
 
-def test_visited_merge_is_order_free_and_idempotent(spark, tmp_dir):
+@pytest.fixture(params=[("500000", "4000000"), ("0", "4000000"), ("0", "0")])
+def join_limits(spark, request):
+    """Broadcast keys, broadcast key hashes, or plain shuffle joins."""
+    rows, hashes = request.param
+    spark.conf.set("crawlkit.broadcast.maxRows", rows)
+    spark.conf.set("crawlkit.broadcast.maxHashes", hashes)
+    yield
+    spark.conf.unset("crawlkit.broadcast.maxRows")
+    spark.conf.unset("crawlkit.broadcast.maxHashes")
+
+
+def test_visited_merge_is_order_free_and_idempotent(spark, tmp_dir, join_limits):
     base = data_dir("sf0.01")
     log = read_table(spark, base, "fetch_log")
     part = F.pmod(F.xxhash64("event_id"), F.lit(3))
