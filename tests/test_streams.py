@@ -156,6 +156,16 @@ def test_bounded_state_options(spark, tmp_dir):
     log_streams.run_to_completion(
         log_streams.activity_stream(stream, f"{tmp_dir}/activity", f"{tmp_dir}/ck2", watermark="10 minutes")
     )
+    for q in log_streams.metrics_streams(stream, f"{tmp_dir}/metrics", f"{tmp_dir}/ck3", horizon="1 day"):
+        log_streams.run_to_completion(q)
+    # Late rows are at most hours late, so a one-day horizon counts them all.
+    m = metrics.crawl_metrics(
+        spark.read.schema(FETCH_LOG).parquet(f"{base}/fetch_log.parquet"),
+        spark.createDataFrame([], "run_id string, workers int, wall_ms long"),
+    )
+    want = {r.run_id: (r.total_visited, r.unique_urls, r.exchanges, r.errors) for r in m.collect()}
+    got = log_streams.read_metrics(spark, f"{tmp_dir}/metrics")
+    assert {r.run_id: (r.total_visited, r.unique_urls, r.exchanges, r.errors) for r in got.collect()} == want
     frontier = spark.read.parquet(f"{tmp_dir}/frontier")
     batch_log = spark.read.schema(FETCH_LOG).parquet(f"{base}/fetch_log.parquet")
     keys = batch_log.select("run_id", "url").distinct().count()
