@@ -4,7 +4,8 @@ Every function here reads the crawler's Parquet tables from ``base_dir``,
 runs one analysis with its documented defaults and returns the result as a
 DataFrame. Jobs that must materialise state (crawls, ingests, upserts,
 streams) write under the session's checkpoint directory and return what they
-wrote, read back.
+wrote, read back. Jobs over crawlable or selected links read the snapshot's
+shared link index, which the first of them builds there.
 """
 
 from __future__ import annotations
