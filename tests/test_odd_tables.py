@@ -11,10 +11,9 @@ NAMES = [
     for n in dir(jobs)
     if not n.startswith("_") and callable(getattr(jobs, n)) and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__
 ]
-SLOW = {"link_pagerank"}
 
 
-@pytest.mark.parametrize("name", sorted(set(NAMES) - SLOW))
+@pytest.mark.parametrize("name", sorted(NAMES))
 def test_job_runs_on_odd_tables(spark, name):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     df = getattr(jobs, name)(spark, base)
