@@ -314,7 +314,8 @@ def drop_visited(fetch_log: DataFrame) -> DataFrame:
         .select("run_id", "event_id", (F.col("depth") + 1).alias("depth"), F.explode("links").alias("url"))
         .where(F.col("url").isNotNull())
     )
-    attempted = fetch_log.select("run_id", "url").where(F.col("url").isNotNull())
+    # Distinct first: repeated attempts collapse map-side before the shuffle.
+    attempted = fetch_log.select("run_id", "url").where(F.col("url").isNotNull()).distinct()
     return (
         candidates.join(attempted, ["run_id", "url"], "left_anti")
         .groupBy("run_id", "url")
