@@ -109,3 +109,35 @@ def test_link_budget_equals_walk_on_every_pattern(spark, max_links, external_slo
     got = {r.id: [x.pos for x in r.s] for r in chosen.collect()}
     assert all(got[i] == _walk(p, max_links, external_slots) for i, p in enumerate(patterns))
     assert all([x.slot for x in r.s] == list(range(1, len(r.s) + 1)) for r in chosen.collect())
+
+
+def test_politeness_plan_per_host_queues(spark):
+    import os
+    import re
+
+    import pyarrow.parquet as pq
+
+    from crawlkit.operators.fetch import seed_frontier
+    from crawlkit.sources.tables import read_table
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    frontier = seed_frontier(read_table(spark, base, "start_urls"))
+    got = {
+        (r.list_id, r.url): (r.slot, r.start_ms)
+        for r in sharding.politeness_plan(frontier, n=4, delay_ms=200, by="hostname").collect()
+    }
+
+    def host(url):
+        m = re.match(r"^.*?://([^/?#]*)", url, re.S)
+        h = re.sub(r"^.*@", "", m.group(1)) if m else ""
+        return re.sub(r"^\[(.*)\]$", r"\1", re.sub(r":[0-9]*$", "", h))
+
+    queues = {}
+    for s in pq.read_table(f"{base}/start_urls.parquet").to_pylist():
+        if s["url"] is not None:
+            queues.setdefault((s["list_id"], host(s["url"])), set()).add(s["url"])
+    want = {}
+    for (list_id, _), urls in queues.items():
+        for slot, url in enumerate(sorted(urls, key=lambda u: u.encode("utf-8"))):
+            want[(list_id, url)] = (slot, slot * 200)
+    assert got == want
