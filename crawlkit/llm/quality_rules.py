@@ -130,8 +130,9 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     removed = found.agg(F.sum("chars").alias("boilerplate_chars"), F.collect_set("line").alias("boilerplate_lines"))
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.col("n_chars") - F.col("boilerplate_chars")
+    # Written first: a filter pushed below the measures would work them out again for every word.
     return (
-        text_measures(documents)
+        written(text_measures(documents), "measures")
         .join(removed, "doc_id", "left")
         .withColumns({"base_failed": failed, "boilerplate_chars": F.coalesce("boilerplate_chars", F.lit(0))})
         .withColumn("kept", ~F.col("base_failed") & (left >= LEAST_KEPT * F.col("n_chars")))
