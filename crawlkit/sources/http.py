@@ -18,6 +18,7 @@ import http.client
 import socket
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 
 from pyspark.sql import DataFrame
@@ -44,13 +45,36 @@ class TransportError(Exception):
     """The request could not be completed (DNS, connection, protocol)."""
 
 
+def request_url(url: str) -> str:
+    """The URL as sent: spaces and non-ASCII characters after the host are percent-encoded.
+
+    Only http and https are fetched; anything else, such as a file on the
+    worker, is refused.
+    """
+    parts = urllib.parse.urlsplit(url)
+    if parts.scheme.lower() not in ("http", "https"):
+        raise TransportError(f"scheme {parts.scheme!r} is not fetched")
+    path, query = (urllib.parse.quote(x, safe="%/:;=@&?+$,!*'()[]~") for x in (parts.path, parts.query))
+    return urllib.parse.urlunsplit((parts.scheme, parts.netloc, path, query, ""))
+
+
+class SafeRedirects(urllib.request.HTTPRedirectHandler):
+    """Follows redirects to http and https only, and keeps tokens from other hosts."""
+
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        new = super().redirect_request(req, fp, code, msg, headers, request_url(newurl))
+        if new is not None and urllib.parse.urlsplit(new.full_url)[:2] != urllib.parse.urlsplit(req.full_url)[:2]:
+            new.remove_header("Authorization")
+        return new
+
+
 class UrllibTransport:
     """Plain HTTP(S) GET with the standard library; follows up to ten redirects."""
 
     def __call__(self, url: str, headers: dict, timeout_s: float):
-        req = urllib.request.Request(url, headers=headers or {}, method="GET")
+        req = urllib.request.Request(request_url(url), headers=headers or {}, method="GET")
         try:
-            with urllib.request.urlopen(req, timeout=timeout_s) as resp:
+            with urllib.request.build_opener(SafeRedirects).open(req, timeout=timeout_s) as resp:
                 try:
                     body = resp.read()
                 except http.client.IncompleteRead as e:

@@ -1,5 +1,6 @@
 """HTTP fetching through an in-process transport: no network is used."""
 
+import pytest
 import gzip
 import sys
 
@@ -73,3 +74,19 @@ def test_http_crawl_equals_snapshot_crawl(spark, tmp_dir):
     b = sorted(tuple(r) for r in stored.select(*cols).collect())
     assert a == b
     assert live.where((F.col("list_id") == "L") & (F.col("url") == "https://a.example/3")).first().depth == 2
+
+
+def test_only_web_urls_are_fetched_and_tokens_stay_with_their_host():
+    import urllib.request
+
+    from crawlkit.sources.http import SafeRedirects, TransportError, request_url
+
+    assert request_url("http://a.example/é x?q=ü 1") == "http://a.example/%C3%A9%20x?q=%C3%BC%201"
+    with pytest.raises(TransportError):
+        request_url("file://localhost/etc/hostname")
+    sent = urllib.request.Request("http://a.example/", headers={"Authorization": "Bearer made-up"})
+    follow = SafeRedirects().redirect_request
+    assert follow(sent, None, 302, "", {}, "http://b.example/").get_header("Authorization") is None
+    assert follow(sent, None, 302, "", {}, "http://a.example/x").get_header("Authorization") == "Bearer made-up"
+    with pytest.raises(TransportError):
+        follow(sent, None, 302, "", {}, "ftp://a.example/x")

@@ -1,5 +1,6 @@
 """Keyed upserts: any split of the input, in any order, replayed, equals one merge."""
 
+import os
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +99,22 @@ def test_token_values_are_redacted(spark):
     df = spark.createDataFrame([(b,) for b, _ in bodies], "body string")
     got = [r[0] for r in df.select(sinks.redact_token_values("body")).collect()]
     assert got == [want for _, want in bodies]
+
+
+def test_fetch_log_loads_add_up(spark, tmp_dir):
+    from crawlkit.sinks.tables import ingest_fetch_log
+    from crawlkit.sources.tables import FETCH_LOG
+
+    log = spark.read.schema(FETCH_LOG).parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/fetch_log.parquet")
+    parts = [log.where(f"event_id % 2 = {i}") for i in (0, 1, 0)]
+    for part in parts:
+        loaded = ingest_fetch_log(part, f"{tmp_dir}/log", f"{tmp_dir}/bad")
+    assert loaded.count() == ingest_fetch_log(log, f"{tmp_dir}/whole", f"{tmp_dir}/bad").count()
+
+
+def test_tokens_cut_short_are_redacted(spark):
+    from crawlkit.sinks.tables import redact_token_values
+
+    # Made-up replies whose token a preview cuts.
+    rows = spark.createDataFrame([('{"token": "abc123',), ("{'token': 'abc123",), ('{"token": "',)], "text string")
+    assert not [r for r in rows.select(redact_token_values("text").alias("t")).collect() if "abc" in r.t]
