@@ -9,10 +9,17 @@ a signature that both have. Parts without shingles make no signature; a set
 with so many of them that a match could hide there uses further ways to cut
 the domain.
 
+The domain is cut into some more parts than needed, so similar sets share not
+one but several signatures. Each set may then forget as many of its most common
+signatures as it has to spare: the rarest one that two similar sets share stays
+with both. This keeps documents apart that share no more than a common passage.
+
 Equal sets are joined first. Groups with a common signature are not expanded
-into pairs: in each round a few of a group's sets are compared with the rest,
-and sets already known to be connected are not compared again. What remains
-after a parity sketch, which never drops a similar pair, is compared exactly.
+into pairs: each set is compared with the smallest id of its group, which
+connects most of them. Where a group still has sets of several components, its
+sketches are compared in blocks inside tasks, and only pairs of different
+components that may be similar come out. A parity sketch never drops a similar
+pair; what it leaves is compared exactly.
 
 Null, empty and word-less texts have no shingles and link with nothing.
 """
@@ -32,8 +39,12 @@ from crawlkit.llm.word_hashes import mixed, split_words, text_buffer, text_slice
 SHINGLE = 5
 #: Ways to cut the shingle domain for sets with many empty parts; the last one also signs empty parts.
 CUTS = 4
-#: Sets of a group that are compared with the rest of it in one round.
-HUBS = 16
+#: Parts beyond the fewest needed, as a share of the shingles that two similar sets may differ in.
+SPARE = 0.3
+#: Signatures with fewer documents all count as equally rare.
+COMMON = 50
+#: Most documents, and bytes of their sketches, that one side of a block comparison should hold.
+BLOCK_ROWS, BLOCK_BYTES = 2_000, 16 << 20
 
 
 def shingle_sets(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,15 +104,16 @@ def _band_starts() -> np.ndarray:
 _BANDS = _band_starts()
 
 
-def signatures(flat: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of every set and the set each belongs to.
+def signatures(flat: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of every set, the set each belongs to, its band, and how many like it the set can spare.
 
     A set signs for its own band of sizes and for the next one, where larger
-    partners are.
+    partners are. Of the signatures with the same set, band and spare number
+    above zero, a similar set has more than the spare number.
     """
     size = np.diff(first)
     own = np.searchsorted(_BANDS, size, side="right") - 1
-    found: list[tuple[np.ndarray, np.ndarray]] = []
+    found: list[tuple[np.ndarray, ...]] = []
     for ahead in (0, 1):
         sets = np.flatnonzero(size > 0)
         hashes, starts = flat, np.r_[first[:-1][sets], len(flat)]
@@ -111,7 +123,7 @@ def signatures(flat: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
             n = np.diff(starts)
             band = own[sets] + ahead
             differ = 2 * (_BANDS[band + 1] - 1) // 9
-            parts = differ + 1 + -(-differ // 10)
+            parts = differ + 1 + np.ceil(SPARE * differ).astype(np.int64)
             part = ((hashes >> np.uint64(32)) * np.repeat(parts, n).astype(np.uint64)) >> np.uint64(32)
             owner = np.repeat(np.arange(len(sets)), n)
             opens = np.ones(len(hashes), dtype=bool)
@@ -119,21 +131,24 @@ def signatures(flat: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
             begin = np.flatnonzero(opens)
             tag = mixed((band * CUTS + cut).astype(np.uint64) << np.uint64(32))
             content = _sums(mixed(hashes), np.r_[begin, len(hashes)])
-            found.append((mixed(content + mixed(tag[owner[begin]] + part[begin])), sets[owner[begin]]))
-            hidden = np.flatnonzero(np.bincount(owner[begin], minlength=len(sets)) <= differ)
+            owner_of = owner[begin]
+            spare = np.bincount(owner_of, minlength=len(sets)) - differ - 1
+            signed = mixed(content + mixed(tag[owner_of] + part[begin]))
+            found.append((signed, sets[owner_of], band[owner_of], np.maximum(spare, 0)[owner_of]))
+            hidden = np.flatnonzero(spare < 0)
             if cut == CUTS - 1:
                 for i in hidden.tolist():
                     empty = np.setdiff1d(np.arange(parts[i], dtype=np.uint64), part[starts[i] : starts[i + 1]])
-                    found.append((mixed(mixed(tag[i] + empty)), np.full(len(empty), sets[i])))
+                    signed = mixed(mixed(tag[i] + empty))
+                    found.append((signed, *(np.full(len(empty), x) for x in (sets[i], band[i], 0))))
             else:
                 inside = np.isin(owner, hidden)
                 again = mixed(hashes[inside] + np.uint64(cut + 1))
                 renamed = np.searchsorted(hidden, owner[inside])
                 hashes, starts = _distinct(again, renamed, len(hidden))
                 sets = sets[hidden]
-    if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
+    none = (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
+    return tuple(np.concatenate(columns) for columns in zip(none, *found, strict=True))
 
 
 def _set_table(documents: DataFrame) -> DataFrame:
@@ -156,11 +171,22 @@ def _set_table(documents: DataFrame) -> DataFrame:
 def _signature_table(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found, owner = signatures(*shingle_sets(*text_buffer(batch.column("text"))))
+            found, owner, band, spare = signatures(*shingle_sets(*text_buffer(batch.column("text"))))
             ids = batch.column("doc_id").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(ids[owner])], ["signature", "doc_id"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.view(np.int64)), pa.array(ids[owner]), pa.array(band.astype(np.int32)), pa.array(spare.astype(np.int32))],
+                ["signature", "doc_id", "band", "spare"],
+            )
+
+    return documents.select("doc_id", "text").mapInArrow(run, "signature long, doc_id long, band int, spare int")
 
-    return documents.select("doc_id", "text").mapInArrow(run, "signature long, doc_id long")
+
+def _without_common(groups: DataFrame) -> DataFrame:
+    """``signature`` and ``doc_id`` without the most common signatures that each document can spare."""
+    common = groups.groupBy("signature").agg(F.count("*").alias("documents")).where(F.col("documents") >= COMMON)
+    ranked = groups.join(sized(written(common, "common-signatures")), "signature", "left")
+    order = Window.partitionBy("doc_id", "band", "spare").orderBy(F.desc_nulls_last("documents"), "signature")
+    return ranked.withColumn("place", F.row_number().over(order)).where("place > spare").select("signature", "doc_id")
 
 
 def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -228,20 +254,51 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = written(tied.unionByName(low.withColumnRenamed("m", "v")).distinct(), "edges")
 
 
-def _round_pairs(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare in this round, and the rows of groups left for later ones.
-
-    Members of a group's smallest components come first, so that a few strays
-    are compared with a large component and not the other way round.
+def _near_pairs(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a block, in pairs, that lie in different components and may be similar by their sketches."""
+    size, component, side = (batch.column(c).to_numpy() for c in ("size", "component", "side"))
+    sketches = [np.frombuffer(x, np.uint64) for x in batch.column("sketch").to_pylist()]
+    length = np.array([len(x) for x in sketches])
+    found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64),) * 2]
+    for short in np.unique(length).tolist():
+        rows = np.flatnonzero(length >= short)
+        folded = np.array([np.bitwise_xor.reduce(sketches[i].reshape(-1, short), axis=0) for i in rows.tolist()])
+        for at in np.flatnonzero(length[rows] == short).tolist():
+            i = rows[at]
+            differ = np.bitwise_count(folded ^ folded[at]).sum(axis=1)
+            near = (differ <= (size[rows] + size[i]) // 9) & (component[rows] != component[i])
+            if side[i] >= 0:
+                near &= side[rows] != side[i]
+            others = rows[near]
+            found.append((np.full(len(others), i), others))
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
+def _open_pairs(groups: DataFrame, table: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs that may be similar, of the groups that still have sets of several components.
+
+    A large group is cut into blocks, and each two of them meet in a task of
+    their own, so that no task holds more than two blocks.
     """
-    weight = F.count("*").over(Window.partitionBy("signature", "component"))
-    order = Window.partitionBy("signature").orderBy("weight", "doc_id")
-    ranked = written(groups.withColumn("weight", weight).withColumn("place", F.row_number().over(order)), "ranked-groups")
-    hubs = ranked.where(F.col("place") <= HUBS)
-    hubs = hubs.select("signature", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("place").alias("at"))
-    pairs = ranked.join(hubs, "signature").where("place > at and component <> of_a")
-    pairs = pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
-    return pairs, ranked.where(F.col("place") > HUBS).select("signature", "doc_id")
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids = block.column("doc_id").to_numpy()
+        i, j = _near_pairs(block)
+        pairs = np.unique(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    placed = groups.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = written(placed, "placed-groups")
+    mixed_groups = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    placed = placed.join(sized(written(mixed_groups.select("signature"), "open-groups")), "signature", "left_semi")
+    placed = written(placed.join(table.select("doc_id", "size", "sketch"), "doc_id"), "open-members")
+    need = F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.length("sketch")) / BLOCK_BYTES)
+    blocks = written(placed.groupBy("signature").agg(F.ceil(need).cast("int").alias("blocks")), "blocks")
+    dealt = placed.join(sized(blocks), "signature").withColumn("home", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumn("low", F.least("home", "other")).withColumn("high", F.greatest("home", "other"))
+    dealt = dealt.withColumn("side", F.when(F.col("low") < F.col("high"), F.col("home")).otherwise(-1))
+    return dealt.groupBy("signature", "low", "high").applyInArrow(compare, "a long, b long").distinct()
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -252,23 +309,15 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     named = written(joined.select("doc_id", "size", F.coalesce("first_id", "doc_id").alias("first_id")), "equal-sets")
     copies = written(named.where("doc_id <> first_id").select("doc_id"), "copies")
     distinct = documents.select("doc_id", "text").join(sized(copies), "doc_id", "left_anti")
-    groups = written(shared_keys(_signature_table(distinct), "signature", "doc_id"), "signature-groups")
+    signed = written(shared_keys(_signature_table(distinct), "signature", "doc_id"), "shared-signatures")
+    groups = written(_without_common(signed), "signature-groups")
 
-    # First round: everyone in a group with its smallest id.
     hub = groups.groupBy("signature").agg(F.min("doc_id").alias("a"))
     pairs = groups.join(hub, "signature").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    links = table.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
-    while True:
-        links = links.unionByName(written(_similar(documents, table, pairs), "links"))
-        components = connected_components(links)
-        links = components.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
-        placed = groups.join(components, "doc_id", "left")
-        placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-        open_groups = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        placed = placed.join(open_groups.where("x <> y").select("signature"), "signature", "left_semi")
-        pairs, groups = _round_pairs(placed)
-        if pairs.isEmpty():
-            break
+    components = connected_components(_similar(documents, table, pairs))
+    links = components.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
+    left = written(_open_pairs(groups, table, components), "open-pairs")
+    components = connected_components(links.unionByName(_similar(documents, table, left)))
     found = named.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     return found.select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first_id").alias("component_id")

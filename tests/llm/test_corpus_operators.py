@@ -65,6 +65,30 @@ def test_similar_documents_equal_all_pairs(documents):
     assert found == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+def test_groups_of_near_copies_equal_all_pairs(spark, monkeypatch):
+    """Many variants of one text around the threshold, and other texts that share a passage with it."""
+    monkeypatch.setattr(jaccard_join, "COMMON", 3)
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 20)
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(150):
+        words = list(base) if i % 3 else [f"x{i}-{k}" for k in range(60)] + base[:60]
+        for at in rng.integers(0, 120, rng.integers(0, 6)).tolist():
+            words[at] = f"new{rng.integers(0, 9)}"
+        texts.append(words[: rng.integers(100, 121)])
+    sets = [{tuple(words[k : k + 5]) for k in range(len(words) - 4)} for words in texts]
+    component = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(documents).collect()}
+    assert found == dict(enumerate(component))
+    assert 5 < len(set(component)) < 145
+
+
 @pytest.mark.parametrize("group", [20_000, 1])
 def test_repeated_windows_go(documents, monkeypatch, group):
     monkeypatch.setattr(repeated_passages, "GROUP", group)
