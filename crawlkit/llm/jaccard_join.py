@@ -45,6 +45,8 @@ SPARE = 0.3
 COMMON = 50
 #: Most documents, and bytes of their sketches, that one side of a block comparison should hold.
 BLOCK_ROWS, BLOCK_BYTES = 2_000, 16 << 20
+#: 64-bit words of sketches that are compared at once.
+COMPARED_WORDS = 1 << 18
 
 
 def shingle_sets(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -257,20 +259,29 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _near_pairs(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Rows of a block, in pairs, that lie in different components and may be similar by their sketches."""
     size, component, side = (batch.column(c).to_numpy() for c in ("size", "component", "side"))
-    sketches = [np.frombuffer(x, np.uint64) for x in batch.column("sketch").to_pylist()]
-    length = np.array([len(x) for x in sketches])
+    sketches = batch.column("sketch").to_pylist()
+    length = np.array([len(x) // 8 for x in sketches])
+    order = np.argsort(length, kind="stable")
+    size, component, side, length = size[order], component[order], side[order], length[order]
+    kinds = np.unique(length).tolist()
+    of_length = [np.frombuffer(b"".join(sketches[i] for i in order[length == n].tolist()), np.uint64) for n in kinds]
     found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64),) * 2]
-    for short in np.unique(length).tolist():
-        rows = np.flatnonzero(length >= short)
-        folded = np.array([np.bitwise_xor.reduce(sketches[i].reshape(-1, short), axis=0) for i in rows.tolist()])
-        for at in np.flatnonzero(length[rows] == short).tolist():
-            i = rows[at]
-            differ = np.bitwise_count(folded ^ folded[at]).sum(axis=1)
-            near = (differ <= (size[rows] + size[i]) // 9) & (component[rows] != component[i])
-            if side[i] >= 0:
-                near &= side[rows] != side[i]
-            others = rows[near]
-            found.append((np.full(len(others), i), others))
+    begin = 0
+    for k, short in enumerate(kinds):
+        folded = np.concatenate(
+            [np.bitwise_xor.reduce(x.reshape(-1, n // short, short), axis=1) for x, n in zip(of_length[k:], kinds[k:], strict=True)]
+        )
+        end = int(np.searchsorted(length, short, side="right"))
+        step = max(1, COMPARED_WORDS // folded.size)
+        for at in range(begin, end, step):
+            these = np.arange(at, min(at + step, end))
+            differ = np.bitwise_count(folded[these - begin, None] ^ folded).sum(axis=2, dtype=np.int64)
+            near = differ <= (size[these, None] + size[begin:]) // 9
+            near &= component[these, None] != component[begin:]
+            near &= (side[these, None] != side[begin:]) | (side[begin:] < 0)
+            i, j = np.nonzero(near)
+            found.append((order[these[i]], order[begin + j]))
+        begin = end
     return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
 
