@@ -403,8 +403,10 @@ def api_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crawl_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     work = scratch_path(spark, "crawl-log")
-    sinks.write_crawl_log(sinks.crawl_log_lines(_log(spark, base_dir)), f"{work}/lines", "parquet")
-    return spark.read.parquet(f"{work}/lines").select("event_id", "run_id", "depth", "line")
+    lines = sinks.crawl_log_lines(_log(spark, base_dir))
+    sinks.write_crawl_log(lines, f"{work}/lines", "parquet")
+    # Run ids such as 007 are folder names here, and would come back as numbers without the schema.
+    return spark.read.schema(lines.schema).parquet(f"{work}/lines").select("event_id", "run_id", "depth", "line")
 
 
 def visited_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, duck_rows, normalise, spark_rows
+from crawlkit import jobs
 from crawlkit.reference_sql import reference_sql
 from crawlkit.sinks import tables as sinks
 from crawlkit.sources.tables import read_table
@@ -84,6 +85,26 @@ def test_snapshot_merge_equals_model_and_replays(spark, tmp_dir, limit, hashes):
     assert again == first
 
 
+@pytest.mark.parametrize("order", [(3, 5, 3), (5, 3, 5), (3, 5), (5, 3)])
+def test_snapshot_merge_ignores_the_order_of_batches(spark, tmp_dir, order):
+    responses = read_table(spark, data_dir("sf0.001"), "encoded_responses")
+    at = F.lit("2024-05-01 00:00:00").cast("timestamp")
+    one = responses.orderBy("response_id").limit(1).withColumn("url", F.lit("http://a.example/")).withColumn("fetched_at", at)
+    web = read_table(spark, data_dir("sf0.001"), "web_snapshot").limit(0)
+    for i in order:
+        batch = one.withColumn("response_id", F.lit(i).cast("long")).withColumn("status", F.lit(200 + i).cast("int"))
+        merged = sinks.merge_snapshot(web, batch, f"{tmp_dir}/ordered")
+    assert [(r.url, r.status) for r in merged.collect()] == [("http://a.example/", 205)]
+
+
+def test_crawl_log_keeps_run_ids_as_text(spark, tmp_dir):
+    log = read_table(spark, data_dir("sf0.001"), "fetch_log").limit(5).withColumn("run_id", F.lit("007"))
+    log.write.parquet(f"{tmp_dir}/fetch_log.parquet")
+    assert {r.run_id for r in jobs.crawl_log_lines(spark, str(tmp_dir)).collect()} == {"007"}
+    log.limit(0).write.parquet(f"{tmp_dir}/empty/fetch_log.parquet")
+    assert jobs.crawl_log_lines(spark, f"{tmp_dir}/empty").collect() == []
+
+
 def test_token_values_are_redacted(spark):
     # Every token below is made up for the test.
     bodies = [
