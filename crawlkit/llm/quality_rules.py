@@ -9,9 +9,9 @@ Two kinds of rules, all in DataFrame functions:
   boilerplate and is removed; a document that keeps too little of its text
   afterwards is depleted and rejected.
 
-Copies and near copies of one document count once in the line frequency, or
-else a document copied often would lose every line. They are recognised by
-their smallest line hash. Null texts have no words and null hosts form one
+Copies of one document count once in the line frequency, or else a document
+copied often would lose every line. They are recognised by a hash of the whole
+text; texts that differ anywhere are different documents. Null texts have no words and null hosts form one
 host. A document without words fails the rules on its text.
 """
 
@@ -100,24 +100,28 @@ def _line_hash(line: Column) -> Column:
 
 
 def line_table(documents: DataFrame) -> DataFrame:
-    """Lines with words of every document: ``doc_id``, ``host``, ``origin``, ``line`` hash and ``chars``.
+    """Lines with words of every document: ``doc_id``, ``host``, ``content``, ``line`` hash and ``chars``.
 
-    ``origin`` is the document's smallest line hash, which its copies share.
+    ``content`` is a hash of the whole text, which only its copies share.
     """
     found = documents.select(
         "doc_id",
         F.coalesce("source", F.lit("")).alias("host"),
+        F.xxhash64("text").alias("content"),
         F.transform(
             _lines(F.coalesce("text", F.lit(""))),
             lambda line: F.struct(_line_hash(line).alias("line"), F.length(line).alias("chars")),
         ).alias("lines"),
     )
-    return found.select("doc_id", "host", F.array_min("lines.line").alias("origin"), F.inline("lines"))
+    return found.select("doc_id", "host", "content", F.inline("lines"))
 
 
 def boilerplate(lines: DataFrame, documents: int = LINE_DOCUMENTS, share: float = LINE_SHARE) -> DataFrame:
-    """``host`` and ``line`` of lines in more than ``documents`` and more than ``share`` of a host's documents."""
-    once = lines.groupBy("host", "line", "origin").agg(F.lit(1).alias("_"))
+    """``host`` and ``line`` of lines in more than ``documents`` and more than ``share`` of a host's documents.
+
+    Copies count once among the documents that hold a line.
+    """
+    once = lines.groupBy("host", "line", "content").agg(F.lit(1).alias("_"))
     spread = once.groupBy("host", "line").agg(F.count("*").alias("held_by")).where(F.col("held_by") > documents)
     size = lines.select("host", "doc_id").distinct().groupBy("host").agg(F.count("*").alias("size"))
     return spread.join(size, "host").where(F.col("held_by") > share * F.col("size")).select("host", "line")

@@ -159,6 +159,16 @@ def test_quality_measures(documents):
     assert (found[10].n_words, found[10].n_repeat_words, found[10].base_failed) == (40, 40, True)
 
 
+def test_lines_of_different_documents_are_boilerplate(spark):
+    """Made-up pages: 25 different ones share a menu, and 30 copies of one text share every line."""
+    menu = [f"menu entry {i}" for i in range(20)]
+    pages = [(i, "\n".join([*menu, f"story {i}"]), "news") for i in range(25)]
+    copies = [(100 + i, "first line\nsecond line", "news") for i in range(30)]
+    lines = quality_rules.line_table(spark.createDataFrame(pages + copies, "doc_id long, text string, source string"))
+    found = quality_rules.boilerplate(lines).join(lines, ["host", "line"]).groupBy("doc_id").count().collect()
+    assert {r.doc_id: r["count"] for r in found} == {i: 20 for i in range(25)}
+
+
 def test_empty_tables_give_empty_results(nothing):
     for operator in (
         jaccard_join.one_of_each, repeated_passages.drop_repeats, private_data.mask_private_data,
