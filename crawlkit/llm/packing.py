@@ -170,12 +170,16 @@ def pack_pieces(
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Where every piece of every document lies in sequences of 1024 tokens."""
+    """Where every piece of every document lies in sequences of 1024 tokens, with checksums for the ids."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pack_documents(documents, tokenizer)
+    return pack_documents(documents, tokenizer).drop("tokens")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Cut and pack documents; the ids themselves stay out of the shuffle."""
+    """Cut and pack documents: every piece with its place and its ``tokens``.
+
+    ``tokens`` holds the ids as 32-bit little-endian integers. The pieces of a
+    sequence, joined in the order of ``offset``, are its training input.
+    """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_pieces(token_pieces(documents, tokenizer).drop("tokens"))
+    return pack_pieces(token_pieces(documents, tokenizer))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from tokenizers import Tokenizer
 
 from crawlkit.llm import byte_bpe, jaccard_join, packing, private_data, quality_rules, repeated_passages, sharding
 from crawlkit.llm import neighbours, url_filters
@@ -111,6 +112,19 @@ def test_packing_fills_sequences_without_gaps(documents):
     assert (before == rows.offset).all() and rows.groupby("sequence_id").length.sum().max() <= 1024
 
 
+def test_packed_sequences_hold_the_tokens(spark):
+    """A made-up text longer than a sequence, and short ones."""
+    texts = {1: " ".join(f"word{i}" for i in range(900)), 2: "One two", 3: "", 4: None, 5: "née 漢字\n"}
+    rows = packing.pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).toPandas()
+    sequences = {i: b"".join(group.tokens) for i, group in rows.sort_values("offset").groupby("sequence_id")}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i, text in texts.items():
+        pieces = rows[rows.doc_id == i].sort_values("piece").itertuples()
+        found = b"".join(sequences[p.sequence_id][4 * p.offset : 4 * (p.offset + p.length)] for p in pieces)
+        expected = [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+        assert np.frombuffer(found, "<u4").tolist() == expected
+
+
 def test_best_fit_keeps_every_capacity():
     demands = np.random.default_rng(2).uniform(1, 60, (300, 3))
     for measure in ("norm", "dot"):
