@@ -13,6 +13,9 @@ Copies of one document count once in the line frequency, or else a document
 copied often would lose every line. They are recognised by a hash of the whole
 text; texts that differ anywhere are different documents. Null texts have no words and null hosts form one
 host. A document without words fails the rules on its text.
+
+Every row is judged by its own text, also when its ``doc_id`` is null or
+another row has it too, and a row that comes several times is kept as often.
 """
 
 from __future__ import annotations
@@ -47,15 +50,25 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
 
+def _document(host: Column, content: Column) -> Column:
+    """Names a document even if its ``doc_id`` is null or not its own; nulls inside a struct are equal."""
+    return F.struct("doc_id", host.alias("host"), content.alias("content"))
+
+
+def _host() -> Column:
+    return F.coalesce("source", F.lit(""))
+
+
 def text_measures(documents: DataFrame) -> DataFrame:
-    """``doc_id`` with counts of words, characters, symbols, repeated lines and repeated words.
+    """``document`` with counts of words, characters, symbols, repeated lines and repeated words.
 
     Three-word windows are found again by sorting: a window's hash and its
     place share one 64-bit integer, so equal windows become neighbours.
     """
     text = F.coalesce("text", F.lit(""))
-    split = documents.select("doc_id", text.alias("text"), _lines(text).alias("lines")).select(
-        "doc_id",
+    document = _document(_host(), F.xxhash64("text")).alias("document")
+    split = documents.select(document, text.alias("text"), _lines(text).alias("lines")).select(
+        "document",
         F.length("text").cast("long").alias("n_chars"),
         (F.length("text") - F.length(_without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -71,7 +84,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
 
     full = F.greatest(F.size("words") - 2, F.lit(0))
     windows = counted.select(
-        "doc_id",
+        "document",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_chars",
@@ -100,17 +113,17 @@ def _line_hash(line: Column) -> Column:
 
 
 def line_table(documents: DataFrame) -> DataFrame:
-    """Lines with words of every document: ``doc_id``, ``host``, ``content``, ``line`` hash and ``chars``.
+    """Lines with words of every document: ``doc_id``, ``host``, ``content``, ``place``, ``line`` hash and ``chars``.
 
     ``content`` is a hash of the whole text, which only its copies share.
     """
     found = documents.select(
         "doc_id",
-        F.coalesce("source", F.lit("")).alias("host"),
+        _host().alias("host"),
         F.xxhash64("text").alias("content"),
         F.transform(
             _lines(F.coalesce("text", F.lit(""))),
-            lambda line: F.struct(_line_hash(line).alias("line"), F.length(line).alias("chars")),
+            lambda line, i: F.struct(i.alias("place"), _line_hash(line).alias("line"), F.length(line).alias("chars")),
         ).alias("lines"),
     )
     return found.select("doc_id", "host", "content", F.inline("lines"))
@@ -123,21 +136,28 @@ def boilerplate(lines: DataFrame, documents: int = LINE_DOCUMENTS, share: float
     """
     once = lines.groupBy("host", "line", "content").agg(F.lit(1).alias("_"))
     spread = once.groupBy("host", "line").agg(F.count("*").alias("held_by")).where(F.col("held_by") > documents)
-    size = lines.select("host", "doc_id").distinct().groupBy("host").agg(F.count("*").alias("size"))
+    size = lines.select("host", "doc_id", "content").distinct().groupBy("host").agg(F.count("*").alias("size"))
     return spread.join(size, "host").where(F.col("held_by") > share * F.col("size")).select("host", "line")
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
-    """Measures of every document, ``base_failed``, ``boilerplate_chars``, ``boilerplate_lines`` and ``kept``."""
+    """``document`` and ``doc_id`` of every row with its measures, ``base_failed``, ``boilerplate_chars``, ``boilerplate_lines`` and ``kept``."""
     lines = written(line_table(documents), "lines")
-    found = lines.join(boilerplate(lines), ["host", "line"]).groupBy("doc_id")
-    removed = found.agg(F.sum("chars").alias("boilerplate_chars"), F.collect_set("line").alias("boilerplate_lines"))
+    document = _document(F.col("host"), F.col("content")).alias("document")
+    found = lines.join(boilerplate(lines), ["host", "line"]).groupBy(document)
+    # A set, as a row that comes several times has each of its lines as often.
+    removed = found.agg(F.collect_set(F.struct("place", "line", "chars")).alias("found")).select(
+        "document",
+        F.aggregate("found", F.lit(0).cast("long"), lambda sum_, line: sum_ + line.chars).alias("boilerplate_chars"),
+        F.array_distinct("found.line").alias("boilerplate_lines"),
+    )
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.col("n_chars") - F.col("boilerplate_chars")
     # Written first: a filter pushed below the measures would work them out again for every word.
     return (
         written(text_measures(documents), "measures")
-        .join(removed, "doc_id", "left")
+        .join(removed, "document", "left")
+        .withColumn("doc_id", F.col("document.doc_id"))
         .withColumns({"base_failed": failed, "boilerplate_chars": F.coalesce("boilerplate_chars", F.lit(0))})
         .withColumn("kept", ~F.col("base_failed") & (left >= LEAST_KEPT * F.col("n_chars")))
     )
@@ -145,8 +165,8 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """Documents that pass, without their boilerplate lines; ``n_chars`` follows the text."""
-    verdict = judge_documents(documents).where("kept").select("doc_id", "boilerplate_lines")
-    joined = documents.join(verdict, "doc_id")
+    verdict = judge_documents(documents).where("kept").select("document", "boilerplate_lines").dropDuplicates(["document"])
+    joined = documents.withColumn("document", _document(_host(), F.xxhash64("text"))).join(verdict, "document")
 
     def stays(raw: Column) -> Column:
         return ~F.array_contains("boilerplate_lines", _line_hash(raw))

@@ -2,12 +2,14 @@
 
 import os
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crawlkit.llm import byte_bpe, jaccard_join, packing, private_data, quality_rules, repeated_passages, sharding
@@ -183,6 +185,18 @@ def test_lines_of_different_documents_are_boilerplate(spark):
     assert {r.doc_id: r["count"] for r in found} == {i: 20 for i in range(25)}
 
 
+def test_rows_without_their_own_id_are_judged_alone(spark):
+    """Made-up pages with a common menu: some have no id, some share one, and some come three times."""
+    menu = " ".join(f"menu{i}" for i in range(70))
+    story = {i: " ".join(f"story{i}-{k}" for k in range(60)) for i in range(25)}
+    ids = {i: None if i < 10 else 7 if i < 20 else i for i in story}
+    rows = [(ids[i], f"{menu}\n{text}", "news") for i, text in story.items() for _ in range(3 if i % 2 else 1)]
+    poor = [(None, "too short", "news"), (7, "too short", "news")]
+    documents = spark.createDataFrame(rows + poor, "doc_id long, text string, source string").withColumn("n_chars", F.length("text"))
+    found = Counter((r.doc_id, r.text) for r in quality_rules.keep_good_documents(documents).collect())
+    assert found == {(ids[i], text): 3 if i % 2 else 1 for i, text in story.items()}
+
+
 def test_empty_tables_give_empty_results(nothing):
     for operator in (
         jaccard_join.one_of_each, repeated_passages.drop_repeats, private_data.mask_private_data,
