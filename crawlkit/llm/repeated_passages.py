@@ -61,7 +61,7 @@ def _owners(words: Words) -> np.ndarray:
 
 
 def _prefix_table(documents: DataFrame) -> DataFrame:
-    """Every prefix of a document once."""
+    """Every prefix of a document once, with how many ``times`` it occurs there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -69,13 +69,14 @@ def _prefix_table(documents: DataFrame) -> DataFrame:
             _, at, prefix = window_prefixes(words)
             chosen = np.flatnonzero(np.r_[True, at[1:] != at[:-1]][: len(at)])
             ids = batch.column("doc_id").to_numpy()[_owners(words)[at[chosen]]]
-            rows = np.unique(np.rec.fromarrays([ids, prefix[chosen].view(np.int64)], names="doc_id,prefix"))
+            found = np.rec.fromarrays([ids, prefix[chosen].view(np.int64)], names="doc_id,prefix")
+            rows, times = np.unique(found, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.ascontiguousarray(rows["prefix"])), pa.array(np.ascontiguousarray(rows["doc_id"]))],
-                ["prefix", "doc_id"],
+                [*(pa.array(np.ascontiguousarray(rows[name])) for name in ("prefix", "doc_id")), pa.array(times, pa.int64())],
+                ["prefix", "doc_id", "times"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(run, "prefix long, doc_id long")
+    return documents.select("doc_id", "text").mapInArrow(run, "prefix long, doc_id long, times long")
 
 
 def _suffix_table(documents: DataFrame) -> DataFrame:
@@ -190,11 +191,16 @@ def _repeats(suffixes: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, "doc_id long, start long, bits long")
 
 
+def frequent_prefixes(shared: DataFrame) -> DataFrame:
+    """Prefixes with too many occurrences, in all documents together, to be sorted by one task."""
+    return shared.groupBy("prefix").agg(F.sum("times").alias("times")).where(F.col("times") > GROUP).select("prefix")
+
+
 def repeats_of(documents: DataFrame) -> DataFrame:
     """Repeated windows of every document that has any: ``doc_id`` and ``windows`` (``start``, ``bits``)."""
     texts = documents.select("doc_id", "text")
     shared = written(shared_keys(_prefix_table(texts), "prefix", "doc_id"), "shared-prefixes")
-    often = written(shared.groupBy("prefix").count().where(F.col("count") > GROUP).select("prefix"), "frequent-prefixes")
+    often = written(frequent_prefixes(shared), "frequent-prefixes")
     marked = shared.join(sized(often.withColumn("often", F.lit(True))), "prefix", "left")
     lists = marked.groupBy("doc_id").agg(
         F.collect_list("prefix").alias("prefixes"), F.collect_list(F.when(F.col("often"), F.col("prefix"))).alias("frequent")

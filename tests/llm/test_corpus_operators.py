@@ -107,6 +107,15 @@ def test_repeated_windows_go(documents, monkeypatch, group):
     assert {r.doc_id: r.text for r in found} == expected
 
 
+def test_repeats_inside_documents_count_for_the_size_of_a_group(spark, monkeypatch):
+    """Two made-up documents that hold one passage 50 times each."""
+    monkeypatch.setattr(repeated_passages, "GROUP", 60)
+    documents = spark.createDataFrame([(i, f"{STORY} " * 50) for i in (1, 2)], "doc_id long, text string")
+    assert repeated_passages.frequent_prefixes(repeated_passages._prefix_table(documents)).count() > 0
+    found = {r.doc_id: r.text for r in repeated_passages.without_repeats(documents, single_spaced=True).collect()}
+    assert found == {1: " ".join([STORY] * 50), 2: ""}
+
+
 def test_packing_fills_sequences_without_gaps(documents):
     rows = packing.pack_documents(documents).toPandas().sort_values(["sequence_id", "offset"])
     assert set(rows.doc_id) == set(TEXTS)
