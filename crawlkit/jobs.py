@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from crawlkit.functions.urls import partition_of
 from crawlkit.operators import fetch, graph, links, log_reports, metrics, responses, sharding
 from crawlkit.plans import crawl as crawl_plan
+from crawlkit.plans import experiment as experiment_plan
 from crawlkit.plans import http_crawl as http_plan
 from crawlkit.sources import http as http_source
 from crawlkit.session import prepare_session, scratch_path
@@ -362,6 +363,22 @@ def exchange_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawl_plan.exchanges_by_partition_count(_crawl(spark, base_dir, "exchange-scaling")[0], (1, 2, 4, 8))
 
 
+def _experiment(spark, base_dir):
+    """A folder with the log and the run table of an experiment with every seed list."""
+    _, (seeds, index, work) = _crawl(spark, base_dir, "experiment")
+    results = crawl_plan.read_timed_results(spark, f"{work}/crawl")
+    experiment_plan.write_experiment(seeds, results, index, DATA_PERIOD_END, f"{work}/logged")
+    return f"{work}/logged"
+
+
+def crawl_run_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _log(spark, _experiment(spark, base_dir))
+
+
+def crawl_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiment_plan.experiment_results(spark, _experiment(spark, base_dir))
+
+
 def expand_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
     seeds = _t(spark, base_dir, "start_urls")
     return crawl_plan.first_expansion(seeds, _index(spark, base_dir), n=4)

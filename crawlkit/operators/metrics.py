@@ -118,7 +118,7 @@ def work_multiplier(metrics: DataFrame, crawl_runs: DataFrame) -> DataFrame:
 
 def projected_speedup(metrics: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """For runs that found more pages than the baseline: the baseline's time at its pace, and the speedup."""
-    projected = _div(F.col("Tb") * F.col("U"), F.col("Ub"))
+    projected = _div(F.col("Tb").cast("double") * F.col("U"), F.col("Ub"))
     return (
         with_baseline(metrics, crawl_runs)
         .where(
@@ -176,26 +176,30 @@ def scaling_efficiency(metrics: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     )
 
 
-def experiment_report(metrics: DataFrame, crawl_runs: DataFrame) -> DataFrame:
-    """All ratios of each non-serial run against its baseline, with the experiment's verdict."""
+def run_comparison(metrics: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """All ratios of every run, baselines included, against its baseline, with the experiment's verdict."""
     rows = with_baseline(metrics, crawl_runs).withColumn("work_speedup", _work_speedup())
     verdict = _any_faster(rows).select("experiment", F.col("faster").alias("any_faster"))
     speedup = _div(F.col("Tb"), F.col("T"))
-    return (
-        rows.where(F.col("has_baseline") & (F.col("mode") != "serial"))
-        .join(verdict, "experiment", "left")
-        .select(
-            "run_id",
-            "experiment",
-            F.col("run_workers").alias("workers"),
-            _ms_per_url().alias("ms_per_url"),
-            "work_speedup",
-            _div(F.col("U"), F.col("Ub")).alias("page_ratio"),
-            _div(F.col("T"), F.col("Tb")).alias("time_ratio"),
-            _div(F.col("X"), F.greatest(F.col("U"), F.lit(1).cast("long"))).alias("exchange_ratio"),
-            speedup.alias("speedup"),
-            F.try_divide(speedup, F.col("run_workers").cast("double")).alias("efficiency"),
-            _div(F.lit(100) * (F.col("U") - F.col("Ub")), F.col("Ub")).alias("coverage_gain_pct"),
-            "any_faster",
-        )
+    return rows.join(verdict, "experiment", "left").select(
+        "run_id",
+        "experiment",
+        "mode",
+        "has_baseline",
+        F.col("run_workers").alias("workers"),
+        _ms_per_url().alias("ms_per_url"),
+        "work_speedup",
+        _div(F.col("U"), F.col("Ub")).alias("page_ratio"),
+        _div(F.col("T"), F.col("Tb")).alias("time_ratio"),
+        _div(F.col("X"), F.greatest(F.col("U"), F.lit(1).cast("long"))).alias("exchange_ratio"),
+        speedup.alias("speedup"),
+        F.try_divide(speedup, F.col("run_workers").cast("double")).alias("efficiency"),
+        _div(F.lit(100) * (F.col("U") - F.col("Ub")), F.col("Ub")).alias("coverage_gain_pct"),
+        "any_faster",
     )
+
+
+def experiment_report(metrics: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """All ratios of each non-serial run against its baseline, with the experiment's verdict."""
+    rows = run_comparison(metrics, crawl_runs).where(F.col("has_baseline") & (F.col("mode") != "serial"))
+    return rows.drop("mode", "has_baseline")

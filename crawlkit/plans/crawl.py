@@ -54,6 +54,7 @@ RESULT_SCHEMA = T.StructType(
         T.StructField("n_bytes", T.LongType()),
         T.StructField("error", T.StringType()),
         T.StructField("links", T.ArrayType(T.StringType())),
+        T.StructField("latency_ms", T.LongType()),
         T.StructField("list_id", T.StringType()),
         T.StructField("depth", T.IntegerType()),
     ]
@@ -136,6 +137,7 @@ def fetch_level(
         F.when(follow, F.coalesce(selected, F.array().cast("array<string>")))
         .otherwise(F.array().cast("array<string>"))
         .alias("links"),
+        "latency_ms",
     )
 
 
@@ -183,7 +185,12 @@ def write_level(level: DataFrame, results_path: str, depth: int) -> None:
 
 def read_results(spark: SparkSession, out_path: str) -> DataFrame:
     """The crawl's result table, in the documented column order."""
-    return spark.read.schema(RESULT_SCHEMA).parquet(f"{out_path}/results").select(*RESULT_COLUMNS)
+    return read_timed_results(spark, out_path).select(*RESULT_COLUMNS)
+
+
+def read_timed_results(spark: SparkSession, out_path: str) -> DataFrame:
+    """The crawl's result table with the ``latency_ms`` of each stored page."""
+    return spark.read.schema(RESULT_SCHEMA).parquet(f"{out_path}/results")
 
 
 def crawl(
@@ -326,16 +333,14 @@ def coverage_gain(results: DataFrame, seed_fetch: DataFrame) -> DataFrame:
     )
 
 
-def exchanges_by_partition_count(results: DataFrame, counts: tuple[int, ...] = (1, 2, 4, 8)) -> DataFrame:
-    """Exchanged URLs of one crawl under several partition counts, per seed list.
+def exchange_flags(results: DataFrame, counts: tuple[int, ...]) -> DataFrame:
+    """Per list and URL below the seeds: under each partition count ``n``, whether it was exchanged (``_x<n>``).
 
     The crawled URLs, their depths and the pages that select them do not
     depend on the number of partitions; only which selecting pages belong to
     another partition does. So from one crawl's result table, a URL admitted
     at depth d + 1 is exchanged under ``n`` when some depth-d page of its list
-    that selected it hashes to another partition under ``n``. One flag column
-    per ``n`` is aggregated in the same pass, then unpivoted to one row per
-    (list, n) with ``crawl_pages``, ``exchanges`` and ``exchange_ratio``.
+    that selected it hashes to another partition under ``n``.
     """
     selecting = results.where(F.col("error").isNull() & (F.size("links") > 0)).select(
         "list_id", F.col("url").alias("src_url"), (F.col("depth") + 1).alias("depth"), F.explode("links").alias("url")
@@ -345,8 +350,17 @@ def exchanges_by_partition_count(results: DataFrame, counts: tuple[int, ...] = (
     crosses = [
         F.bool_or(partition_of("src_url", n) != partition_of("url", n)).alias(f"_x{n}") for n in counts
     ]
-    per_url = edges.groupBy("list_id", "url").agg(*crosses)
-    per_list = per_url.groupBy("list_id").agg(*[F.count_if(F.col(f"_x{n}")).alias(f"_x{n}") for n in counts])
+    return edges.groupBy("list_id", "url").agg(*crosses)
+
+
+def exchanges_by_partition_count(results: DataFrame, counts: tuple[int, ...] = (1, 2, 4, 8)) -> DataFrame:
+    """Exchanged URLs of one crawl under several partition counts, per seed list.
+
+    One crawl answers for all counts (see :func:`exchange_flags`). The flags
+    are counted in one pass, then unpivoted to one row per (list, n) with
+    ``crawl_pages``, ``exchanges`` and ``exchange_ratio``.
+    """
+    per_list = exchange_flags(results, counts).groupBy("list_id").agg(*[F.count_if(F.col(f"_x{n}")).alias(f"_x{n}") for n in counts])
     pages = results.groupBy("list_id").agg(F.count_if(F.col("error").isNull()).alias("crawl_pages"))
     stacked = pages.join(per_list, "list_id", "left").select(
         "list_id",

@@ -88,3 +88,25 @@ def with_row_number(df: DataFrame, group: list[str], order: list[str], out: str,
         .withColumn(out, (F.col("_local_rn") + F.col("_carry")).cast("long"))
         .drop("_local_rn", "_carry", "_block")
     )
+
+
+def with_running_sum_before(
+    df: DataFrame, group: list[str], order: list[str], value: str, out: str, row_id: str, n_blocks: int | None = None
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over earlier rows of the group, and ``row_id``, unique over all rows.
+
+    The ids are given to rows that are already stored, so a repeated task
+    gives the same ones.
+    """
+    blocked = _blocks(df, group, order, n_blocks).withColumn(row_id, F.monotonically_increasing_id())
+    zero = F.lit(0).cast("long")
+    local = Window.partitionBy(*group, "_block").orderBy(*order, row_id).rowsBetween(Window.unboundedPreceding, -1)
+    blocked = blocked.withColumn("_local_sum", F.coalesce(F.sum(value).over(local), zero))
+    per_block = blocked.groupBy(*group, "_block").agg(F.sum(value).alias("_block_sum"))
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.withColumn("_carry", F.coalesce(F.sum("_block_sum").over(earlier), zero)).drop("_block_sum")
+    return (
+        blocked.join(carry, group + ["_block"], "left")
+        .withColumn(out, F.col("_local_sum") + F.col("_carry"))
+        .drop("_local_sum", "_carry", "_block")
+    )
