@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlkit.functions.urls import partition_of
-from crawlkit.operators import fetch, graph, links, log_reports, metrics, responses, sharding
+from crawlkit.operators import fetch, graph, links, log_reports, metrics, redirects, responses, sharding
 from crawlkit.plans import crawl as crawl_plan
 from crawlkit.plans import experiment as experiment_plan
 from crawlkit.plans import http_crawl as http_plan
@@ -394,6 +394,18 @@ def http_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
     return http_plan.http_crawl(seeds, _t(spark, base_dir, "site_tokens"), scratch_path(spark, "http-crawl"), n=4)
 
 
+# ----------------------------------------------------------------- recorded responses
+
+
+def redirect_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return redirects.follow_redirects(_t(spark, base_dir, "recorded_responses"), scratch_path(spark, "redirects"))
+
+
+def continue_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
+    recorded = _t(spark, base_dir, "recorded_responses")
+    return redirects.plan_next_fetches(drop_visited(spark, base_dir), recorded, scratch_path(spark, "continue-crawl"))
+
+
 # ----------------------------------------------------------------- responses
 
 

@@ -80,6 +80,19 @@ API_LOG = T.StructType(
     ]
 )
 
+RECORDED_RESPONSES = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField(
+            "headers",
+            T.ArrayType(T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])),
+        ),
+        T.StructField("body", T.BinaryType()),
+        T.StructField("latency_ms", T.LongType()),
+    ]
+)
+
 SITE_TOKENS = T.StructType(
     [
         T.StructField("origin", T.StringType()),
@@ -95,6 +108,7 @@ SCHEMAS = {
     "fetch_log": FETCH_LOG,
     "encoded_responses": ENCODED_RESPONSES,
     "api_log": API_LOG,
+    "recorded_responses": RECORDED_RESPONSES,
     "site_tokens": SITE_TOKENS,
 }
 
