@@ -131,6 +131,14 @@ def politeness_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return log_reports.politeness_violations(_log(spark, base_dir), delay_ms=200)
 
 
+def host_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return log_reports.host_outages(_log(spark, base_dir), min_failures=3)
+
+
+def balanced_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sharding.balanced_partitions(_log(spark, base_dir), n=4)
+
+
 def run_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return log_reports.run_overlap(_log(spark, base_dir), _t(spark, base_dir, "crawl_runs"))
 

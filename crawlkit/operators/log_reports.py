@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crawlkit.functions.urls import authority, hostname
 from crawlkit.operators.metrics import dedup_log
-from crawlkit.plans.ordered import with_previous_row, with_running_max_before
+from crawlkit.plans.ordered import with_previous_row, with_running_max_before, with_running_sum_before
 
 
 def domain_distribution(fetch_log: DataFrame, k: int | None = None) -> DataFrame:
@@ -321,3 +321,47 @@ def drop_visited(fetch_log: DataFrame) -> DataFrame:
         .groupBy("run_id", "url")
         .agg(F.min("depth").cast("int").alias("depth"), F.count_distinct("event_id").alias("n_sources"))
     )
+
+
+def host_outages(fetch_log: DataFrame, min_failures: int = 3) -> DataFrame:
+    """Unbroken stretches of at least ``min_failures`` failed attempts at a hostname, over all runs.
+
+    Rows of a hostname are told apart by how many of its attempts succeeded
+    before them: a stretch of failures and the success that ends it share that
+    number. It is counted in blocks, so a busy site is spread over many tasks,
+    and a long outage is summed up before it is shuffled. Attempts that sent
+    nothing (``bad_request``) are left out.
+    """
+    sent = dedup_log(fetch_log).where(F.coalesce(F.col("error") != "bad_request", F.lit(True)))
+    rows = sent.select(
+        hostname("url").alias("hostname"), "ts", "event_id", "run_id", F.col("error").isNull().cast("long").alias("answered")
+    )
+    counted = with_running_sum_before(rows, ["hostname"], ["ts", "event_id"], "answered", "stretch")
+    failed = F.col("answered") == 0
+    at = F.when(failed, F.struct("ts", "event_id"))
+    per_run = counted.groupBy("hostname", "stretch", "run_id").agg(
+        F.min(at).alias("first"),
+        F.max(at).alias("last"),
+        F.min(F.when(~failed, F.col("ts"))).alias("recovered_at"),
+        F.count_if(failed).alias("failures"),
+    )
+    return (
+        per_run.groupBy("hostname", "stretch")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.min("recovered_at").alias("recovered_at"),
+            F.sum("failures").alias("failures"),
+            F.count_if(F.col("failures") > 0).alias("runs"),
+        )
+        .where(F.col("failures") >= min_failures)
+        .select(
+            F.col("first.event_id").alias("first_event_id"),
+            "hostname",
+            F.col("first.ts").alias("started_at"),
+            F.col("last.ts").alias("last_failed_at"),
+            "recovered_at",
+            "failures",
+            "runs",
+        )
+    )

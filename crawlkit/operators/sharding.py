@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlkit.functions.urls import hostname, partition_of, partition_of_host
-from crawlkit.plans.ordered import with_row_number
+from crawlkit.operators.metrics import dedup_log
+from crawlkit.plans.ordered import with_row_number, with_running_sum_before
 
 
 def assign_partitions(df: DataFrame, n: int = 4, url_col: str = "url") -> DataFrame:
@@ -72,3 +73,31 @@ def exchange_matrix(selected: DataFrame, n: int = 4) -> DataFrame:
         .groupBy("src_partition", "dst_partition")
         .agg(F.count(F.lit(1)).alias("n_links"), F.count_distinct("dst_url").alias("n_urls"))
     )
+
+
+def balanced_partitions(fetch_log: DataFrame, n: int = 4) -> DataFrame:
+    """Give every site to one of ``n`` partitions so that their logged attempts differ little.
+
+    The ``n`` busiest sites get a partition each. The others are laid end to
+    end, each as long as its attempts, along the room that those partitions
+    have left up to the average; a site goes where it begins. So a partition
+    exceeds the average by less than the busiest of the other sites, unless one
+    site alone does. Sites are laid out by running sums in blocks, never in one
+    task. Ties go by hostname, so a log always gives the same assignment.
+    """
+    sites = dedup_log(fetch_log).groupBy(hostname("url").alias("hostname")).agg(F.count(F.lit(1)).alias("attempts"))
+    busiest = Window.orderBy(F.desc("attempts"), "hostname")
+    # Only the n busiest sites reach these windows.
+    top = sites.orderBy(F.desc("attempts"), "hostname").limit(n).withColumn("partition_id", F.row_number().over(busiest) - 1)
+    total = sites.agg(F.sum("attempts")).scalar()
+    room = F.greatest(total - F.col("attempts") * n, F.lit(0))
+    ends = top.select("partition_id", F.sum(room).over(busiest.rowsBetween(Window.unboundedPreceding, 0)).alias("end"))
+    # Where the room of each partition ends, times n to stay with whole numbers.
+    borders = ends.agg(F.transform(F.array_sort(F.collect_list(F.struct("partition_id", "end"))), lambda x: x["end"])).scalar()
+    rest = sites.join(F.broadcast(top.select("hostname")), "hostname", "left_anti").withColumn("_all", F.lit(0))
+    laid = with_running_sum_before(rest, ["_all"], ["hostname"], "attempts", "begin").withColumn("borders", borders)
+    placed = laid.withColumn("partition_id", F.size(F.filter("borders", lambda end: end <= F.col("begin") * n)))
+    columns = ["hostname", "attempts", "partition_id"]
+    assigned = top.select(*columns).unionByName(placed.select(*columns))
+    loads = assigned.groupBy("partition_id").agg(F.sum("attempts").alias("partition_attempts"))
+    return assigned.join(F.broadcast(loads), "partition_id").select(*columns, "partition_attempts")

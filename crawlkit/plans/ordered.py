@@ -91,16 +91,20 @@ def with_row_number(df: DataFrame, group: list[str], order: list[str], out: str,
 
 
 def with_running_sum_before(
-    df: DataFrame, group: list[str], order: list[str], value: str, out: str, row_id: str, n_blocks: int | None = None
+    df: DataFrame, group: list[str], order: list[str], value: str, out: str, row_id: str | None = None,
+    n_blocks: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over earlier rows of the group, and ``row_id``, unique over all rows.
+    """Add ``out``: the sum of ``value`` over earlier rows of the group; ``order`` must break all ties.
 
-    The ids are given to rows that are already stored, so a repeated task
-    gives the same ones.
+    ``row_id`` names a column for ids that are unique over all rows and break
+    the ties left. They are given to rows that are already stored, so a
+    repeated task gives the same ones.
     """
-    blocked = _blocks(df, group, order, n_blocks).withColumn(row_id, F.monotonically_increasing_id())
+    blocked = _blocks(df, group, order, n_blocks)
+    if row_id:
+        blocked, order = blocked.withColumn(row_id, F.monotonically_increasing_id()), [*order, row_id]
     zero = F.lit(0).cast("long")
-    local = Window.partitionBy(*group, "_block").orderBy(*order, row_id).rowsBetween(Window.unboundedPreceding, -1)
+    local = Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     blocked = blocked.withColumn("_local_sum", F.coalesce(F.sum(value).over(local), zero))
     per_block = blocked.groupBy(*group, "_block").agg(F.sum(value).alias("_block_sum"))
     earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
