@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlkit.functions.urls import partition_of
-from crawlkit.operators import fetch, graph, links, log_reports, metrics, redirects, responses, sharding
+from crawlkit.operators import coverage, fetch, graph, history, links, log_reports, metrics, redirects, responses, sharding
 from crawlkit.plans import crawl as crawl_plan
 from crawlkit.plans import experiment as experiment_plan
 from crawlkit.plans import http_crawl as http_plan
@@ -313,23 +313,33 @@ def link_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.pagerank(edges, web.select("url"), f"{work}/iterations")
 
 
-def reachability_hops(spark: SparkSession, base_dir: str) -> DataFrame:
-    web = _web(spark, base_dir)
-    seeds = _t(spark, base_dir, "start_urls")
-    work = scratch_path(spark, "reachability")
-    index = crawl_plan.shared_link_index(web)
-    nodes = index.select("url")
+def _followed_links(index, work):
+    """Distinct links between stored pages, from pages that answer in time."""
     edges = (
         index.where(~(F.col("latency_ms") > 10_000) | F.col("latency_ms").isNull())
         .select(F.col("url").alias("src_url"), F.inline("crawlable"))
         .select("src_url", "dst_url")
-        .join(nodes.withColumnRenamed("url", "dst_url"), "dst_url", "left_semi")
+        .join(index.select(F.col("url").alias("dst_url")), "dst_url", "left_semi")
         .distinct()
     )
     edges.write.mode("overwrite").parquet(f"{work}/edges")
-    edges = spark.read.parquet(f"{work}/edges")
-    sources = seeds.select("list_id", "url").where(F.col("url").isNotNull()).distinct().join(nodes, "url", "left_semi")
-    return graph.reachability(sources, edges, f"{work}/bfs")
+    return index.sparkSession.read.parquet(f"{work}/edges")
+
+
+def reachability_hops(spark: SparkSession, base_dir: str) -> DataFrame:
+    seeds = _t(spark, base_dir, "start_urls")
+    work = scratch_path(spark, "reachability")
+    index = _index(spark, base_dir)
+    edges = _followed_links(index, work)
+    known = seeds.select("list_id", "url").where(F.col("url").isNotNull()).distinct()
+    return graph.reachability(known.join(index.select("url"), "url", "left_semi"), edges, f"{work}/bfs")
+
+
+def missing_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = scratch_path(spark, "missing-seeds")
+    index = _index(spark, base_dir)
+    links = _followed_links(index, work)
+    return coverage.missing_seeds(index.select("url"), links, _t(spark, base_dir, "start_urls"), f"{work}/groups")
 
 
 # ----------------------------------------------------------------- crawls
@@ -425,6 +435,10 @@ def encoding_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.encoding_report(_t(spark, base_dir, "encoded_responses"))
 
 
+def page_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.page_history(_web(spark, base_dir), _t(spark, base_dir, "encoded_responses"))
+
+
 # ----------------------------------------------------------------- sinks
 
 
