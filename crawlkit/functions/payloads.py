@@ -6,6 +6,7 @@ They run inside Arrow-batched tasks; Spark distributes the records.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 
 _FTEXT, _FHCRC, _FEXTRA, _FNAME, _FCOMMENT = 1, 2, 4, 8, 16
@@ -122,3 +123,73 @@ def login_json_facts(body: str | None) -> tuple[bool, str | None, bool, bool]:
 
 def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
+
+
+# A token's key with its colon: in equal quotes on both sides, escaped or not, or bare.
+_TOKEN_KEY = re.compile(
+    r"""(?:(\\*["'])(?:access_|refresh_)?token\1|(?<![\w"'\\-])(?:access_|refresh_)?token)\s*:\s*""", re.IGNORECASE
+)
+_QUOTE = re.compile(r"""(\\*)(["'])""")
+_BARE = re.compile(r"[^,}\]\s]*")
+
+
+def _closing_quote(text: str, at: int, escapes: int, quote: str) -> int:
+    """Where the closing quote's backslashes begin, for a value opened by ``escapes`` of them; -1 if it never closes.
+
+    Each level of JSON inside JSON doubles the backslashes and adds one, so a
+    quote inside the value has more than the one that ends it.
+    """
+    start = at
+    while (at := text.find(quote, at)) >= 0:
+        first = at
+        while first > start and text[first - 1] == "\\":
+            first -= 1
+        more = at - first - escapes
+        if more >= 0 and more % (2 * (escapes + 1)) == 0:
+            return at - escapes
+        at += 1
+    return -1
+
+
+def _closing_bracket(text: str, at: int) -> int:
+    """Behind the bracket that closes the one at ``at``, brackets in quotes aside; the text's end if there is none."""
+    depth = 0
+    while at < len(text):
+        if quote := _QUOTE.match(text, at):
+            end = _closing_quote(text, quote.end(), len(quote.group(1)), quote.group(2))
+            if end < 0:
+                break
+            at = end + len(quote.group())
+            continue
+        depth += (text[at] in "{[") - (text[at] in "}]")
+        at += 1
+        if not depth:
+            return at
+    return len(text)
+
+
+def redact_tokens(text: str) -> str:
+    """Replace the value of every ``token``, ``access_token`` and ``refresh_token`` by [redacted].
+
+    This also holds in broken JSON and in JSON inside strings. Quotes stay, and
+    a value whose quote never closes goes on to the end. An object or array is
+    replaced as a whole; a bare null stays.
+    """
+    out, at = [], 0
+    while key := _TOKEN_KEY.search(text, at):
+        start = key.end()
+        if quote := _QUOTE.match(text, start):
+            start = quote.end()
+            end = _closing_quote(text, start, len(quote.group(1)), quote.group(2))
+            end = len(text) if end < 0 else end
+        elif text[start : start + 1] in ("{", "["):
+            end = _closing_bracket(text, start)
+        else:
+            end = _BARE.match(text, start).end()
+            if text[start:end] in ("", "null"):
+                out.append(text[at:end])
+                at = end
+                continue
+        out += [text[at:start], "[redacted]"]
+        at = end
+    return "".join(out) + text[at:]

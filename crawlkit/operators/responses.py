@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlkit.functions.payloads import gunzip_lenient, login_json_facts
+from crawlkit.functions.payloads import gunzip_lenient, login_json_facts, redact_tokens
 from crawlkit.functions.urls import origin
 
 DEFAULT_USER_AGENT = "crawlkit/0.1 (+batch crawl analytics)"
@@ -158,13 +158,20 @@ def classify_logins(api_log: DataFrame) -> DataFrame:
     )
 
 
-def triage_responses(api_log: DataFrame, preview_bytes: int = 200) -> DataFrame:
-    """Category per response and a byte-limited preview of successful bodies.
+def body_preview(body: Column, category: Column, preview_bytes: int = 200) -> Column:
+    """A byte-limited preview of successful bodies, and unexpected ones whole.
 
     A preview longer than ``preview_bytes`` is cut at that many UTF-8 bytes
     and gets '...'; a character split by the cut becomes U+FFFD.
     """
-    log = api_log.dropDuplicates(["request_id"])
+    raw = F.encode(body, "UTF-8")
+    cut = F.concat(F.make_valid_utf8(F.substring(raw, 1, preview_bytes).cast("string")), F.lit("..."))
+    short = F.when(F.octet_length(body) > preview_bytes, cut).otherwise(body)
+    return F.when(category == "ok", short).when(category == "unexpected", body)
+
+
+def triage_responses(api_log: DataFrame, preview_bytes: int = 200) -> DataFrame:
+    """Category and size of each response, and a preview of its body."""
     s = F.col("status")
     category = (
         F.when(s == 200, F.lit("ok"))
@@ -172,16 +179,25 @@ def triage_responses(api_log: DataFrame, preview_bytes: int = 200) -> DataFrame:
         .when(s == 404, F.lit("not_found"))
         .otherwise(F.lit("unexpected"))
     )
-    raw = F.encode(F.col("body"), "UTF-8")
-    n_bytes = F.coalesce(F.octet_length("body"), F.lit(0)).cast("long")
-    cut = F.concat(F.make_valid_utf8(F.substring(raw, 1, preview_bytes).cast("string")), F.lit("..."))
-    ok_preview = F.when(n_bytes > preview_bytes, cut).otherwise(F.col("body"))
-    return log.withColumn("category", category).withColumn("n_bytes", n_bytes).withColumn(
-        "preview",
-        F.when(F.col("category") == "ok", ok_preview).when(F.col("category") == "unexpected", F.col("body")),
+    return (
+        api_log.dropDuplicates(["request_id"])
+        .withColumn("category", category)
+        .withColumn("n_bytes", F.coalesce(F.octet_length("body"), F.lit(0)).cast("long"))
+        .withColumn("preview", body_preview(F.col("body"), F.col("category"), preview_bytes))
     )
 
 
+@F.pandas_udf(T.StringType())
+def _redacted(bodies):
+    return bodies.map(redact_tokens, na_action="ignore")
+
+
+def without_tokens(body: Column) -> Column:
+    """A body with its token values redacted; only those that name a token cross to Python."""
+    named = F.coalesce(F.lower(body).contains("token"), F.lit(False))
+    return F.when(named, _redacted(F.when(named, body))).otherwise(body)
+
+
 def api_endpoint_health(api_log: DataFrame) -> DataFrame:
     """Per endpoint and UTC hour: requests, response categories and the share of failed logins."""
     classified = triage_responses(classify_logins(api_log))

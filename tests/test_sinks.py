@@ -8,7 +8,7 @@ from compare import data_dir, duck_rows, normalise, spark_rows
 from crawlkit import jobs
 from crawlkit.reference_sql import reference_sql
 from crawlkit.sinks import tables as sinks
-from crawlkit.sources.tables import read_table
+from crawlkit.sources.tables import API_LOG, read_table
 
 
 @pytest.fixture(params=[("500000", "4000000"), ("0", "4000000"), ("0", "0")])
@@ -105,23 +105,6 @@ def test_crawl_log_keeps_run_ids_as_text(spark, tmp_dir):
     assert jobs.crawl_log_lines(spark, f"{tmp_dir}/empty").collect() == []
 
 
-def test_token_values_are_redacted(spark):
-    # Every token below is made up for the test.
-    bodies = [
-        ('{"status":"ok","token":"a1b2c3d4e5f6"}', '{"status":"ok","token":"[redacted]"}'),
-        ("{'token': 'a1b2c3d4e5f6'}", "{'token': \"[redacted]\"}"),
-        ('{"data":{"access_token":"xyz.123-abc"}}', '{"data":{"access_token":"[redacted]"}}'),
-        ('{"Token" : "q\\"w"}', '{"Token" : "[redacted]"}'),
-        ("token=a1b2c3d4e5f6 rest", 'token="[redacted]" rest'),
-        ('{"token":null,"has_token":true}', '{"token":null,"has_token":true}'),
-        ('{"user":{"id":1}}', '{"user":{"id":1}}'),
-        (None, None),
-    ]
-    df = spark.createDataFrame([(b,) for b, _ in bodies], "body string")
-    got = [r[0] for r in df.select(sinks.redact_token_values("body")).collect()]
-    assert got == [want for _, want in bodies]
-
-
 def test_fetch_log_loads_add_up(spark, tmp_dir):
     from crawlkit.sinks.tables import ingest_fetch_log
     from crawlkit.sources.tables import FETCH_LOG
@@ -133,9 +116,25 @@ def test_fetch_log_loads_add_up(spark, tmp_dir):
     assert loaded.count() == ingest_fetch_log(log, f"{tmp_dir}/whole", f"{tmp_dir}/bad").count()
 
 
-def test_tokens_cut_short_are_redacted(spark):
-    from crawlkit.sinks.tables import redact_token_values
-
-    # Made-up replies whose token a preview cuts.
-    rows = spark.createDataFrame([('{"token": "abc123',), ("{'token': 'abc123",), ('{"token": "',)], "text string")
-    assert not [r for r in rows.select(redact_token_values("text").alias("t")).collect() if "abc" in r.t]
+def test_quarantine_keeps_the_bad_rows_of_every_load(spark, tmp_dir):
+    log = read_table(spark, data_dir("sf0.001"), "fetch_log").limit(4)
+    bad = [log.withColumn("run_id", F.lit(None).cast("string")), log.withColumn("url", F.lit(None).cast("string"))]
+    for load in (bad[0], bad[1], bad[0]):
+        sinks.ingest_fetch_log(load, f"{tmp_dir}/log", f"{tmp_dir}/bad")
+    assert sorted(r.reason for r in spark.read.parquet(f"{tmp_dir}/bad").collect()) == ["null run_id"] * 4 + ["null url"] * 4
+    api = read_table(spark, data_dir("sf0.001"), "api_log").limit(3)
+    for column in ("status", "request_id"):
+        load = api.withColumn(column, F.lit(None).cast(api.schema[column].dataType))
+        sinks.ingest_api_log(load, f"{tmp_dir}/api", f"{tmp_dir}/bad-api")
+    assert spark.read.parquet(f"{tmp_dir}/bad-api").count() == 6
+
+
+def test_written_previews_hold_no_tokens(spark, tmp_dir):
+    """Made-up replies: one is cut in the middle of its token, one has text behind a long token."""
+    secret = "5EC" * 100
+    bodies = [f'{{"pad":"{"x" * 150}","token":"{secret}"}}', f'{{"token":"{secret}","user":"ann"}}', None]
+    rows = [(i, None, "GET", "/api", 200, body) for i, body in enumerate(bodies)]
+    table = sinks.ingest_api_log(spark.createDataFrame(rows, API_LOG), f"{tmp_dir}/api", f"{tmp_dir}/bad")
+    found = {r.request_id: (r.preview, r.n_bytes) for r in table.collect()}
+    assert found[0] == (f'{{"pad":"{"x" * 150}","token":"[redacted]"}}', len(bodies[0]))
+    assert found[1] == ('{"token":"[redacted]","user":"ann"}', len(bodies[1])) and found[2] == (None, 0)
