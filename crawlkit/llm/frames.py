@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from crawlkit.session import scratch_path
 
@@ -69,3 +69,30 @@ def shared_keys(rows: DataFrame, key: str, owner: str) -> DataFrame:
             yield last
 
     return rows.repartition(key).sortWithinPartitions(key, owner).mapInArrow(run, rows.schema)
+
+
+def packed(table: DataFrame, column: str = "text") -> DataFrame:
+    """A table whose texts are compressed one by one, for shuffles that carry them; see :func:`unpacked`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 1)
+        for batch in batches:
+            texts = [
+                None if text is None else len(data := text.encode()).to_bytes(8, "little") + codec.compress(data, asbytes=True)
+                for text in batch.column(column).to_pylist()
+            ]
+            yield batch.set_column(batch.schema.get_field_index(column), column, pa.array(texts, pa.binary()))
+
+    fields = [StructField(f.name, BinaryType()) if f.name == column else f for f in table.schema.fields]
+    return table.mapInArrow(run, StructType(fields))
+
+
+def unpacked(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Batches of a packed table with their texts."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        texts = [
+            None if data is None else codec.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+            for data in batch.column(column).to_pylist()
+        ]
+        yield batch.set_column(batch.schema.get_field_index(column), column, pa.array(texts, pa.binary()).cast(pa.string()))

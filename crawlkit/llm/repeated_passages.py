@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkit.llm.frames import extended, shared_keys, sized, written
+from crawlkit.llm.frames import extended, packed, shared_keys, sized, unpacked, written
 from crawlkit.llm.pretokens import gathered
 from crawlkit.llm.word_hashes import Words, mixed, split_words, text_buffer, text_slices, window_hashes
 
@@ -80,10 +80,10 @@ def _prefix_table(documents: DataFrame) -> DataFrame:
 
 
 def _suffix_table(documents: DataFrame) -> DataFrame:
-    """Suffixes with a shared prefix: ``key``, ``doc_id``, ``start``, their number and their words as 32-bit codes."""
+    """For packed texts: suffixes with a shared prefix: ``key``, ``doc_id``, ``start``, their number and their words as 32-bit codes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(unpacked(batches)):
             words = split_words(*text_buffer(batch.column("text")))
             windows, at, prefix = window_prefixes(words)
             owner = _owners(words)[windows]
@@ -205,7 +205,8 @@ def repeats_of(documents: DataFrame) -> DataFrame:
     lists = marked.groupBy("doc_id").agg(
         F.collect_list("prefix").alias("prefixes"), F.collect_list(F.when(F.col("often"), F.col("prefix"))).alias("frequent")
     )
-    suffixes = _suffix_table(texts.join(sized(written(lists, "document-prefixes")), "doc_id"))
+    # Both joins that carry texts always shuffle them alike, so the disk needed grows with the table and never jumps.
+    suffixes = _suffix_table(packed(texts).join(written(lists, "document-prefixes"), "doc_id"))
     return written(_repeats(suffixes).groupBy("doc_id").agg(F.collect_list(F.struct("start", "bits")).alias("windows")), "repeats")
 
 
@@ -219,7 +220,7 @@ def without_repeats(documents: DataFrame, single_spaced: bool = False) -> DataFr
     own = kept.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(unpacked(batches)):
             raw, offsets = text_buffer(batch.column("text"))
             words = split_words(raw, offsets)
             edges = np.zeros(len(words.hash) + 1, np.int64)
@@ -251,7 +252,7 @@ def without_repeats(documents: DataFrame, single_spaced: bool = False) -> DataFr
             columns["text"] = pa.array(texts, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(count), pa.array(count - left)], [*own, "n_words", "n_removed"])
 
-    joined = kept.join(sized(repeats_of(documents)), "doc_id", "left")
+    joined = packed(kept).join(repeats_of(documents), "doc_id", "left")
     return joined.mapInArrow(run, extended(kept.schema, "n_words long, n_removed long"))
 
 
