@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -96,3 +96,29 @@ def unpacked(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterato
             for data in batch.column(column).to_pylist()
         ]
         yield batch.set_column(batch.schema.get_field_index(column), column, pa.array(texts, pa.binary()).cast(pa.string()))
+
+
+def _own_ids(documents: DataFrame) -> DataFrame:
+    """Documents whose ``doc_id`` is theirs alone; if some have none or share it, all are numbered in its order.
+
+    Rows with one id are ordered by their text, those without one come last.
+    """
+    shared = documents.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 or doc_id is null")
+    if not shared.limit(1).count():
+        return documents
+    ordered = documents.orderBy(F.asc_nulls_last("doc_id"), "text")
+    return written(ordered.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def shielded(documents: DataFrame, stage: Callable[[DataFrame], DataFrame], own_ids: bool = False) -> DataFrame:
+    """Run a stage that changes or drops documents, whatever other columns they have.
+
+    The stage sees ``doc_id``, ``text``, ``source`` and ``n_chars``, as far as
+    they exist, and the whole row in ``given``, which it must keep. With
+    ``own_ids`` each row has an id of its own there.
+    """
+    used = [name for name in ("doc_id", "text", "source", "n_chars") if name in documents.columns]
+    kept = [F.col(f"`{name}`") for name in documents.columns if name not in ("text", "n_chars")]
+    rows = documents.select(*used, F.struct(*kept).alias("given"))
+    done = stage(_own_ids(rows) if own_ids else rows)
+    return done.select(*(F.col(name) if name in ("text", "n_chars") else F.col("given")[name].alias(name) for name in documents.columns))

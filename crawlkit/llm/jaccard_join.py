@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crawlkit.llm.frames import shared_keys, sized, written
+from crawlkit.llm.frames import shared_keys, shielded, sized, written
 from crawlkit.llm.word_hashes import mixed, split_words, text_buffer, text_slices, window_hashes
 
 SHINGLE = 5
@@ -336,9 +336,18 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of every group of similar ones."""
-    first = similar_documents(documents).where("doc_id = component_id").select("doc_id")
-    return documents.join(first, "doc_id", "left_semi")
+    """Keep the document with the smallest id of every group of similar ones.
+
+    Rows that share an id are documents of their own, in the order of their
+    texts, and rows without one come last. So of rows that are repeated, one
+    stays. Documents without words all stay.
+    """
+
+    def stage(rows: DataFrame) -> DataFrame:
+        first = similar_documents(rows).where("doc_id = component_id").select("doc_id")
+        return rows.join(first, "doc_id", "left_semi")
+
+    return shielded(documents, stage, own_ids=True)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

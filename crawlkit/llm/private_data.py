@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkit.llm.frames import extended
+from crawlkit.llm.frames import extended, shielded
 from crawlkit.llm.word_hashes import text_slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -285,9 +285,12 @@ def find_private_data(documents: DataFrame, mask: bool = False) -> DataFrame:
 
 
 def mask_private_data(documents: DataFrame) -> DataFrame:
-    """Documents with personal data replaced by its kind."""
-    masked = find_private_data(documents, mask=True)
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
+    """Documents with personal data replaced by its kind; every row by its own text, whatever its id."""
+
+    def stage(rows: DataFrame) -> DataFrame:
+        return find_private_data(rows, mask=True).withColumn("n_chars", F.length("text").cast("long"))
+
+    return shielded(documents, stage)
 
 
 def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

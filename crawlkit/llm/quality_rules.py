@@ -25,7 +25,7 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkit.llm.frames import written
+from crawlkit.llm.frames import shielded, written
 
 WHITE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -165,6 +165,10 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """Documents that pass, without their boilerplate lines; ``n_chars`` follows the text."""
+    return shielded(documents, _good_documents)
+
+
+def _good_documents(documents: DataFrame) -> DataFrame:
     verdict = judge_documents(documents).where("kept").select("document", "boilerplate_lines").dropDuplicates(["document"])
     joined = documents.withColumn("document", _document(_host(), F.xxhash64("text"))).join(verdict, "document")
 

@@ -12,8 +12,8 @@ its groups in order, sorts their suffixes and takes common prefix lengths;
 inner nodes of this suffix tree that are a window deep are the repeats, and the
 first leaf below a node names the smallest document.
 
-Null texts have no words. Ids must be unique; repeated ids count as one
-document.
+Null texts have no words. ``without_repeats`` needs ids that are not null and
+unique; ``drop_repeats`` takes any rows.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkit.llm.frames import extended, packed, shared_keys, sized, unpacked, written
+from crawlkit.llm.frames import extended, packed, shared_keys, shielded, sized, unpacked, written
 from crawlkit.llm.pretokens import gathered
 from crawlkit.llm.word_hashes import Words, mixed, split_words, text_buffer, text_slices, window_hashes
 
@@ -257,9 +257,17 @@ def without_repeats(documents: DataFrame, single_spaced: bool = False) -> DataFr
 
 
 def drop_repeats(documents: DataFrame) -> DataFrame:
-    """Documents with their columns, less repeated passages; those left without words go."""
-    cut = without_repeats(documents).where("n_words > n_removed or n_words = 0")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
+    """Documents with their columns, less repeated passages; those left without words go.
+
+    Rows that share an id are documents of their own, in the order of their
+    texts, and rows without one come last.
+    """
+
+    def stage(rows: DataFrame) -> DataFrame:
+        cut = without_repeats(rows).where("n_words > n_removed or n_words = 0")
+        return cut.withColumn("n_chars", F.length("text").cast("long"))
+
+    return shielded(documents, stage, own_ids=True)
 
 
 def repeat_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

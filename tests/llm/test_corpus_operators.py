@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crawlkit.llm import byte_bpe, jaccard_join, packing, private_data, quality_rules, repeated_passages, sharding
-from crawlkit.llm import neighbours, url_filters
+from crawlkit.llm import frames, neighbours, url_filters
 from crawlkit.llm.word_hashes import text_buffer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -212,3 +212,25 @@ def test_empty_tables_give_empty_results(nothing):
         quality_rules.keep_good_documents, packing.pack_documents,
     ):
         assert operator(nothing).count() == 0
+
+
+def test_stages_take_any_rows(spark):
+    """Made-up documents: ids are missing or shared, rows come twice, and columns have the operators' own names."""
+    names = ["document", "boilerplate_lines", "windows", "n_words", "spans", "given", "size", "a.b", "packed", "lines"]
+    stories = [" ".join(f"s{i}-{k}" for k in range(60)) for i in range(6)]
+    passage = " ".join(f"p{k}" for k in range(20))
+    rows = [
+        (1, f"{stories[0]} {passage}"), (1, f"{stories[1]} {passage}"), (None, stories[2]), (None, f"{stories[3]} {passage}"),
+        (None, stories[2]), (2, f"{stories[4]} call +1 (555) 010-9999"), (2, f"{stories[4]} call +1 (555) 010-9999"), (3, None),
+    ]
+    schema = ", ".join(["doc_id long, text string, source string, n_chars long", *(f"`{name}` string" for name in names)])
+    given = spark.createDataFrame([(*row, None, 0, *names) for row in rows], schema)
+    for stage in (
+        quality_rules.keep_good_documents, jaccard_join.one_of_each, repeated_passages.drop_repeats, private_data.mask_private_data,
+    ):
+        given = frames.written(stage(given), "stage")
+        assert given.columns[4:] == names and all(tuple(r)[4:] == tuple(names) for r in given.collect())
+    assert Counter((r.doc_id, r.text) for r in given.collect()) == Counter(
+        [(1, f"{stories[0]} {passage}"), (1, stories[1]), (None, stories[2]), (None, stories[3]), (2, f"{stories[4]} call [PHONE]")]
+    )
+    assert set(packing.pack_documents(given).toPandas().doc_id.fillna(-1)) == {1, 2, -1}
