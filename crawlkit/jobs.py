@@ -21,7 +21,8 @@ from crawlkit.plans import crawl as crawl_plan
 from crawlkit.plans import experiment as experiment_plan
 from crawlkit.plans import http_crawl as http_plan
 from crawlkit.sources import http as http_source
-from crawlkit.session import prepare_session, scratch_path
+from crawlkit.plans.storage import files_fingerprint
+from crawlkit.session import prepare_session, resumable_path, scratch_path
 from crawlkit.sinks import tables as sinks
 from crawlkit.sources.tables import API_LOG, FETCH_LOG, read_table, table_path
 from crawlkit.streaming import log_streams
@@ -354,7 +355,10 @@ def _crawl(spark, base_dir, name, firewall=False, n=4):
 
 
 def snapshot_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _crawl(spark, base_dir, "snapshot-crawl")[0]
+    """Carries on after the last finished level if it was stopped, also in a new session."""
+    web, seeds = _web(spark, base_dir), _t(spark, base_dir, "start_urls")
+    inputs = files_fingerprint(web) + files_fingerprint(seeds)
+    return crawl_plan.crawl(seeds, crawl_plan.shared_link_index(web), resumable_path(spark, "snapshot-crawl", inputs, n=4), n=4)
 
 
 def crawl_depth_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -478,15 +482,20 @@ def _log_stream(spark, base_dir, name="fetch_log", schema=FETCH_LOG):
     return log_streams.read_stream(spark, table_path(base_dir, name) + "*", schema)
 
 
+def _stream_folder(spark, base_dir, name, table="fetch_log"):
+    """Where a stream over a table keeps its result and checkpoint; a stopped one carries on there."""
+    return resumable_path(spark, name, files_fingerprint(_t(spark, base_dir, table)))
+
+
 def stream_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = scratch_path(spark, "stream-metrics")
+    work = _stream_folder(spark, base_dir, "stream-metrics")
     for q in log_streams.metrics_streams(_log_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoints"):
         log_streams.run_to_completion(q)
     return log_streams.read_metrics(spark, f"{work}/out")
 
 
 def stream_crawl_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = scratch_path(spark, "stream-rates")
+    work = _stream_folder(spark, base_dir, "stream-rates")
     log_streams.run_to_completion(
         log_streams.rates_stream(_log_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
     )
@@ -494,7 +503,7 @@ def stream_crawl_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = scratch_path(spark, "stream-frontier")
+    work = _stream_folder(spark, base_dir, "stream-frontier")
     log_streams.run_to_completion(
         log_streams.frontier_stream(_log_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
     )
@@ -502,7 +511,7 @@ def stream_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = scratch_path(spark, "stream-activity")
+    work = _stream_folder(spark, base_dir, "stream-activity")
     log_streams.run_to_completion(
         log_streams.activity_stream(_log_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
     )
@@ -510,22 +519,22 @@ def stream_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_partition_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = scratch_path(spark, "stream-partitions")
+    work = _stream_folder(spark, base_dir, "stream-partitions")
     log_streams.run_to_completion(
         log_streams.partition_load_stream(_log_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
     )
-    return spark.read.parquet(f"{work}/out")
+    return log_streams.read_current(spark, f"{work}/out", log_streams.PARTITION_KEYS)
 
 
 def stream_login_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = scratch_path(spark, "stream-logins")
+    work = _stream_folder(spark, base_dir, "stream-logins", "api_log")
     stream = _log_stream(spark, base_dir, "api_log", API_LOG)
     log_streams.run_to_completion(log_streams.login_outcomes_stream(stream, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+    return log_streams.read_current(spark, f"{work}/out", log_streams.LOGIN_KEYS)
 
 
 def fetch_log_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = scratch_path(spark, "stream-ingest")
+    work = _stream_folder(spark, base_dir, "stream-ingest")
     for q in log_streams.ingest_streams(
         _log_stream(spark, base_dir), f"{work}/clean", f"{work}/quarantine", f"{work}/checkpoints"
     ):

@@ -100,26 +100,35 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def input_fingerprint(df: DataFrame) -> str:
-    """A digest of a file-based DataFrame: its plan and the size and time of every input file.
+def files_fingerprint(df: DataFrame) -> str:
+    """A digest of the name, size and time of every input file; the same in every session.
 
     Files are listed once per folder (one call per folder, not per file).
-    Any change to the plan or to an input file gives a different digest.
     """
     spark = df.sparkSession
-    files = sorted(df.inputFiles())
-    digest = hashlib.sha256(str(df.semanticHash()).encode())
+    digest = hashlib.sha256()
     folders: dict[str, set[str]] = {}
-    for f in files:
+    for f in df.inputFiles():
         folder, _, name = f.rpartition("/")
         folders.setdefault(folder, set()).add(name)
     for folder in sorted(folders):
         hpath, fs = _fs(spark, folder)
-        for status in fs.listStatus(hpath):
+        for status in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
             name = status.getPath().getName()
             if name in folders[folder]:
                 digest.update(f"{folder}/{name}|{status.getLen()}|{status.getModificationTime()}\n".encode())
-    return digest.hexdigest()[:24]
+    return digest.hexdigest()
+
+
+def input_fingerprint(df: DataFrame) -> str:
+    """A digest of a file-based DataFrame within a session: its plan and its input files."""
+    return hashlib.sha256(f"{df.semanticHash()} {files_fingerprint(df)}".encode()).hexdigest()[:24]
+
+
+def ready_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the markers in a folder, in order; none if it doesn't exist."""
+    hpath, fs = _fs(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
 
 def derived_table(spark: SparkSession, folder: str, build) -> DataFrame:

@@ -7,8 +7,11 @@ that is unset (local runs and tests) is a private scratch folder created.
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +78,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint directory for one job's tables."""
     return f"{checkpoint_dir(spark).rstrip('/')}/crawlkit/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@functools.lru_cache
+def _code_digest() -> str:
+    """A digest of this library's own source, so that results of other code are never taken up."""
+    digest = hashlib.sha256()
+    for file in sorted(Path(__file__).parent.rglob("*.py")):
+        digest.update(file.read_bytes())
+    return digest.hexdigest()
+
+
+def resumable_path(spark: SparkSession, name: str, inputs: str, **parameters) -> str:
+    """A folder that a job finds again after a stop, also in a new session.
+
+    It is named by a digest of the job's inputs, its parameters and this
+    library's code, so a job on changed inputs starts afresh. Spark makes a new
+    checkpoint folder for each session; this one lies beside it. Only one job
+    at a time may work in it.
+    """
+    shared = checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
+    digest = hashlib.sha256(repr((inputs, sorted(parameters.items()), _code_digest())).encode()).hexdigest()
+    return f"{shared}/crawlkit-jobs/{name}-{digest[:24]}"

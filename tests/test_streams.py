@@ -6,9 +6,12 @@ import shutil
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from compare import data_dir, normalise
+from compare import data_dir, duck_rows, normalise, spark_rows
+from crawlkit import jobs
 from crawlkit.operators import log_reports, metrics
-from crawlkit.sources.tables import FETCH_LOG
+from crawlkit.plans.storage import ready_names
+from crawlkit.reference_sql import reference_sql
+from crawlkit.sources.tables import FETCH_LOG, read_table
 from crawlkit.streaming import log_streams
 
 
@@ -77,8 +80,6 @@ def test_streams_survive_restart_and_equal_batch(spark, tmp_dir):
 
 
 def test_more_streams_survive_restart_and_equal_reference_sql(spark, tmp_dir):
-    from compare import duck_rows, spark_rows
-    from crawlkit.reference_sql import reference_sql
     from crawlkit.sinks.tables import read_fetch_log_table
 
     base = data_dir("sf0.01")
@@ -104,7 +105,7 @@ def test_more_streams_survive_restart_and_equal_reference_sql(spark, tmp_dir):
 
     sql = reference_sql()
     results = {
-        "stream_partition_load": spark.read.parquet(f"{out}/load"),
+        "stream_partition_load": log_streams.read_current(spark, f"{out}/load", log_streams.PARTITION_KEYS),
         "stream_activity": log_streams.read_activity(spark, f"{out}/activity"),
         "fetch_log_stream_ingest": read_fetch_log_table(spark, f"{out}/clean"),
     }
@@ -140,7 +141,7 @@ def test_login_outcome_stream_equals_batch(spark, tmp_dir):
         .groupBy("endpoint", F.date_trunc("hour", "ts").alias("hour"), "outcome")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    got = spark.read.parquet(out).select("endpoint", "hour", "outcome", "n")
+    got = log_streams.read_current(spark, out, log_streams.LOGIN_KEYS).select("endpoint", "hour", "outcome", "n")
     assert normalise(got.collect()) == normalise(want.collect())
 
 
@@ -173,3 +174,35 @@ def test_bounded_state_options(spark, tmp_dir):
     assert frontier.select("run_id", "url").distinct().count() == keys
     sessions = log_streams.read_activity(spark, f"{tmp_dir}/activity")
     assert sessions.where("attempts < 1").count() == 0
+
+
+def test_results_are_kept_by_their_changes(spark, tmp_dir, monkeypatch):
+    """Five files, one a batch: each batch writes only the runs it changed, and every second one folds them."""
+    monkeypatch.setattr(log_streams, "FOLD_EVERY", 2)
+    log = read_table(spark, data_dir("sf0.001"), "fetch_log")
+    for i in range(5):
+        log.where(f"event_id % 5 = {i}").coalesce(1).write.mode("append").parquet(f"{tmp_dir}/files")
+    stream = log_streams.read_stream(spark, f"{tmp_dir}/files", FETCH_LOG, max_files=1)
+    out = f"{tmp_dir}/load"
+    log_streams.run_to_completion(log_streams.partition_load_stream(stream, out, f"{tmp_dir}/checkpoint"))
+    found = normalise(spark_rows(log_streams.read_current(spark, out, log_streams.PARTITION_KEYS))[1])
+    _, want = duck_rows(reference_sql()["stream_partition_load"], data_dir("sf0.001"))
+    assert found == normalise(want)
+    kinds = [name.split("-")[1] for name in ready_names(spark, f"{out}/ready")]
+    assert kinds[:5] == ["changes", "changes", "whole", "changes", "whole"]
+
+
+def test_stopped_jobs_carry_on_and_changed_inputs_start_afresh(spark, tmp_dir):
+    base = f"{tmp_dir}/tables"
+    for name in ("web_snapshot", "start_urls", "fetch_log"):
+        read_table(spark, data_dir("sf0.001"), name).coalesce(1).write.parquet(f"{base}/{name}.parquet")
+    before = spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    results = [jobs.snapshot_crawl(spark, base), jobs.stream_metrics(spark, base)]
+    rows = [normalise(spark_rows(r)[1]) for r in results]
+    # A new session gets a new checkpoint folder beside the old one.
+    spark.sparkContext.setCheckpointDir(before.rpartition("/")[0])
+    again = [jobs.snapshot_crawl(spark, base), jobs.stream_metrics(spark, base)]
+    assert [r.inputFiles() for r in again] == [r.inputFiles() for r in results]
+    assert [normalise(spark_rows(r)[1]) for r in again] == rows
+    read_table(spark, data_dir("sf0.001"), "start_urls").limit(5).write.mode("append").parquet(f"{base}/start_urls.parquet")
+    assert set(jobs.snapshot_crawl(spark, base).inputFiles()).isdisjoint(results[0].inputFiles())
