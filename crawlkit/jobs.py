@@ -174,16 +174,20 @@ def api_endpoint_health(spark: SparkSession, base_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- seeds and fetching
 
 
-def seed_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fetch.seed_frontier(_t(spark, base_dir, "start_urls"))
+def seed_frontier(spark: SparkSession, base_dir: str, rejected_path: str | None = None) -> DataFrame:
+    """Seeds without a URL can't become jobs: they are written to ``rejected_path`` with the reason."""
+    seeds = _t(spark, base_dir, "start_urls")
+    rejected_path = rejected_path or f"{scratch_path(spark, 'seed-frontier')}/rejected"
+    sinks.add_to_quarantine(fetch.rejected_seeds(seeds), rejected_path)
+    return fetch.seed_frontier(seeds)
 
 
 def fetch_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fetch.fetch_snapshot(_t(spark, base_dir, "start_urls"), _t(spark, base_dir, "web_snapshot"))
+    return fetch.fetch_snapshot(_t(spark, base_dir, "start_urls"), _index(spark, base_dir))
 
 
 def seed_only_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fetch.seed_only_fetch(_t(spark, base_dir, "start_urls"), _t(spark, base_dir, "web_snapshot"))
+    return fetch.seed_only_fetch(_t(spark, base_dir, "start_urls"), _index(spark, base_dir))
 
 
 def seed_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -358,7 +362,8 @@ def snapshot_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Carries on after the last finished level if it was stopped, also in a new session."""
     web, seeds = _web(spark, base_dir), _t(spark, base_dir, "start_urls")
     inputs = files_fingerprint(web) + files_fingerprint(seeds)
-    return crawl_plan.crawl(seeds, crawl_plan.shared_link_index(web), resumable_path(spark, "snapshot-crawl", inputs, n=4), n=4)
+    folder = resumable_path(spark, "snapshot-crawl", inputs, n=4)
+    return crawl_plan.crawl(seeds, crawl_plan.shared_link_index(web), folder, n=4, by_list=True)
 
 
 def crawl_depth_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -378,7 +383,7 @@ def firewall_loss(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crawl_coverage_gain(spark: SparkSession, base_dir: str) -> DataFrame:
     results, (seeds, _, _) = _crawl(spark, base_dir, "coverage-gain")
-    return crawl_plan.coverage_gain(results, fetch.seed_only_fetch(seeds, _web(spark, base_dir)))
+    return crawl_plan.coverage_gain(results, fetch.seed_only_fetch(seeds, _index(spark, base_dir)))
 
 
 def exchange_scaling(spark: SparkSession, base_dir: str) -> DataFrame:

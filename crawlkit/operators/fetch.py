@@ -49,7 +49,12 @@ def rejected_seeds(start_urls: DataFrame) -> DataFrame:
 
 
 def snapshot_lookup(web: DataFrame) -> DataFrame:
-    """The columns of the snapshot a fetch needs; the body is reduced to its byte size."""
+    """The columns of the snapshot a fetch needs; the body is reduced to its byte size.
+
+    A link index has them already, so given one, no body is read.
+    """
+    if "snap_bytes" in web.columns:
+        return web.select("url", "snap_status", "latency_ms", "snap_bytes", "in_snapshot")
     return web.select(
         "url",
         F.col("status").alias("snap_status"),

@@ -24,62 +24,39 @@ DEFAULT_HEADERS = {
     "Cache-Control": "max-age=0",
 }
 
-_DECODED_FIELDS = [
-    T.StructField("decoded", T.BinaryType()),
-    T.StructField("had_gzip_header", T.BooleanType()),
-    T.StructField("truncated", T.BooleanType()),
-]
-
-
-def _decode_batches(batches):
-    import pyarrow as pa
-
-    for batch in batches:
-        names = batch.schema.names
-        bodies = batch.column(names.index("body")).to_pylist()
-        wants = batch.column(names.index("_gzip_declared")).to_pylist()
-        decoded, headers, truncated = [], [], []
-        for body, want in zip(bodies, wants):
-            if body is None or not want:
-                decoded.append(body)
-                headers.append(False)
-                truncated.append(False)
-                continue
-            data, had_header, cut = gunzip_lenient(bytes(body))
-            decoded.append(data)
-            headers.append(had_header)
-            truncated.append(cut)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(i) for i in range(len(names))]
-            + [
-                pa.array(decoded, type=pa.binary()),
-                pa.array(headers, type=pa.bool_()),
-                pa.array(truncated, type=pa.bool_()),
-            ],
-            names=names + ["decoded", "had_gzip_header", "truncated"],
-        )
+_DECODED = T.StructType(
+    [
+        T.StructField("decoded", T.BinaryType()),
+        T.StructField("had_gzip_header", T.BooleanType()),
+        T.StructField("truncated", T.BooleanType()),
+    ]
+)
+
+
+@F.pandas_udf(_DECODED)
+def _gunzipped(bodies):
+    import pandas as pd
+
+    rows = [(None, False, False) if body is None else gunzip_lenient(bytes(body)) for body in bodies]
+    return pd.DataFrame(rows, columns=_DECODED.fieldNames())
 
 
 def decoded_bodies(responses: DataFrame) -> DataFrame:
     """Add ``decoded``, ``had_gzip_header`` and ``truncated`` to a raw response table.
 
-    Only bodies whose ``content_encoding`` equals 'gzip' ignoring case are
-    sent to Python; the rest pass through untouched without leaving the JVM.
+    The table is read once. Only bodies whose ``content_encoding`` equals
+    'gzip' ignoring case cross to Python, as nulls take the others' places.
     """
-    declared = responses.withColumn(
-        "_gzip_declared", F.coalesce(F.lower("content_encoding") == "gzip", F.lit(False))
-    )
+    declared = F.coalesce(F.lower("content_encoding") == "gzip", F.lit(False))
     to_decode = F.col("_gzip_declared") & F.col("body").isNotNull()
-    schema = T.StructType(declared.schema.fields + _DECODED_FIELDS)
-    decoded = declared.where(to_decode).mapInArrow(_decode_batches, schema)
-    # Every other body stays in the JVM instead of crossing to Python and back.
-    passed = declared.where(~to_decode).select(
-        "*",
-        F.col("body").alias("decoded"),
-        F.lit(False).alias("had_gzip_header"),
-        F.lit(False).alias("truncated"),
-    )
-    return decoded.unionByName(passed)
+    rows = responses.withColumn("_gzip_declared", declared).withColumn("_d", _gunzipped(F.when(to_decode, F.col("body"))))
+    return rows.withColumns(
+        {
+            "decoded": F.when(to_decode, F.col("_d.decoded")).otherwise(F.col("body")),
+            "had_gzip_header": F.col("_d.had_gzip_header"),
+            "truncated": F.col("_d.truncated"),
+        }
+    ).drop("_d")
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:

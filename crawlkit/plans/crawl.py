@@ -14,7 +14,7 @@ How it runs on a cluster:
 2. Each level is one job: the frontier is joined to the index on ``url``
    (broadcasting the frontier's URLs when their number is bounded, else a
    shuffle join), the fetch rule is applied, and the level is written to the
-   result table, partitioned by depth and then list (``depth=d/list_id=...``).
+   result table, in a folder of its own (``depth=d``).
    Writing each level cuts the lineage, so the loop's plans stay short.
 3. The next frontier is the selected links of the last written level,
    grouped by (list, URL) with a partial aggregate, minus everything already
@@ -166,21 +166,20 @@ def next_frontier(level: DataFrame, attempted: DataFrame, n: int, firewall: bool
     )
 
 
-def write_level(level: DataFrame, results_path: str, depth: int) -> None:
-    """Write one crawl level as the folder ``depth=<depth>`` of the result table, by list.
+def write_level(level: DataFrame, results_path: str, depth: int, by_list: bool = False) -> None:
+    """Write one crawl level as the folder ``depth=<depth>`` of the result table.
 
     Each level owns its folder, so writing a level again after a failure
-    replaces only that level's own files. Rebalancing on ``list_id`` gives
-    one file per list, except that a list holding a large share of the level
-    is split over several tasks.
+    replaces only that level's own files. With ``by_list`` each list has a
+    folder of its own; rebalancing on ``list_id`` gives one file per list,
+    except that a list holding a large share of the level is split over
+    several tasks.
     """
-    (
-        level.drop("depth")
-        .hint("rebalance", "list_id")
-        .write.mode("overwrite")
-        .partitionBy("list_id")
-        .parquet(f"{results_path}/depth={depth}")
-    )
+    level, path = level.drop("depth"), f"{results_path}/depth={depth}"
+    if by_list:
+        level.hint("rebalance", "list_id").write.mode("overwrite").partitionBy("list_id").parquet(path)
+    else:
+        level.write.mode("overwrite").parquet(path)
 
 
 def read_results(spark: SparkSession, out_path: str) -> DataFrame:
@@ -205,11 +204,13 @@ def crawl(
     timeout_ms: int = DEFAULT_TIMEOUT_MS,
     firewall: bool = False,
     max_new_levels: int | None = None,
+    by_list: bool = False,
 ) -> DataFrame:
     """Crawl each seed list to ``max_depth`` over a link index; returns the written result table.
 
     ``seeds`` has ``list_id`` and ``url``; duplicate seeds are attempted once.
-    Results go to ``{out_path}/results`` partitioned by list_id and depth. If
+    Results go to ``{out_path}/results`` partitioned by depth, and by list_id
+    too with ``by_list``, which suits a table that is kept and read by list. If
     ``out_path`` holds a partly finished crawl with the same inputs, it resumes
     after the last finished level. ``max_new_levels`` stops after that many
     newly finished levels; a later call carries on from there.
@@ -238,6 +239,10 @@ def crawl(
             # Each fetched page selects at most max_links targets; counting a
             # written level reads only Parquet footers.
             bounded = previous.count() * max_links <= limit
+            if not bounded:
+                # Its hashes are counted before it is joined, so it is written instead of being worked out twice.
+                frontier.write.mode("overwrite").parquet(f"{out_path}/_frontiers/depth-{d}")
+                frontier = spark.read.parquet(f"{out_path}/_frontiers/depth-{d}")
         level = fetch_level(
             frontier,
             index,
@@ -249,7 +254,7 @@ def crawl(
             timeout_ms=timeout_ms,
             bounded=bounded,
         )
-        write_level(level, results_path, d)
+        write_level(level, results_path, d, by_list)
         touch(spark, marker(d))
     return read_results(spark, out_path)
 

@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from crawlkit.functions.urls import partition_of
 from crawlkit.operators import metrics
-from crawlkit.operators.fetch import DEFAULT_TIMEOUT_MS, apply_fetch_rule
+from crawlkit.operators.fetch import DEFAULT_TIMEOUT_MS, fetch_rows
 from crawlkit.plans.crawl import exchange_flags
 from crawlkit.plans.ordered import with_running_sum_before
-from crawlkit.plans.storage import broadcast_rows_limit, has_at_most, lookup_join
 from crawlkit.sources.tables import CRAWL_RUNS, FETCH_LOG, read_table, table_path
 
 PAUSE_MS = 200
@@ -33,8 +32,7 @@ WORKERS = (2, 4)
 def serial_attempts(seeds: DataFrame, index: DataFrame) -> DataFrame:
     """Every seed row fetched from a link index, in the order of its list."""
     rows = seeds.where(F.col("url").isNotNull())
-    bounded = has_at_most(rows.select("url").distinct(), broadcast_rows_limit(seeds.sparkSession))
-    return apply_fetch_rule(lookup_join(rows, index, "url", bounded)).select(
+    return fetch_rows(rows, index).select(
         F.concat("list_id", F.lit("/serial")).alias("run_id"),
         F.lit(0).alias("partition_id"),
         "url",

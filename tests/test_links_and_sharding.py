@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from crawlkit import jobs
 from crawlkit.functions.urls import hostname, partition_of_host
 from crawlkit.operators import links, sharding
+from crawlkit.sources.tables import START_URLS
 
 
 def _page(pattern: str) -> str:
@@ -141,3 +143,11 @@ def test_politeness_plan_per_host_queues(spark):
         for slot, url in enumerate(sorted(urls, key=lambda u: u.encode("utf-8"))):
             want[(list_id, url)] = (slot, slot * 200)
     assert got == want
+
+
+def test_seeds_without_a_url_are_written_apart(spark, tmp_dir):
+    rows = [(1, "l", 0, "http://a.example/"), (2, "l", 1, None), (3, "l", 2, None)]
+    spark.createDataFrame(rows, START_URLS).write.parquet(f"{tmp_dir}/start_urls.parquet")
+    assert jobs.seed_frontier(spark, tmp_dir, f"{tmp_dir}/rejected").count() == 1
+    rejected = spark.read.parquet(f"{tmp_dir}/rejected").collect()
+    assert sorted((r.start_id, r.reason) for r in rejected) == [(2, "null url"), (3, "null url")]
