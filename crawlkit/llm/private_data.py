@@ -5,6 +5,11 @@ numbers. A conditional random field then labels every word with a digit or an
 ``@``. Neighbouring words share a potential, and so do repeated or similar
 words anywhere in a document, so that evidence for one mention reaches the
 others through loopy message passing. Matches of the patterns keep their label.
+How much a repeated mention counts, and how certain a label must be, is chosen
+on documents held out of the fit: some mentions there lose their label and their
+features, and as many as possible must be found again by their repetitions alone.
+A word only takes a label that some repetition of it has from a pattern, so a
+number that merely looks like a card stays.
 
 The field is fitted on the patterns' own labels over at most
 ``FIT_DOCUMENTS`` documents that hold such words, chosen by a hash of their id.
@@ -16,7 +21,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +35,14 @@ KINDS = ("email", "ip", "card", "phone")
 FIT_DOCUMENTS = 4000
 #: Words that the fit takes from a document.
 FIT_WORDS = 50
-#: Certainty from which a word that no pattern matches counts as personal data.
-CERTAIN = 0.97
+#: Choices for the largest potential between similar words, and for the certainty
+#: from which a word that no pattern matches counts as personal data.
+LIMITS = (6.0, 4.0, 3.0, 2.0)
+CERTAINTIES = (0.99, 0.97, 0.9)
+#: Share of the words without a label that may get one on held-out documents.
+MOST_WRONG = 0.001
+#: One in so many sampled documents is held out.
+HELD_OUT = 5
 FEATURES = 1 << 11
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -133,19 +144,25 @@ def mentions(text: str, base: list[Span]) -> Mentions:
 
 @dataclass
 class SkipChainField:
-    """Weights of features, and potentials of label pairs for neighbours and for similar words."""
+    """Weights of features, and potentials of label pairs for neighbours and for similar words.
+
+    ``found`` is the share of hidden mentions that were found again when the
+    field was calibrated; NaN if there were none.
+    """
 
     weights: np.ndarray
     near: np.ndarray
     alike: np.ndarray
+    certain: float = CERTAINTIES[0]
+    found: float = float("nan")
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, near: np.ndarray, alike: np.ndarray) -> SkipChainField:
         """Fit node weights by logistic regression; pair potentials are smoothed log ratios of label pairs."""
         kinds = 1 + len(KINDS)
-        weights = np.zeros((FEATURES, kinds))
+        weights = np.zeros((FEATURES + 1, kinds))  # the last feature says nothing
         wanted = np.eye(kinds)[labels]
-        use = 1 + np.bincount(features.ravel(), minlength=FEATURES)[:, None]
+        use = 1 + np.bincount(features.ravel(), minlength=FEATURES + 1)[:, None]
         for _ in range(150):
             step = np.zeros_like(weights)
             error = wanted - _softmax(weights[features].sum(axis=1))
@@ -159,9 +176,35 @@ class SkipChainField:
             count = np.outer(share, share) * 10
             np.add.at(count, (labels[pairs[:, 0]], labels[pairs[:, 1]]), 1)
             count = count + count.T
-            return np.clip(np.log(count / count.sum() / np.outer(share, share)), -2, 2)
-
-        return cls(weights, potential(near), potential(alike))
+            return np.log(count / count.sum() / np.outer(share, share))
+
+        return cls(weights, np.clip(potential(near), -LIMITS[-1], LIMITS[-1]), potential(alike))
+
+    def calibrated(self, held_out: list[Mentions]) -> SkipChainField:
+        """The field with the limit and certainty that find most hidden mentions and label few other words."""
+        tests = []
+        for words in held_out:
+            first, again = words.alike.T
+            hidden = again[(words.labels[first] == words.labels[again]) & (words.labels[again] > 0)]
+            features, labels = words.features.copy(), words.labels.copy()
+            features[hidden], labels[hidden] = FEATURES, 0
+            tests.append((Mentions([], features, labels, words.near, words.alike), words.labels, hidden))
+        best = (-1.0, replace(self, alike=np.clip(self.alike, -LIMITS[-1], LIMITS[-1])))
+        for limit in LIMITS:
+            field = replace(self, alike=np.clip(self.alike, -limit, limit))
+            odds = [field.marginals(words) for words, _, _ in tests]
+            for certain in CERTAINTIES:
+                field = replace(field, certain=certain)
+                hits = hidden_words = wrong = free = 0
+                for p, (words, labels, hidden) in zip(odds, tests, strict=True):
+                    given = field.new_labels(words, p)
+                    hits += int((given[hidden] == labels[hidden]).sum())
+                    hidden_words += len(hidden)
+                    wrong += int((given[labels == 0] > 0).sum())
+                    free += int((labels == 0).sum())
+                if hidden_words and wrong <= MOST_WRONG * free and hits / hidden_words > best[0]:
+                    best = (hits / hidden_words, replace(field, found=hits / hidden_words))
+        return best[1]
 
     def marginals(self, words: Mentions, rounds: int = 10) -> np.ndarray:
         """Label probabilities of every word after loopy message passing."""
@@ -185,14 +228,29 @@ class SkipChainField:
             np.add.at(node, target, sent)
         return _softmax(node)
 
+    @staticmethod
+    def repeated_labels(words: Mentions) -> np.ndarray:
+        """For each word and label, whether a pattern gives it to the word or to a repetition, directly or by others."""
+        has = np.eye(1 + len(KINDS), dtype=bool)[words.labels]
+        has[:, 0] = False
+        before = -1
+        while before != (before := has.sum()):
+            for a, b in (words.alike.T, words.alike.T[::-1]):
+                np.logical_or.at(has, b, has[a])
+        return has
+
+    def new_labels(self, words: Mentions, odds: np.ndarray) -> np.ndarray:
+        """Labels of the words that no pattern matches; 0 where there is none."""
+        label = odds.argmax(axis=1)
+        sure = (odds.max(axis=1) >= self.certain) & (words.labels == 0)
+        return np.where(sure & self.repeated_labels(words)[np.arange(len(label)), label], label, 0)
+
     def spans(self, text: str, base: list[Span]) -> list[Span]:
         """The patterns' spans and those the field adds; neighbours of one kind become one span."""
         words = mentions(text, base)
         if not len(words.spans) or (words.labels > 0).all():
             return base
-        odds = self.marginals(words)
-        label = odds.argmax(axis=1)
-        label[(odds.max(axis=1) < CERTAIN) | (words.labels > 0)] = 0
+        label = self.new_labels(words, self.marginals(words))
         joined = {int(b) for a, b in words.near if label[a] == label[b] > 0}
         added: list[Span] = []
         for i in np.flatnonzero(label).tolist():
@@ -227,15 +285,19 @@ def fit_field(documents: DataFrame) -> SkipChainField:
 
     sample = marked.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
     found = sample.mapInArrow(run, "features array<long>, labels array<long>, near array<long>, alike array<long>").toPandas()
-    first = np.cumsum([0, *found.labels.map(len)])[:-1] if len(found) else []
-
-    def together(column: str, width: int, shift: bool = False) -> np.ndarray:
-        parts = [np.asarray(x, np.int64) + (at if shift else 0) for x, at in zip(found[column], first, strict=True)]
-        return np.concatenate([np.zeros(0, np.int64), *parts]).reshape(-1, width)
-
-    return SkipChainField.fit(
-        together("features", 4), together("labels", 1).ravel(), together("near", 2, True), together("alike", 2, True)
-    )
+    words = [
+        Mentions([], *(np.asarray(column, np.int64).reshape(shape) for column, shape in zip(row, ((-1, 4), -1, (-1, 2), (-1, 2)), strict=True)))
+        for row in found.itertuples(index=False)
+    ]
+    fitted = [w for i, w in enumerate(words) if i % HELD_OUT]
+    first = np.cumsum([0, *(len(w.labels) for w in fitted)])[:-1]
+    pairs = [
+        np.concatenate([np.zeros((0, 2), np.int64), *(getattr(w, name) + at for w, at in zip(fitted, first, strict=True))])
+        for name in ("near", "alike")
+    ]
+    features = np.concatenate([np.zeros((0, 4), np.int64), *(w.features for w in fitted)])
+    labels = np.concatenate([np.zeros(0, np.int64), *(w.labels for w in fitted)])
+    return SkipChainField.fit(features, labels, *pairs).calibrated([w for w in words[::HELD_OUT] if len(w.labels)])
 
 
 def find_private_data(documents: DataFrame, mask: bool = False) -> DataFrame:
