@@ -38,7 +38,7 @@ FIT_WORDS = 50
 #: Choices for the largest potential between similar words, and for the certainty
 #: from which a word that no pattern matches counts as personal data.
 LIMITS = (6.0, 4.0, 3.0, 2.0)
-CERTAINTIES = (0.99, 0.97, 0.9)
+CERTAINTIES = (0.9, 0.97, 0.99)
 #: Share of the words without a label that may get one on held-out documents.
 MOST_WRONG = 0.001
 #: One in so many sampled documents is held out.
@@ -153,7 +153,7 @@ class SkipChainField:
     weights: np.ndarray
     near: np.ndarray
     alike: np.ndarray
-    certain: float = CERTAINTIES[0]
+    certain: float = CERTAINTIES[-1]
     found: float = float("nan")
 
     @classmethod

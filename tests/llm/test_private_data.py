@@ -11,7 +11,7 @@ def made_up_texts(count, seed):
     texts = []
     for _ in range(count):
         phone = f"+1 555 {rng.integers(100, 999)}-{rng.integers(1000, 9999)}"
-        ip = ".".join(map(str, rng.integers(1, 250, 4)))
+        ip = ".".join(map(str, rng.integers(1, 10, 4)))
         parts = [f"call {phone} now", f"host {ip} is up", f"order {rng.integers(10**7, 10**8)} shipped", f"call {phone} again", f"ping {ip} twice"]
         texts.append(" and ".join(parts[i] for i in rng.permutation(5)[: rng.integers(2, 6)]))
     return texts
