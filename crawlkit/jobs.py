@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlkit.functions.urls import partition_of
-from crawlkit.operators import coverage, fetch, graph, history, links, log_reports, metrics, redirects, responses, sharding
+from crawlkit.operators import coverage, fetch, freshness, graph, history, links, log_reports, metrics, redirects, responses, sharding
 from crawlkit.plans import crawl as crawl_plan
 from crawlkit.plans import experiment as experiment_plan
 from crawlkit.plans import http_crawl as http_plan
@@ -448,6 +448,11 @@ def page_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.page_history(_web(spark, base_dir), _t(spark, base_dir, "encoded_responses"))
 
 
+def recrawl_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    rates = freshness.change_rates(_web(spark, base_dir), _t(spark, base_dir, "encoded_responses"))
+    return freshness.recrawl_plan(rates, scratch_path(spark, "recrawl-plan"))
+
+
 # ----------------------------------------------------------------- sinks
 
 

@@ -25,6 +25,14 @@ def captures(web: DataFrame, responses: DataFrame) -> DataFrame:
     return stored.unionByName(fetched).select("url", *_PLACE, "status", digest)
 
 
+def captures_with_changes(web: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every capture, with ``new`` 1 where its status or body differs from the one before, else 0."""
+    behind = with_previous_row(captures(web, responses), ["url"], _PLACE, ["status", "digest", "at"])
+    equal = [F.col(name).eqNullSafe(F.col(f"prev_{name}")) for name in ("status", "digest")]
+    same = F.col("prev_at").isNotNull() & equal[0] & equal[1]
+    return behind.select("url", *_PLACE, "status", (~same).cast("long").alias("new"))
+
+
 def page_history(web: DataFrame, responses: DataFrame) -> DataFrame:
     """One row for each version of each page, with the time in which it was current.
 
@@ -33,10 +41,7 @@ def page_history(web: DataFrame, responses: DataFrame) -> DataFrame:
     many tasks; only the first capture of each version is then looked up with
     its body.
     """
-    behind = with_previous_row(captures(web, responses), ["url"], _PLACE, ["status", "digest", "at"])
-    equal = [F.col(name).eqNullSafe(F.col(f"prev_{name}")) for name in ("status", "digest")]
-    same = F.col("prev_at").isNotNull() & equal[0] & equal[1]
-    changes = behind.select("url", *_PLACE, "status", (~same).cast("long").alias("new"))
+    changes = captures_with_changes(web, responses)
     numbered = with_running_sum_before(changes, ["url"], _PLACE, "new", "older")
     versions = numbered.groupBy("url", (F.col("older") + F.col("new")).cast("int").alias("version")).agg(
         F.min(F.struct(*_PLACE, "status")).alias("first"), F.count(F.lit(1)).alias("captures")
