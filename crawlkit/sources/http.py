@@ -94,16 +94,29 @@ class UrllibTransport:
             raise TransportError(str(e)) from e
 
 
+#: Bodies that a task holds before it passes them on.
+HELD_BYTES = 16 << 20
+_BATCH = [
+    ("url", "string"),
+    ("partition_id", "int32"),
+    ("status", "int32"),
+    ("content_encoding", "string"),
+    ("body", "binary"),
+    ("error", "string"),
+    ("latency_ms", "int64"),
+]
+
+
 def _fetcher(transport, timeout_ms: int, delay_ms: int):
     def fetch_partition(batches):
         import datetime as dt
 
         import pyarrow as pa
 
+        kinds = [*((name, pa.type_for_alias(kind)) for name, kind in _BATCH), ("fetched_at", pa.timestamp("us", tz="UTC"))]
+        out, held = [], 0
         for batch in batches:
-            rows = batch.to_pylist()
-            out = {name: [] for name in RESPONSES.fieldNames()}
-            for row in rows:
+            for row in batch.to_pylist():
                 started = time.monotonic()
                 status = encoding = body = error = None
                 if not row["_valid"]:
@@ -119,35 +132,27 @@ def _fetcher(transport, timeout_ms: int, delay_ms: int):
                     except Exception:
                         error = "transport"
                 elapsed = int((time.monotonic() - started) * 1000)
-                out["url"].append(row["url"])
-                out["partition_id"].append(row["partition_id"])
-                out["status"].append(status)
-                out["content_encoding"].append(encoding)
-                out["body"].append(body)
-                out["error"].append(error)
-                out["latency_ms"].append(elapsed)
-                out["fetched_at"].append(dt.datetime.now(dt.timezone.utc))
+                now = dt.datetime.now(dt.timezone.utc)
+                out.append((row["url"], row["partition_id"], status, encoding, body, error, elapsed, now))
+                held += len(body or b"")
+                if held >= HELD_BYTES:
+                    yield _response_batch(out, kinds)
+                    out, held = [], 0
                 if error is None and delay_ms > 0:
                     time.sleep(delay_ms / 1000.0)
-            yield pa.RecordBatch.from_pydict(
-                out,
-                schema=pa.schema(
-                    [
-                        ("url", pa.string()),
-                        ("partition_id", pa.int32()),
-                        ("status", pa.int32()),
-                        ("content_encoding", pa.string()),
-                        ("body", pa.binary()),
-                        ("error", pa.string()),
-                        ("latency_ms", pa.int64()),
-                        ("fetched_at", pa.timestamp("us", tz="UTC")),
-                    ]
-                ),
-            )
+        if out:
+            yield _response_batch(out, kinds)
 
     return fetch_partition
 
 
+def _response_batch(rows, kinds):
+    import pyarrow as pa
+
+    columns = [pa.array(column, kind) for column, (_, kind) in zip(zip(*rows, strict=True), kinds, strict=True)]
+    return pa.RecordBatch.from_arrays(columns, [name for name, _ in kinds])
+
+
 def fetch_http(
     requests: DataFrame,
     out_path: str,

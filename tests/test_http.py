@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crawlkit.plans import crawl as crawl_plan
 from crawlkit.plans.http_crawl import http_crawl
+from crawlkit.sources import http
 from crawlkit.sources.http import TransportError, fetch_http
 
 
@@ -57,6 +58,13 @@ def test_fetch_http_outcomes(spark, tmp_dir):
     }
 
 
+def test_large_bodies_are_passed_on_one_by_one(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(http, "HELD_BYTES", 10)
+    req = spark.createDataFrame([(u,) for u in PAGES], "url string")
+    found = fetch_http(req, f"{tmp_dir}/r", n=2, delay_ms=0, transport=FakeWeb(PAGES)).collect()
+    assert {r.url: gzip.decompress(r.body).decode() for r in found} == {url: html for url, (_, html) in PAGES.items()}
+
+
 def test_http_crawl_equals_snapshot_crawl(spark, tmp_dir):
     seeds = spark.createDataFrame(
         [(1, "L", 0, "https://a.example/"), (2, "L", 1, "https://missing.example/"), (3, "M", 0, "https://b.example/")],
