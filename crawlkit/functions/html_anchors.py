@@ -14,12 +14,15 @@ from __future__ import annotations
 import html
 import html.entities
 import re
+from collections.abc import Iterator
 
 # Elements whose content the tokenizer reads as text, so any "<a" inside them
 # is not a tag. noscript is raw text because scripting is assumed enabled.
 RAW_TEXT_ELEMENTS = frozenset(
     ["script", "style", "textarea", "title", "noscript", "xmp", "iframe", "noembed", "noframes"]
 )
+# Those of them whose content is not part of what a page says.
+HIDDEN_ELEMENTS = frozenset(["script", "style", "textarea", "noscript"])
 
 _WS = " \t\n\f\r"
 # Upper- to lower-case for ASCII letters only: tag names are ASCII, and unlike
@@ -75,8 +78,8 @@ def _comment_end(text: str, i: int) -> int:
     return n
 
 
-def _raw_text_end(text: str, lower: str, i: int, name: str) -> int:
-    """Index just after the matching end tag of a raw-text element, or the end.
+def _raw_text_end(text: str, lower: str, i: int, name: str) -> tuple[int, int]:
+    """Where the content of a raw-text element ends, and the index just after its end tag.
 
     ``lower`` is ``text`` with ASCII letters lower-cased, made once per page.
     """
@@ -86,11 +89,11 @@ def _raw_text_end(text: str, lower: str, i: int, name: str) -> int:
     while True:
         k = lower.find(needle, j)
         if k < 0:
-            return n
+            return n, n
         after = k + len(needle)
         if after >= n or text[after] in _WS + "/>":
             close = text.find(">", after)
-            return n if close < 0 else close + 1
+            return k, n if close < 0 else close + 1
         j = after
 
 
@@ -153,48 +156,84 @@ def _parse_tag(text: str, i: int):
             attrs[aname] = value
 
 
-def anchor_hrefs(text: str | None) -> list[str]:
-    """The href values of the <a> elements of a page, in document order."""
-    if text is None:
-        return []
-    out: list[str] = []
+def _tokens(text: str) -> Iterator[tuple[str, str | None, dict[str, str] | None]]:
+    """The page as (text before it, tag, attributes), in document order.
+
+    The tag is ``a`` or ``/a``, the name of a raw-text element whose content is
+    the text, ``""`` for anything else that is no text, and null at the end.
+    Text is given as written, before character references are decoded.
+    """
     n = len(text)
     lower: str | None = None
-    i = 0
+    i = start = 0
+    before = ""  # text in front of an empty end tag, which is nothing at all
     while True:
         lt = text.find("<", i)
         if lt < 0 or lt + 1 >= n:
-            return out
+            yield before + text[start:], None, None
+            return
         c = text[lt + 1]
+        name, attrs = "", None
         if c == "!":
-            if text.startswith("<!--", lt):
-                i = _comment_end(text, lt + 4)
-            else:
-                i = _skip_to(text, lt + 2, ">")
+            i = _comment_end(text, lt + 4) if text.startswith("<!--", lt) else _skip_to(text, lt + 2, ">")
         elif c == "?":
             i = _skip_to(text, lt + 2, ">")
-        elif c == "/":
-            if lt + 2 < n and text[lt + 2].isascii() and text[lt + 2].isalpha():
-                tag = _parse_tag(text, lt + 2)
-                if tag is None:
-                    return out
-                i = tag[2]
-            elif text.startswith("</>", lt):
-                i = lt + 3
-            else:
-                i = _skip_to(text, lt + 2, ">")
-        elif c.isascii() and c.isalpha():
-            tag = _parse_tag(text, lt + 1)
+        elif c == "/" and text.startswith("</>", lt):
+            before += text[start:lt]
+            i = start = lt + 3
+            continue
+        elif c == "/" and not (lt + 2 < n and text[lt + 2].isascii() and text[lt + 2].isalpha()):
+            i = _skip_to(text, lt + 2, ">")
+        elif c == "/" or (c.isascii() and c.isalpha()):
+            tag = _parse_tag(text, lt + 1 + (c == "/"))
             if tag is None:
-                return out
+                yield before + text[start:lt], None, None
+                return
             name, attrs, i = tag
-            if name == "a" and "href" in attrs:
-                out.append(attrs["href"])
-            elif name == "plaintext":
-                return out
-            elif name in RAW_TEXT_ELEMENTS:
-                if lower is None:
-                    lower = text.translate(_ASCII_LOWER)
-                i = _raw_text_end(text, lower, i, name)
+            name = "/" * (c == "/") + name
         else:
             i = lt + 1
+            continue
+        yield before + text[start:lt], name if name in ("a", "/a") else "", attrs
+        before = ""
+        if name == "plaintext":
+            yield text[i:], name, None
+            yield "", None, None
+            return
+        if name in RAW_TEXT_ELEMENTS:
+            if lower is None:
+                lower = text.translate(_ASCII_LOWER)
+            end, after = _raw_text_end(text, lower, i, name)
+            yield text[i:end], name, None
+            i = after
+        start = i
+
+
+def anchor_hrefs(text: str | None) -> list[str]:
+    """The href values of the <a> elements of a page, in document order."""
+    return [attrs["href"] for _, tag, attrs in _tokens(text or "") if tag == "a" and "href" in attrs]
+
+
+def _decode_text(value: str) -> str:
+    """Decode character references in text; one for a control character stays a separator."""
+    return _CHARREF.sub(lambda m: html.unescape(m.group()) or " ", value) if "&" in value else value
+
+
+def page_texts(text: str | None) -> tuple[list[str], list[tuple[str, int, int]]]:
+    """The pieces of text a page shows, and each link as its href and the range of its pieces.
+
+    Tags and comments divide pieces. A link's text ends at the next ``<a>`` or
+    ``</a>`` tag. Scripts, styles, text areas and noscript elements are left out.
+    """
+    pieces: list[str] = []
+    links: list[tuple[str, int, int]] = []
+    href, first = None, 0
+    for piece, tag, attrs in _tokens(text or ""):
+        if tag not in HIDDEN_ELEMENTS and piece:
+            literal = tag in RAW_TEXT_ELEMENTS and tag != "title" or tag == "plaintext"
+            pieces.append(piece if literal else _decode_text(piece))
+        if tag in ("a", "/a", None):
+            if href is not None:
+                links.append((href, first, len(pieces)))
+            href, first = attrs.get("href") if tag == "a" else None, len(pieces)
+    return pieces, links

@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlkit.functions.urls import partition_of
-from crawlkit.operators import coverage, fetch, freshness, graph, history, links, log_reports, metrics, redirects, responses, sharding
+from crawlkit.operators import coverage, fetch, freshness, graph, history, links, log_reports, metrics, redirects, responses, search, sharding
 from crawlkit.plans import crawl as crawl_plan
 from crawlkit.plans import experiment as experiment_plan
 from crawlkit.plans import http_crawl as http_plan
+from crawlkit.plans import priority_crawl as priority_plan
 from crawlkit.sources import http as http_source
 from crawlkit.plans.storage import files_fingerprint
 from crawlkit.session import prepare_session, resumable_path, scratch_path
 from crawlkit.sinks import tables as sinks
+from crawlkit.sinks import warc
 from crawlkit.sources.tables import API_LOG, FETCH_LOG, read_table, table_path
 from crawlkit.streaming import log_streams
 
@@ -347,6 +349,10 @@ def missing_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return coverage.missing_seeds(index.select("url"), links, _t(spark, base_dir, "start_urls"), f"{work}/groups")
 
 
+def search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return search.write_search_index(_web(spark, base_dir), scratch_path(spark, "search-index"))
+
+
 # ----------------------------------------------------------------- crawls
 
 
@@ -406,6 +412,11 @@ def crawl_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     return experiment_plan.experiment_results(spark, _experiment(spark, base_dir))
 
 
+def priority_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
+    seeds = _t(spark, base_dir, "start_urls")
+    return priority_plan.priority_crawl(seeds, _index(spark, base_dir), scratch_path(spark, "priority-crawl"))
+
+
 def expand_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
     seeds = _t(spark, base_dir, "start_urls")
     return crawl_plan.first_expansion(seeds, _index(spark, base_dir), n=4)
@@ -484,6 +495,10 @@ def snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.merge_snapshot(_web(spark, base_dir), _t(spark, base_dir, "encoded_responses"), f"{work}/snapshot")
 
 
+def warc_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    return warc.export_warc(_t(spark, base_dir, "encoded_responses"), scratch_path(spark, "warc"))
+
+
 # ----------------------------------------------------------------- streams
 
 
