@@ -7,14 +7,16 @@ many others recommend are stored early, wherever a crawl is stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlkit.operators.fetch import DEFAULT_TIMEOUT_MS, apply_fetch_rule
 from crawlkit.operators.links import budgeted_links
 from crawlkit.plans.ordered import with_row_number
-from crawlkit.plans.storage import broadcast_rows_limit, cut_to_keys, lookup_join, path_exists
+from crawlkit.plans.storage import broadcast_hashes_limit, broadcast_rows_limit, cut_to_keys, lookup_join, path_exists
 
+#: A frontier of up to so many URLs is put in order by one task, a larger one in blocks.
+BLOCK = 100_000
 RESULTS = "url string, priority long, status int, error string, links array<string>, round int"
 
 
@@ -42,10 +44,13 @@ def priority_crawl(
     while path_exists(spark, f"{waiting_path(number + 1)}/_SUCCESS"):
         number += 1
     selected = F.transform(budgeted_links(F.col("crawlable"), max_links, external_slots), lambda link: link["dst_url"])
-    while waiting := (frontier := spark.read.parquet(waiting_path(number))).count():
+    while waiting := (frontier := spark.read.schema("url string, priority long").parquet(waiting_path(number))).count():
         half = (waiting + 1) // 2
         ordered = frontier.select(F.lit(0).alias("all"), "url", "priority", (-F.col("priority")).alias("worse"))
-        placed = with_row_number(ordered, ["all"], ["worse", "url"], "place").select("url", "priority", "place")
+        if waiting <= BLOCK:
+            placed = ordered.withColumn("place", F.row_number().over(Window.partitionBy("all").orderBy("worse", "url")))
+        else:
+            placed = with_row_number(ordered, ["all"], ["worse", "url"], "place")
         chosen = placed.where(F.col("place") <= half).select("url", "priority")
         fetched = apply_fetch_rule(lookup_join(chosen, index, "url", half <= broadcast_rows_limit(spark)), timeout_ms)
         links = F.when(F.col("error").isNull(), F.array_distinct(selected))
@@ -53,12 +58,12 @@ def priority_crawl(
         attempts.write.mode("overwrite").parquet(f"{out_path}/results/round={number}")
 
         results = spark.read.schema(RESULTS).parquet(f"{out_path}/results").where(F.col("round") <= number)
-        found = results.where(F.col("round") == number).select(F.explode("links").alias("url"))
-        found = found.groupBy("url").agg(F.count(F.lit(1)).alias("priority"))
-        attempted = cut_to_keys(results.select("url"), "url", found, "url")
+        found = results.where(F.col("round") == number).select(F.explode("links").alias("url"), F.lit(1).alias("priority"))
         left = placed.where(F.col("place") > half).select("url", "priority")
-        known = left.union(found.join(attempted, "url", "left_anti"))
-        known.groupBy("url").agg(F.sum("priority").alias("priority")).write.mode("overwrite").parquet(waiting_path(number + 1))
+        known = left.union(found).groupBy("url").agg(F.sum("priority").alias("priority"))
+        few = waiting + half * max_links <= broadcast_hashes_limit(spark)
+        attempted = cut_to_keys(results.select("url"), "url", left.select("url").union(found.select("url")), "url", few)
+        known.join(attempted, "url", "left_anti").write.mode("overwrite").parquet(waiting_path(number + 1))
         number += 1
     if number == 1:
         return spark.createDataFrame([], "url string, round int, priority long, status int, error string")

@@ -2,8 +2,8 @@
 
 Requests are routed with ``repartitionById`` so that crawl partition ``i``
 (first MD5 byte of the hostname modulo ``n``) is exactly task ``i``: every
-site is fetched by one task, one request at a time, with a pause after each
-successful fetch. Responses are written once to Parquet before anything
+site is fetched by one task, one request at a time over a kept connection, with
+a pause after each successful fetch. Responses are written once to Parquet before anything
 reads them, because recomputing a plan would send the requests again; task
 retries can still repeat a request (at-least-once).
 
@@ -15,9 +15,7 @@ returning ``(status, headers, body)`` and raising :class:`TransportError` or
 from __future__ import annotations
 
 import http.client
-import socket
 import time
-import urllib.error
 import urllib.parse
 import urllib.request
 
@@ -58,40 +56,88 @@ def request_url(url: str) -> str:
     return urllib.parse.urlunsplit((parts.scheme, parts.netloc, path, query, ""))
 
 
-class SafeRedirects(urllib.request.HTTPRedirectHandler):
-    """Follows redirects to http and https only, and keeps tokens from other hosts."""
-
-    def redirect_request(self, req, fp, code, msg, headers, newurl):
-        new = super().redirect_request(req, fp, code, msg, headers, request_url(newurl))
-        if new is not None and urllib.parse.urlsplit(new.full_url)[:2] != urllib.parse.urlsplit(req.full_url)[:2]:
-            new.remove_header("Authorization")
-        return new
+class HttpTransport:
+    """HTTP(S) GET with the standard library; follows up to ten redirects.
 
+    The connection to a site stays open for its next request. A task asks for
+    one site's URLs in a row, so it keeps only the connections used last.
+    Proxies are taken from the environment.
+    """
 
-class UrllibTransport:
-    """Plain HTTP(S) GET with the standard library; follows up to ten redirects."""
+    KEPT = 8
+    REDIRECTS = (301, 302, 303, 307, 308)
+
+    def __init__(self):
+        self._open: dict[tuple[str, str], http.client.HTTPConnection] = {}
+
+    def __reduce__(self):
+        return type(self), ()  # connections stay where they were opened
+
+    def connect(self, scheme: str, host: str, timeout_s: float) -> http.client.HTTPConnection:
+        """A new connection to a site (host and port), or to the proxy in front of it."""
+        kind = http.client.HTTPSConnection if scheme == "https" else http.client.HTTPConnection
+        proxy = self._proxy(scheme, host)
+        connection = kind(proxy or host, timeout=timeout_s)
+        if proxy and scheme == "https":
+            connection.set_tunnel(host)
+        return connection
+
+    def _proxy(self, scheme: str, host: str) -> str | None:
+        address = urllib.request.getproxies().get(scheme)
+        if not address or urllib.request.proxy_bypass(host):
+            return None
+        return urllib.parse.urlsplit(address if "://" in address else f"//{address}").netloc
+
+    def _get(self, url: str, headers: dict, timeout_s: float):
+        parts = urllib.parse.urlsplit(url)
+        site = parts.scheme.lower(), parts.netloc.rpartition("@")[2]
+        target = urllib.parse.urlunsplit(("", "", parts.path or "/", parts.query, ""))
+        if site[0] == "http" and self._proxy(*site):
+            target = f"http://{site[1]}{target}"
+        connection = self._open.pop(site, None)
+        used = connection is not None
+        while True:
+            connection = connection or self.connect(*site, timeout_s)
+            try:
+                connection.request("GET", target, headers=headers)
+                answer = connection.getresponse()
+                try:
+                    body = answer.read()
+                except http.client.IncompleteRead as e:
+                    body = e.partial  # a body cut short is kept as far as it arrived
+                    connection.close()
+            except (ConnectionError, http.client.BadStatusLine):
+                connection.close()
+                if not used:
+                    raise
+                connection, used = None, False  # the site had closed it in the meantime
+                continue
+            except BaseException:
+                connection.close()
+                raise
+            self._open[site] = connection
+            if len(self._open) > self.KEPT:
+                self._open.pop(next(iter(self._open))).close()
+            return answer.status, dict(answer.getheaders()), body
 
     def __call__(self, url: str, headers: dict, timeout_s: float):
-        req = urllib.request.Request(request_url(url), headers=headers or {}, method="GET")
+        headers = dict(headers or {})
         try:
-            with urllib.request.build_opener(SafeRedirects).open(req, timeout=timeout_s) as resp:
-                try:
-                    body = resp.read()
-                except http.client.IncompleteRead as e:
-                    # A body cut short is kept as far as it arrived.
-                    body = e.partial
-                return resp.status, dict(resp.headers.items()), body
-        except urllib.error.HTTPError as e:
-            # 4xx and 5xx are responses, not failures.
-            return e.code, dict(e.headers.items()) if e.headers else {}, e.read() or b""
-        except (socket.timeout, TimeoutError) as e:
-            raise TimeoutError(str(e)) from e
-        except urllib.error.URLError as e:
-            if isinstance(e.reason, (socket.timeout, TimeoutError)):
-                raise TimeoutError(str(e)) from e
-            raise TransportError(str(e)) from e
-        except (OSError, ValueError) as e:
+            url = request_url(url)
+            for _ in range(10):
+                status, found, body = self._get(url, headers, timeout_s)
+                location = next((value for name, value in found.items() if name.lower() == "location"), None)
+                if status not in self.REDIRECTS or not location:
+                    return status, found, body
+                following = request_url(urllib.parse.urljoin(url, location))
+                if urllib.parse.urlsplit(following)[:2] != urllib.parse.urlsplit(url)[:2]:
+                    headers = {name: value for name, value in headers.items() if name.lower() != "authorization"}
+                url = following
+        except TimeoutError:
+            raise
+        except (OSError, ValueError, http.client.HTTPException) as e:
             raise TransportError(str(e)) from e
+        raise TransportError("more than ten requests in a row")
 
 
 #: Bodies that a task holds before it passes them on.
@@ -179,6 +225,6 @@ def fetch_http(
         .repartitionById(n, F.col("partition_id"))
         .sortWithinPartitions("url")
     )
-    fetched = jobs.mapInArrow(_fetcher(transport or UrllibTransport(), timeout_ms, delay_ms), RESPONSES)
+    fetched = jobs.mapInArrow(_fetcher(transport or HttpTransport(), timeout_ms, delay_ms), RESPONSES)
     fetched.write.mode("overwrite").parquet(out_path)
     return spark.read.schema(RESPONSES).parquet(out_path)

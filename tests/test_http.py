@@ -1,8 +1,11 @@
 """HTTP fetching through an in-process transport: no network is used."""
 
-import pytest
 import gzip
+import pickle
 import sys
+from types import SimpleNamespace
+
+import pytest
 
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -84,17 +87,59 @@ def test_http_crawl_equals_snapshot_crawl(spark, tmp_dir):
     assert live.where((F.col("list_id") == "L") & (F.col("url") == "https://a.example/3")).first().depth == 2
 
 
-def test_only_web_urls_are_fetched_and_tokens_stay_with_their_host():
-    import urllib.request
+class FakeSite(http.HttpTransport):
+    """Connections that answer from a dict of made-up pages, and drop the one given request."""
 
-    from crawlkit.sources.http import SafeRedirects, TransportError, request_url
+    def __init__(self, answers, dropped=None):
+        super().__init__()
+        self.answers, self.dropped, self.opened, self.sent = answers, dropped, [], []
 
-    assert request_url("http://a.example/é x?q=ü 1") == "http://a.example/%C3%A9%20x?q=%C3%BC%201"
-    with pytest.raises(TransportError):
-        request_url("file://localhost/etc/hostname")
-    sent = urllib.request.Request("http://a.example/", headers={"Authorization": "Bearer made-up"})
-    follow = SafeRedirects().redirect_request
-    assert follow(sent, None, 302, "", {}, "http://b.example/").get_header("Authorization") is None
-    assert follow(sent, None, 302, "", {}, "http://a.example/x").get_header("Authorization") == "Bearer made-up"
+    def connect(self, scheme, host, timeout_s):
+        self.opened.append(f"{scheme}://{host}")
+        site, transport = self.opened[-1], self
+
+        class Connection:
+            def request(self, method, target, headers):
+                transport.sent.append((site + target, headers.get("Authorization")))
+                if len(transport.sent) == transport.dropped:
+                    raise ConnectionResetError("made up for the test")
+                self.url = site + target
+
+            def getresponse(self):
+                status, location = transport.answers[self.url]
+                headers = [("location", location)] if location else []
+                return SimpleNamespace(status=status, getheaders=lambda: headers, read=lambda: self.url.encode())
+
+            def close(self):
+                pass
+
+        return Connection()
+
+
+def test_only_web_urls_are_fetched_and_tokens_stay_with_their_host():
+    assert http.request_url("http://a.example/é x?q=ü 1") == "http://a.example/%C3%A9%20x?q=%C3%BC%201"
     with pytest.raises(TransportError):
-        follow(sent, None, 302, "", {}, "ftp://a.example/x")
+        http.request_url("file://localhost/etc/hostname")
+    site = FakeSite({
+        "http://a.example/": (302, "/x"), "http://a.example/x": (301, "//b.example/"), "http://b.example/": (404, None),
+        "http://a.example/ftp": (302, "ftp://a.example/x"), "http://a.example/loop": (302, "loop"), "http://a.example/bare": (302, None),
+    })
+    token = {"Authorization": "Bearer made-up"}
+    assert site("http://a.example", token, 1) == (404, {}, b"http://b.example/")
+    assert site.sent == [("http://a.example/", "Bearer made-up"), ("http://a.example/x", "Bearer made-up"), ("http://b.example/", None)]
+    assert site("http://a.example/bare", token, 1)[0] == 302
+    for url in ("http://a.example/ftp", "http://a.example/loop"):
+        with pytest.raises(TransportError):
+            site(url, token, 1)
+
+
+def test_connections_are_kept_and_opened_again_when_lost():
+    answers = {f"https://{host}.example/{i}": (200, None) for host in "abcdefghijkl" for i in range(3)}
+    site = FakeSite(answers, dropped=2)
+    for url in answers:
+        assert site(url, {}, 1)[2] == url.encode()
+    assert site.opened == ["https://a.example", *(f"https://{host}.example" for host in "abcdefghijkl")]
+    assert len(site._open) == site.KEPT
+    with pytest.raises(TransportError):  # a new connection that fails is not tried again
+        FakeSite(answers, dropped=1)("https://a.example/0", {}, 1)
+    assert pickle.loads(pickle.dumps(http.HttpTransport()))._open == {}

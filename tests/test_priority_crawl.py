@@ -4,6 +4,7 @@ import pytest
 
 from compare import data_dir
 from crawlkit import jobs
+from crawlkit.plans import priority_crawl as plan
 from crawlkit.plans.priority_crawl import priority_crawl
 from link_model import Pages, fetch_error
 
@@ -37,7 +38,9 @@ def found(results):
     return {r.url: (r.round, r.priority, r.status, r.error) for r in rows}
 
 
-def test_equals_plain_crawl(world, tmp_dir):
+@pytest.mark.parametrize("block", [5, 100_000])
+def test_equals_plain_crawl(world, tmp_dir, monkeypatch, block):
+    monkeypatch.setattr(plan, "BLOCK", block)
     seeds, index, expected = world
     assert max(priority for _, priority, _, _ in expected.values()) > 2
     assert found(priority_crawl(seeds, index, f"{tmp_dir}/crawl")) == expected
@@ -45,8 +48,6 @@ def test_equals_plain_crawl(world, tmp_dir):
 
 def test_a_stopped_crawl_goes_on(world, tmp_dir, monkeypatch):
     seeds, index, expected = world
-    from crawlkit.plans import priority_crawl as plan
-
     rounds = []
 
     def stopping(*args):
