@@ -8,10 +8,17 @@ vectors lie in blocks of columns; after each block a test of the hypothesis
 partial distance is too large. What is left is scored again in double
 precision on the vectors as given.
 
-Centroids are fitted on at most ``SAMPLE`` vectors, chosen by a hash of their
-id; every vector is indexed. Large lists are cut into parts that are searched
-on their own, so no task holds a whole list. Vectors that are null, zero, or
-hold a null or non-finite component take no part.
+The number of lists grows with the table. Centroids are fitted on
+``PER_LIST`` vectors for each list, chosen by a hash of their id, and on this
+bounded sample it is measured how many lists a query must probe to find
+``RECALL`` of its neighbours. Every vector is indexed. Large lists are cut into
+parts and their queries into blocks, each pair of which is searched on its own,
+so no task holds a whole list or all that ask for it.
+
+Vectors that are null, zero, or hold a null or non-finite component take no
+part, nor do those of another length than most, or without a key. Of several
+queries with one key the smallest vector counts; rows that share a key are
+candidates each.
 """
 
 from __future__ import annotations
@@ -26,14 +33,19 @@ from pyspark.sql import functions as F
 
 from crawlkit.llm.frames import written
 
-SAMPLE = 16_384
-LISTS = 64
-PROBES = 48
+#: Fewest and most lists, and vectors of the sample for each.
+LISTS = 64, 256
+PER_LIST = 256
+#: Share of the neighbours whose lists are probed, measured with so many vectors of the sample.
+RECALL = 0.98
+TRIALS = 512
 #: Columns of a block, and how far a partial distance may exceed its expected share.
 BLOCK = 16
 SLACK = 2.1
 #: Vectors of a list that are searched together.
 PART = 4096
+#: Queries that are searched together.
+QUERIES = 16_384
 
 
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
@@ -66,6 +78,25 @@ def fit_centroids(vectors: np.ndarray, lists: int, rounds: int = 12) -> np.ndarr
     return centroids
 
 
+def needed_probes(sample: np.ndarray, centroids: np.ndarray, k: int, recall: float = RECALL) -> int:
+    """How many lists to probe so that they hold ``recall`` of the ``k`` nearest vectors.
+
+    Measured with vectors of the sample as queries against the whole sample. In
+    the full table neighbours are nearer, and so in nearer lists.
+    """
+    asked = sample[:TRIALS]
+    likeness = asked @ sample.T
+    likeness[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
+    k = min(k, len(sample) - 1)
+    if k < 1:
+        return len(centroids)
+    nearest = np.argpartition(-likeness, k - 1, axis=1)[:, :k]
+    places = np.argsort(np.argsort(-(asked @ centroids.T), axis=1, kind="stable"), axis=1)
+    lists = (sample @ centroids.T).argmax(axis=1)
+    found = np.sort(np.take_along_axis(places, lists[nearest], axis=1), axis=None)
+    return int(found[int(np.ceil(recall * len(found))) - 1]) + 1
+
+
 def scan(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[np.ndarray]:
     """For each query, places of candidates that may be among its ``k`` nearest in this list.
 
@@ -94,21 +125,31 @@ def scan(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndar
 
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding",
-    lists: int = LISTS, probes: int = PROBES,
+    lists: int | None = None, probes: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest vectors of each query: ``query_id``, ``rank``, key and ``score``.
 
-    A vector with the query's own key is no candidate. Ties go to the smaller key.
+    A vector with the query's own key is no candidate. Ties go to the smaller
+    key. ``lists`` and ``probes`` are chosen by the table unless they are given.
     """
     spark = vectors.sparkSession
-    rows = usable(vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector")), "vector")
-    asked = usable(queries.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector")), "vector")
-    sample = rows.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas().vector
+
+    def chosen(table: DataFrame) -> DataFrame:
+        return usable(table.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector")).where("id is not null"), "vector")
+
+    rows = chosen(vectors)
+    common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     schema = "query_id long, rank int, vec_id long, score double"
-    if not len(sample):
+    if common is None:
         return spark.createDataFrame([], schema)
-    turn = rotation(len(sample[0]))
-    centroids = fit_centroids(_unit(np.stack(sample)) @ turn, lists)
+    rows = rows.where(F.size("vector") == common[0])
+    asked = chosen(queries).where(F.size("vector") == common[0]).groupBy("id").agg(F.min("vector").alias("vector"))
+    lists = lists or int(np.clip(np.sqrt(common[1]), *LISTS))
+    sample = rows.orderBy(F.xxhash64("id"), "vector").limit(PER_LIST * lists).select("vector").toPandas().vector
+    turn = rotation(common[0])
+    turned = _unit(np.stack(sample)) @ turn
+    centroids = fit_centroids(turned, lists)
+    probes = probes or needed_probes(turned, centroids, k)
 
     def dealt(count: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,9 +167,14 @@ def nearest(
     # A list's vectors are spread over as many parts as its size calls for.
     parts = indexed.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     left = indexed.join(F.broadcast(parts), "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    probed = asked.mapInArrow(dealt(probes), deal).select("id", "vector", F.explode("lists").alias("list"))
+    probed = written(asked.mapInArrow(dealt(probes), deal).select("id", "vector", F.explode("lists").alias("list")), "probed-lists")
+    blocks = probed.groupBy("list").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("blocks"))
+    asking = blocks.select(F.col("list").alias("list"), F.sequence(F.lit(0), F.col("blocks") - 1).alias("asking"))
+    left = left.join(F.broadcast(asking), "list").withColumn("block", F.explode("asking")).drop("parts", "asking")
     spread = parts.select(F.col("list").alias("list"), F.sequence(F.lit(0), F.col("parts") - 1).alias("spread"))
-    right = probed.join(F.broadcast(spread), "list").withColumn("part", F.explode("spread")).drop("spread")
+    right = probed.join(F.broadcast(blocks), "list").join(F.broadcast(spread), "list")
+    right = right.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("part", F.explode("spread"))
+    right = right.drop("blocks", "spread")
 
     def search(candidates: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -143,7 +189,7 @@ def nearest(
                 found.append(pd.DataFrame({"query_id": wanted.id.iloc[i], "vec_id": ids[alive][best], "score": score[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    pairs = left.groupBy("list", "part").cogroup(right.groupBy("list", "part")).applyInPandas(
+    pairs = left.groupBy("list", "part", "block").cogroup(right.groupBy("list", "part", "block")).applyInPandas(
         search, "query_id long, vec_id long, score double"
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
