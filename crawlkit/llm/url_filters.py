@@ -37,35 +37,50 @@ RULES = {
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+#: Bits held by a byte, so that each byte is an ASCII character whose value SQL can read.
+BITS = 7
+#: Bits that are gathered in one number while a filter is built: those of eight bytes.
+WORD = 8 * BITS
+
+
 @dataclass
 class BloomFilter:
-    """Bits of a Bloom filter as 64-bit words, the number of hashes, and a seed of its own."""
+    """Bits of a Bloom filter, the number of hashes, and a seed of its own.
+
+    A query holds them as one binary value, whatever their number.
+    """
 
-    words: list[int]
+    data: bytes
     hashes: int
     seed: int
 
     def _places(self, key: Column) -> list[Column]:
-        return [F.pmod(F.xxhash64(key, F.lit(self.seed), F.lit(i)), F.lit(64 * len(self.words))) for i in range(self.hashes)]
+        return [F.pmod(F.xxhash64(key, F.lit(self.seed), F.lit(i)), F.lit(BITS * len(self.data))) for i in range(self.hashes)]
 
     def may_hold(self, key: Column) -> Column:
-        words = F.lit(self.words)
-        tests = [F.getbit(F.get(words, (p / 64).cast("int")), (p % 64).cast("int")) == 1 for p in self._places(key)]
-        return functools.reduce(Column.__and__, tests)
+        data = F.lit(bytearray(self.data))
+
+        def is_set(place: Column) -> Column:
+            byte = F.ascii(F.substring(data, (place / BITS).cast("int") + 1, F.lit(1)).cast("string"))
+            return F.getbit(byte, (place % BITS).cast("int")) == 1
+
+        return functools.reduce(Column.__and__, map(is_set, self._places(key)))
 
     @classmethod
     def of(cls, keys: DataFrame, rate: float, seed: int) -> BloomFilter:
         """A filter of the ``key`` column that lets through about ``rate`` of other keys.
 
-        Only its words reach the driver: about 1.5 bits for each key and halving of the rate.
+        Only its bits reach the driver: about 1.5 for each key and halving of the rate.
         """
         bits = max(1.0, -math.log2(rate))
-        empty = cls([0] * max(1, math.ceil(keys.count() * bits * 1.4427 / 64)), math.ceil(bits), seed)
+        words = max(1, math.ceil(keys.count() * bits * 1.4427 / WORD))
+        empty = cls(bytes(8 * words), math.ceil(bits), seed)
         place = keys.select(F.explode(F.array(*empty._places(F.col("key")))).alias("place"))
-        by_word = place.groupBy((F.col("place") / 64).cast("int").alias("word"))
-        for row in by_word.agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).collect():
-            empty.words[row.word] = row.bits
-        return empty
+        by_word = place.groupBy((F.col("place") / WORD).cast("int").alias("word"))
+        data = bytearray(empty.data)
+        for row in by_word.agg(F.bit_or(F.expr(f"shiftleft(1L, cast(place % {WORD} as int))")).alias("bits")).collect():
+            data[8 * row.word : 8 * row.word + 8] = [row.bits >> BITS * i & 127 for i in range(8)]
+        return cls(bytes(data), empty.hashes, seed)
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> list[BloomFilter]:
