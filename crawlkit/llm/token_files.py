@@ -6,6 +6,9 @@ of its own, and numpy searches a block for end ids at once. A document may
 begin any number of blocks before its end, so a prefix scan over the blocks'
 last end positions tells each block where its first document began.
 
+Which documents a file holds, and in which order, is kept in a table beside the
+files, so that counts can be named by document.
+
 An empty document has no tokens. Ids after the last end id form an unfinished
 document (``closed`` is false). A null text is written as an empty document.
 """
@@ -39,8 +42,10 @@ def _opened(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_token_files(documents: DataFrame, folder: str, ranks: str, end: int) -> DataFrame:
-    """Write the documents' ids as one token file for each task: ``file`` and its number of ``tokens``.
+    """Write the documents' ids (``doc_id``, ``text``) as one token file for each task.
 
+    Returns a row for each stretch of a file: its number of ``tokens``, the
+    place of its ``first`` document in the file, and all its ``doc_ids``.
     ``folder`` must be shared storage. A file's name belongs to one attempt of
     a task, and only files in the returned table count, so repeated attempts
     do no harm.
@@ -51,16 +56,31 @@ def write_token_files(documents: DataFrame, folder: str, ranks: str, end: int) -
         name = f"{folder}/tokens-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:12]}.bin"
         system, path = _opened(name)
         system.create_dir(os.path.dirname(path))
-        size = 0
+        first = 0
         with system.open_output_stream(path) as out:
             for batch in text_slices(batches):
                 found = lookup.of(*text_buffer(batch.column("text")))
                 ids = np.insert(found.ids, found.first[1:], end)
                 out.write(ids.astype("<u2").tobytes())
-                size += len(ids)
-        yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([size])], ["file", "tokens"])
+                held = pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name]), pa.array([len(ids)]), pa.array([first]), held], ["file", "tokens", "first", "doc_ids"]
+                )
+                first += batch.num_rows
+
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return written(rows.mapInArrow(run, "file string, tokens long, first long, doc_ids array<long>"), "token-files")
+
+
+def file_sizes(stretches: DataFrame) -> DataFrame:
+    """Each ``file`` and its number of ``tokens``."""
+    return stretches.groupBy("file").agg(F.sum("tokens").alias("tokens"))
+
 
-    return written(documents.select("text").mapInArrow(run, "file string, tokens long"), "token-files")
+def with_documents(counts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Give counts the ``doc_id`` of their document; an unfinished one has none."""
+    places = stretches.select("file", "first", F.posexplode("doc_ids").alias("at", "doc_id"))
+    return counts.join(places.select("file", (F.col("first") + F.col("at")).alias("document"), "doc_id"), ["file", "document"], "left")
 
 
 def _document_ends(files: DataFrame, end: int, block: int) -> DataFrame:
@@ -118,5 +138,6 @@ def document_token_counts(spark: SparkSession, tables_dir: str, ranks: str | Non
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     end = 50_256  # the vocabulary's free id
-    files = write_token_files(documents, scratch_path(spark, "tokens"), ranks, end)
-    return count_tokens(files, end).withColumn("file", F.substring_index("file", "/", -1))
+    stretches = write_token_files(documents, scratch_path(spark, "tokens"), ranks, end)
+    counts = with_documents(count_tokens(file_sizes(stretches), end), stretches)
+    return counts.select("doc_id", "n_tokens", F.substring_index("file", "/", -1).alias("file"), "document", "start", "closed")
