@@ -45,6 +45,8 @@ SPARE = 0.3
 COMMON = 50
 #: Most documents, and bytes of their sketches, that one side of a block comparison should hold.
 BLOCK_ROWS, BLOCK_BYTES = 2_000, 16 << 20
+#: Groups with fewer documents are compared many at a time, in blocks of about so many rows.
+SMALL_GROUP, SMALL_GROUPS_ROWS = 64, 20_000
 #: 64-bit words of sketches that are compared at once.
 COMPARED_WORDS = 1 << 18
 
@@ -285,19 +287,68 @@ def _near_pairs(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
 
+def _near_pairs_of_small_groups(block: pa.Table, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_near_pairs``, within each of many groups that lie one after another.
+
+    ``left`` is the number of rows of its group from each row on. Rows are
+    compared with the next one of their group, then with the one after it, and
+    so on, for all groups at once.
+    """
+    size, component, side = (block.column(c).to_numpy() for c in ("size", "component", "side"))
+    sketches = block.column("sketch").to_pylist()
+    length = np.array([len(x) // 8 for x in sketches], np.int64)
+    # Sets of similar size have sketches of one length, or of one and its double, which is folded.
+    tables = []
+    for n in np.unique(length).tolist():
+        place, parts, known = np.zeros(len(length), np.int64), [], 0
+        for times in (1, 2):
+            rows = np.flatnonzero(length == times * n)
+            words = np.frombuffer(b"".join(sketches[i] for i in rows.tolist()), np.uint64)
+            parts.append(np.bitwise_xor.reduce(words.reshape(-1, times, n), axis=1))
+            place[rows] = known + np.arange(len(rows))
+            known += len(rows)
+        tables.append((n, place, np.concatenate(parts)))
+    found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64),) * 2]
+    for step in range(1, int(left.max(initial=0))):
+        i = np.flatnonzero(left > step)
+        j = i + step
+        likely = (component[i] != component[j]) & ((side[i] != side[j]) | (side[j] < 0))
+        likely &= (5 * size[i] >= 4 * size[j]) & (5 * size[j] >= 4 * size[i])
+        i, j = i[likely], j[likely]
+        shorter = np.minimum(length[i], length[j])
+        for n, place, words in tables:
+            a, b = i[shorter == n], j[shorter == n]
+            differ = np.bitwise_count(words[place[a]] ^ words[place[b]]).sum(axis=1, dtype=np.int64)
+            near = differ <= (size[a] + size[b]) // 9
+            found.append((a[near], b[near]))
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
+def _near_pairs_of_groups(block: pa.Table) -> pa.Table:
+    """Ids of the pairs that may be similar within each signature's rows of a block."""
+    block = block.sort_by("signature").combine_chunks()
+    signature, ids = block.column("signature").to_numpy(), block.column("doc_id").to_numpy()
+    first = np.flatnonzero(np.r_[True, signature[1:] != signature[:-1]])
+    count = np.diff(np.r_[first, len(signature)])
+    left = np.repeat(first + count, count) - np.arange(len(signature))
+    small = np.flatnonzero(np.repeat(count < SMALL_GROUP, count))
+    i, j = _near_pairs_of_small_groups(block.take(pa.array(small)), left[small])
+    found = [(small[i], small[j])]
+    for begin, rows in zip(first[count >= SMALL_GROUP].tolist(), count[count >= SMALL_GROUP].tolist(), strict=True):
+        i, j = _near_pairs(block.slice(begin, rows))
+        found.append((begin + i, begin + j))
+    a, b = (ids[np.concatenate(side)] for side in zip(*found, strict=True))
+    pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+    return pa.table({"a": pairs[0], "b": pairs[1]})
+
+
 def _open_pairs(groups: DataFrame, table: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs that may be similar, of the groups that still have sets of several components.
 
     A large group is cut into blocks, and each two of them meet in a task of
-    their own, so that no task holds more than two blocks.
+    their own, so that no task holds more than two blocks. All other groups are
+    dealt to blocks that hold many of them, since most have a few members only.
     """
-
-    def compare(block: pa.Table) -> pa.Table:
-        ids = block.column("doc_id").to_numpy()
-        i, j = _near_pairs(block)
-        pairs = np.unique(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
-
     placed = groups.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     placed = written(placed, "placed-groups")
     mixed_groups = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
@@ -309,7 +360,11 @@ def _open_pairs(groups: DataFrame, table: DataFrame, components: DataFrame) -> D
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumn("low", F.least("home", "other")).withColumn("high", F.greatest("home", "other"))
     dealt = dealt.withColumn("side", F.when(F.col("low") < F.col("high"), F.col("home")).otherwise(-1))
-    return dealt.groupBy("signature", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+    total = placed.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.length("sketch")), F.lit(0)).alias("bytes")).first()
+    shared = max(4 * placed.sparkSession.sparkContext.defaultParallelism, total["rows"] // SMALL_GROUPS_ROWS, total["bytes"] // BLOCK_BYTES)
+    own = F.col("blocks") > 1
+    dealt = dealt.withColumn("block", F.when(own, F.col("signature")).otherwise(F.pmod(F.xxhash64("signature"), F.lit(shared))))
+    return dealt.groupBy("block", "low", "high").applyInArrow(_near_pairs_of_groups, "a long, b long").distinct()
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """Neighbours, shards, URL filters and token counts against plain versions of the same work."""
 
+import itertools
 import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from crawlkit.llm import neighbours, sharding, token_files, url_filters
+from crawlkit.llm import jaccard_join, neighbours, sharding, token_files, url_filters
 from crawlkit.llm.byte_bpe import read_ranks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,3 +84,29 @@ def test_token_counts_belong_to_their_documents(spark, tmp_dir, block):
     plain = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={})
     expected = {i: len(plain.encode(text or "")) for i, text in enumerate(texts)}
     assert {r.doc_id: r.n_tokens for r in counts.collect()} == expected and counts.where("closed").count() == len(texts)
+
+
+def test_groups_compared_together_give_the_pairs_of_each_group():
+    rng = np.random.default_rng(5)
+    sets, groups = [], []
+    for group, members in enumerate([2] * 50 + [7] * 5 + [jaccard_join.SMALL_GROUP + 9]):
+        shared = rng.integers(0, 2**63, 30 + 9 * group, dtype=np.uint64)
+        for _ in range(members):
+            sets.append(np.unique(np.r_[shared, rng.integers(0, 2**63, int(rng.integers(0, 60)), dtype=np.uint64)]))
+            groups.append(group)
+    sizes = np.array([len(x) for x in sets])
+    sketches = jaccard_join.parity_sketches(np.concatenate(sets), np.r_[0, np.cumsum(sizes)])
+    ids, component = np.arange(len(sets)), rng.integers(0, 3, len(sets))
+    columns = {"signature": groups, "doc_id": ids, "size": sizes, "component": component, "side": np.full(len(sets), -1), "sketch": sketches}
+    shuffled = pa.table(columns).take(pa.array(rng.permutation(len(sets))))
+    found = jaccard_join._near_pairs_of_groups(shuffled).to_pydict()
+    found = set(zip(found["a"], found["b"], strict=True))
+
+    similar, possible = set(), set()
+    for a, b in itertools.combinations(ids.tolist(), 2):
+        if groups[a] == groups[b] and component[a] != component[b]:
+            possible.add((a, b))
+            common = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * common >= 80 * (sizes[a] + sizes[b] - common):
+                similar.add((a, b))
+    assert similar and similar <= found <= possible
