@@ -206,3 +206,17 @@ def test_stopped_jobs_carry_on_and_changed_inputs_start_afresh(spark, tmp_dir):
     assert [normalise(spark_rows(r)[1]) for r in again] == rows
     read_table(spark, data_dir("sf0.001"), "start_urls").limit(5).write.mode("append").parquet(f"{base}/start_urls.parquet")
     assert set(jobs.snapshot_crawl(spark, base).inputFiles()).isdisjoint(results[0].inputFiles())
+
+
+def test_clean_log_has_one_file_for_each_run_and_depth(spark, tmp_dir):
+    import datetime as dt
+    import pathlib
+
+    now = dt.datetime(2026, 1, 1)
+    rows = [(i, now, f"r{i % 3}", 0, f"https://a.example/{i}", i % 2, False, 200, None, 10, []) for i in range(300)]
+    spark.createDataFrame(rows, FETCH_LOG).repartition(4).write.parquet(f"{tmp_dir}/log")
+    log = log_streams.read_stream(spark, f"{tmp_dir}/log", FETCH_LOG)
+    for query in log_streams.ingest_streams(log, f"{tmp_dir}/clean", f"{tmp_dir}/bad", f"{tmp_dir}/ck"):
+        log_streams.run_to_completion(query)
+    assert spark.read.parquet(f"{tmp_dir}/clean").count() == 300
+    assert len(list(pathlib.Path(f"{tmp_dir}/clean").glob("run_id=*/depth=*/*.parquet"))) == 6
