@@ -151,3 +151,12 @@ def test_seeds_without_a_url_are_written_apart(spark, tmp_dir):
     assert jobs.seed_frontier(spark, tmp_dir, f"{tmp_dir}/rejected").count() == 1
     rejected = spark.read.parquet(f"{tmp_dir}/rejected").collect()
     assert sorted((r.start_id, r.reason) for r in rejected) == [(2, "null url"), (3, "null url")]
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    import pyarrow as pa
+
+    pages = pa.RecordBatch.from_pydict({"url": [f"https://a.example/{i}" for i in range(300)], "html": ["<a href=/x>"] * 300})
+    parsed = list(links._anchor_batches([pages]))
+    assert max(batch.num_rows for batch in parsed) <= links.PAGES_AT_ONCE
+    assert [url for batch in parsed for url in batch.column("url").to_pylist()] == pages.column("url").to_pylist()
