@@ -73,3 +73,18 @@ def test_stored_pages_against_plain_patterns(spark):
             if dst != url:
                 linked.update((word, dst) for word in found[pos])
     assert rows == {key: (shown[key], linked[key]) for key in shown | linked}
+
+
+def test_index_is_the_same_with_a_large_vocabulary(spark, tmp_dir):
+    """The number of a word's rows is sent to every task, or joined by a shuffle if there are too many words."""
+    pages = spark.createDataFrame([(f"https://a.example/{i}", f"all some{i % 3} only{i}") for i in range(9)], "url string, html string")
+    found = []
+    for limit in ("100", "0"):
+        spark.conf.set("crawlkit.broadcast.maxRows", limit)
+        try:
+            found.append(sorted(write_search_index(pages, f"{tmp_dir}/{limit}").collect()))
+        finally:
+            spark.conf.unset("crawlkit.broadcast.maxRows")
+        assert {r.word for r in spark.read.parquet(f"{tmp_dir}/{limit}/words").collect()} == {"all", "some0", "some1", "some2"}
+    assert found[0] == found[1]
+    assert {(r.word, r.n_urls) for r in found[0]} == {("all", 9), *((f"some{i}", 3) for i in range(3)), *((f"only{i}", 1) for i in range(9))}
