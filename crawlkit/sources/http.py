@@ -3,7 +3,10 @@
 Requests are routed with ``repartitionById`` so that crawl partition ``i``
 (first MD5 byte of the hostname modulo ``n``) is exactly task ``i``: every
 site is fetched by one task, one request at a time over a kept connection, with
-a pause after each successful fetch. Responses are written once to Parquet before anything
+a pause after each successful fetch. After a request that failed only after a long
+wait, the sites of the next URLs are tried for a connection together, so that
+the waits for sites that don't answer overlap; each URL still has an attempt of
+its own with the whole timeout. Responses are written once to Parquet before anything
 reads them, because recomputing a plan would send the requests again; task
 retries can still repeat a request (at-least-once).
 
@@ -15,9 +18,11 @@ returning ``(status, headers, body)`` and raising :class:`TransportError` or
 from __future__ import annotations
 
 import http.client
+import socket
 import time
 import urllib.parse
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,9 +93,50 @@ class HttpTransport:
             return None
         return urllib.parse.urlsplit(address if "://" in address else f"//{address}").netloc
 
+    @staticmethod
+    def _site(parts: urllib.parse.SplitResult) -> tuple[str, str]:
+        return parts.scheme.lower(), parts.netloc.rpartition("@")[2]
+
+    def unreached(self, urls: list[str], timeout_s: float) -> dict[str, tuple[str, int]]:
+        """The URLs that no connection can be made for: ``timeout`` or ``transport``, and the milliseconds waited.
+
+        Each has a connection of its own, and they are tried at the same time.
+        A site is first asked for one only; its other URLs are tried when that fails.
+        """
+        first, others, addresses = {}, {}, {}
+        for url in urls:
+            try:
+                site = self._site(urllib.parse.urlsplit(request_url(url)))
+                if site not in addresses:
+                    connection = self.connect(*site, timeout_s)
+                    addresses[site] = connection.host, connection.port
+                    first[url] = site
+                else:
+                    others[url] = site
+            except (TransportError, OSError, ValueError, http.client.HTTPException):
+                continue  # its request will say what is wrong
+
+        def attempt(site: tuple[str, str]) -> tuple[str, int] | None:
+            started = time.monotonic()
+            try:
+                socket.create_connection(addresses[site], timeout_s).close()
+                return None
+            except TimeoutError:
+                error = "timeout"
+            except (OSError, ValueError):
+                error = "transport"
+            return error, int((time.monotonic() - started) * 1000)
+
+        with ThreadPoolExecutor(max(1, len(urls))) as pool:
+            found = dict(zip(first, pool.map(attempt, first.values()), strict=True))
+            failed = {site for url, site in first.items() if found[url]}
+            others = {url: site for url, site in others.items() if site in failed}
+            found |= zip(others, pool.map(attempt, others.values()), strict=True)
+        return {url: failure for url, failure in found.items() if failure}
+
     def _get(self, url: str, headers: dict, timeout_s: float):
         parts = urllib.parse.urlsplit(url)
-        site = parts.scheme.lower(), parts.netloc.rpartition("@")[2]
+        site = self._site(parts)
         target = urllib.parse.urlunsplit(("", "", parts.path or "/", parts.query, ""))
         if site[0] == "http" and self._proxy(*site):
             target = f"http://{site[1]}{target}"
@@ -142,6 +188,9 @@ class HttpTransport:
 
 #: Bodies that a task holds before it passes them on.
 HELD_BYTES = 16 << 20
+#: After a failure that took so long, so many of the next URLs are tried for a connection together.
+LONG_WAIT_MS = 1000
+TRIED = 256
 _BATCH = [
     ("url", "string"),
     ("partition_id", "int32"),
@@ -162,12 +211,13 @@ def _fetcher(transport, timeout_ms: int, delay_ms: int):
         kinds = [*((name, pa.type_for_alias(kind)) for name, kind in _BATCH), ("fetched_at", pa.timestamp("us", tz="UTC"))]
         out, held = [], 0
         for batch in batches:
-            for row in batch.to_pylist():
+            rows, unreached, tried = batch.to_pylist(), {}, 0
+            for i, row in enumerate(rows):
                 started = time.monotonic()
                 status = encoding = body = error = None
                 if not row["_valid"]:
                     error = "bad_request"
-                else:
+                elif row["url"] not in unreached:
                     try:
                         headers = dict(row["headers"] or [])
                         status, resp_headers, body = transport(row["url"], headers, timeout_ms / 1000.0)
@@ -178,6 +228,12 @@ def _fetcher(transport, timeout_ms: int, delay_ms: int):
                     except Exception:
                         error = "transport"
                 elapsed = int((time.monotonic() - started) * 1000)
+                if row["url"] in unreached:
+                    error, elapsed = unreached.pop(row["url"])
+                elif error and elapsed >= LONG_WAIT_MS and i >= tried and hasattr(transport, "unreached"):
+                    tried = i + 1 + TRIED
+                    coming = [r["url"] for r in rows[i + 1 : tried] if r["_valid"]]
+                    unreached = transport.unreached(coming, timeout_ms / 1000.0)
                 now = dt.datetime.now(dt.timezone.utc)
                 out.append((row["url"], row["partition_id"], status, encoding, body, error, elapsed, now))
                 held += len(body or b"")

@@ -3,8 +3,10 @@
 import gzip
 import pickle
 import sys
+import time
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from pyspark import cloudpickle
@@ -143,3 +145,33 @@ def test_connections_are_kept_and_opened_again_when_lost():
     with pytest.raises(TransportError):  # a new connection that fails is not tried again
         FakeSite(answers, dropped=1)("https://a.example/0", {}, 1)
     assert pickle.loads(pickle.dumps(http.HttpTransport()))._open == {}
+
+
+def test_waits_for_sites_that_do_not_answer_overlap(monkeypatch):
+    """Made-up sites: one takes no connection, one refuses it after a while, and one answers."""
+    tried = []
+
+    def create_connection(address, timeout=None, *_, **__):
+        tried.append(address[0])
+        if address[0] == "up.example":
+            return SimpleNamespace(close=lambda: None)
+        time.sleep(0.2)
+        raise TimeoutError if address[0] == "silent.example" else OSError("no route")
+
+    monkeypatch.setattr(http.socket, "create_connection", create_connection)
+    monkeypatch.setattr(http, "LONG_WAIT_MS", 100)
+    monkeypatch.setattr(http.HttpTransport, "_proxy", lambda *_: None)
+    get = http.HttpTransport._get
+
+    def answered(self, url, headers, timeout_s):
+        return (200, {}, url.encode()) if "//up." in url else get(self, url, headers, timeout_s)
+
+    monkeypatch.setattr(http.HttpTransport, "_get", answered)
+    urls = [f"http://{host}.example/{i}" for host in ("silent", "unrouted", "up") for i in range(20)]
+    rows = [{"url": url, "partition_id": 0, "headers": [], "_valid": True} for url in urls]
+    started = time.monotonic()
+    found = pa.Table.from_batches(http._fetcher(http.HttpTransport(), 1000, 0)([pa.RecordBatch.from_pylist(rows)])).to_pylist()
+    assert time.monotonic() - started < 4  # one after another, 40 waits take 8 s
+    assert [(r["url"], r["error"]) for r in found] == list(zip(urls, ["timeout"] * 20 + ["transport"] * 20 + [None] * 20))
+    assert [tried.count(f"{host}.example") for host in ("silent", "unrouted", "up")] == [20, 20, 1]
+    assert all(r["latency_ms"] >= 200 for r in found[:40])
