@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import http.client
 import socket
+import ssl
 import time
 import urllib.parse
 import urllib.request
@@ -74,16 +75,21 @@ class HttpTransport:
 
     def __init__(self):
         self._open: dict[tuple[str, str], http.client.HTTPConnection] = {}
+        self._context: ssl.SSLContext | None = None
 
     def __reduce__(self):
         return type(self), ()  # connections stay where they were opened
 
     def connect(self, scheme: str, host: str, timeout_s: float) -> http.client.HTTPConnection:
         """A new connection to a site (host and port), or to the proxy in front of it."""
-        kind = http.client.HTTPSConnection if scheme == "https" else http.client.HTTPConnection
         proxy = self._proxy(scheme, host)
-        connection = kind(proxy or host, timeout=timeout_s)
-        if proxy and scheme == "https":
+        if scheme != "https":
+            return http.client.HTTPConnection(proxy or host, timeout=timeout_s)
+        if not self._context:  # reading the trusted certificates takes long, so it is done once
+            self._context = ssl.create_default_context()
+            self._context.set_alpn_protocols(["http/1.1"])
+        connection = http.client.HTTPSConnection(proxy or host, timeout=timeout_s, context=self._context)
+        if proxy:
             connection.set_tunnel(host)
         return connection
 

@@ -175,3 +175,9 @@ def test_waits_for_sites_that_do_not_answer_overlap(monkeypatch):
     assert [(r["url"], r["error"]) for r in found] == list(zip(urls, ["timeout"] * 20 + ["transport"] * 20 + [None] * 20))
     assert [tried.count(f"{host}.example") for host in ("silent", "unrouted", "up")] == [20, 20, 1]
     assert all(r["latency_ms"] >= 200 for r in found[:40])
+
+
+def test_trusted_certificates_are_read_once():
+    transport = http.HttpTransport()
+    first, second = (transport.connect("https", f"{name}.example", 1) for name in "ab")
+    assert first._context is second._context and first._context.verify_mode == http.ssl.CERT_REQUIRED
