@@ -46,6 +46,8 @@ SLACK = 2.1
 PART = 4096
 #: Queries that are searched together.
 QUERIES = 16_384
+#: Numbers that a comparison within the sample holds at a time.
+HELD = 1 << 21
 
 
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
@@ -64,13 +66,24 @@ def rotation(dimensions: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(7).standard_normal((dimensions, dimensions)))[0]
 
 
+def _slices(rows: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """The rows in turn, so many at a time that ``width`` numbers for each stay within ``HELD``."""
+    step = max(1, HELD // width)
+    for at in range(0, len(rows), step):
+        yield rows[at : at + step]
+
+
+def _nearest_lists(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return np.concatenate([(some @ centroids.T).argmax(axis=1) for some in _slices(vectors, len(centroids))])
+
+
 def fit_centroids(vectors: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
     """Spherical k-means."""
     rng = np.random.default_rng(11)
     distinct = np.unique(vectors, axis=0)
     centroids = distinct[rng.choice(len(distinct), min(lists, len(distinct)), replace=False)]
     for _ in range(rounds):
-        nearest = (vectors @ centroids.T).argmax(axis=1)
+        nearest = _nearest_lists(vectors, centroids)
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, vectors)
         filled = np.linalg.norm(sums, axis=1) > 1e-12
@@ -84,16 +97,18 @@ def needed_probes(sample: np.ndarray, centroids: np.ndarray, k: int, recall: flo
     Measured with vectors of the sample as queries against the whole sample. In
     the full table neighbours are nearer, and so in nearer lists.
     """
-    asked = sample[:TRIALS]
-    likeness = asked @ sample.T
-    likeness[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
     k = min(k, len(sample) - 1)
     if k < 1:
         return len(centroids)
-    nearest = np.argpartition(-likeness, k - 1, axis=1)[:, :k]
-    places = np.argsort(np.argsort(-(asked @ centroids.T), axis=1, kind="stable"), axis=1)
-    lists = (sample @ centroids.T).argmax(axis=1)
-    found = np.sort(np.take_along_axis(places, lists[nearest], axis=1), axis=None)
+    lists = _nearest_lists(sample, centroids)
+    found = []
+    for own in _slices(np.arange(min(TRIALS, len(sample))), len(sample)):
+        likeness = sample[own] @ sample.T
+        likeness[np.arange(len(own)), own] = -np.inf
+        nearest = np.argpartition(likeness, -k, axis=1)[:, -k:]
+        places = np.argsort(np.argsort(-(sample[own] @ centroids.T), axis=1, kind="stable"), axis=1)
+        found.append(np.take_along_axis(places, lists[nearest], axis=1))
+    found = np.sort(np.concatenate(found), axis=None)
     return int(found[int(np.ceil(recall * len(found))) - 1]) + 1
 
 
@@ -145,9 +160,10 @@ def nearest(
     rows = rows.where(F.size("vector") == common[0])
     asked = chosen(queries).where(F.size("vector") == common[0]).groupBy("id").agg(F.min("vector").alias("vector"))
     lists = lists or int(np.clip(np.sqrt(common[1]), *LISTS))
-    sample = rows.orderBy(F.xxhash64("id"), "vector").limit(PER_LIST * lists).select("vector").toPandas().vector
+    sample = rows.orderBy(F.xxhash64("id"), "vector").limit(PER_LIST * lists).select("vector").toArrow().column("vector")
     turn = rotation(common[0])
-    turned = _unit(np.stack(sample)) @ turn
+    turned = _unit(sample.combine_chunks().flatten().to_numpy().reshape(len(sample), -1)) @ turn
+    del sample
     centroids = fit_centroids(turned, lists)
     probes = probes or needed_probes(turned, centroids, k)
 

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -47,6 +48,16 @@ def test_fewer_lists_are_probed_where_vectors_lie_in_groups():
     assert neighbours.needed_probes(loose[:1], centres, 5) == 64
 
 
+def test_fitting_holds_little_more_than_the_sample():
+    sample = neighbours._unit(np.random.default_rng(5).standard_normal((40_000, 16)))
+    tracemalloc.start()
+    centroids = neighbours.fit_centroids(sample, 128, rounds=1)
+    probes = neighbours.needed_probes(sample, centroids, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 1 <= probes <= 128 and peak < 64 << 20
+
+
 def test_neighbours_of_odd_rows(spark):
     rows = [(1, [1.0, 0.0]), (1, [0.9, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (None, [1.0, 0.0]), (4, [0.0, 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
