@@ -3,10 +3,10 @@
 Vectors are scaled to length one and rotated at random, so the first
 dimensions of any two vectors already estimate their distance. An index deals
 all vectors into lists around centroids. Within a probed list the rotated
-vectors lie in blocks of columns; after each block a test of the hypothesis
-"this candidate is nearer than the best ones so far" drops candidates whose
-partial distance is too large. What is left is scored again in double
-precision on the vectors as given.
+vectors are compared by blocks of columns, many queries at a time; after each
+block a test of the hypothesis "this candidate is nearer than the best ones of
+a small sample" drops candidates whose partial distance is too large. What is
+left is scored again in double precision on the vectors as given.
 
 The number of lists grows with the table. Centroids are fitted on
 ``PER_LIST`` vectors for each list, chosen by a hash of their id, and on this
@@ -26,7 +26,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,8 +45,10 @@ SLACK = 2.1
 PART = 4096
 #: Queries that are searched together.
 QUERIES = 16_384
-#: Numbers that a comparison within the sample holds at a time.
+#: Numbers that a comparison holds at a time.
 HELD = 1 << 21
+#: Vectors of the sample that tell how far a query's neighbours can be at most.
+NEAR_ENOUGH = 2048
 
 
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
@@ -56,6 +57,13 @@ def usable(vectors: DataFrame, vector: str) -> DataFrame:
     return vectors.where(F.col(vector).isNotNull() & finite & F.exists(vector, lambda x: x != 0))
 
 
+def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The column ``vector``, a row for each vector."""
+    vectors = rows.column("vector")
+    flat = (vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors).flatten()
+    return flat.to_numpy().reshape(len(vectors), -1)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # squares of tiny or huge numbers stay in range
     return scaled / np.sqrt((scaled**2).sum(axis=1, keepdims=True))
@@ -112,30 +120,46 @@ def needed_probes(sample: np.ndarray, centroids: np.ndarray, k: int, recall: flo
     return int(found[int(np.ceil(recall * len(found))) - 1]) + 1
 
 
-def scan(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[np.ndarray]:
-    """For each query, places of candidates that may be among its ``k`` nearest in this list.
+def farthest(queries: np.ndarray, own: np.ndarray, sample: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """For each query a squared distance within which the sample has ``k`` candidates, so its nearest are no farther."""
+    if len(sample) < k:
+        return np.full(len(queries), np.inf)
+    bars = []
+    for some in _slices(np.arange(len(queries)), len(sample)):
+        apart = 2 - 2 * (queries[some] @ sample.T)
+        apart[own[some, None] == ids] = np.inf
+        bars.append(np.partition(apart, k - 1, axis=1)[:, k - 1])
+    return np.concatenate(bars)
+
 
-    All vectors have length one and are rotated. The first ``4 * k`` by the
-    first block are measured in full to set the bar; the others go through
-    the blocks and drop out as soon as the test says they miss it.
+def scan(
+    queries: np.ndarray, own: np.ndarray, bars: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a candidate that may be among its ``k`` nearest in this list, as places of both.
+
+    All vectors have length one and are rotated. After each block a pair drops
+    out as soon as the test says that it misses the query's bar, and a
+    candidate is left out of the further blocks when few others are wanted.
     """
     dimensions = vectors.shape[1]
-    blocks = [np.ascontiguousarray(vectors[:, at : at + BLOCK]) for at in range(0, dimensions, BLOCK)]
-    for query, own_id in zip(queries, own, strict=True):
-        alive = np.flatnonzero(ids != own_id)
-        partial = ((blocks[0][alive] - query[:BLOCK]) ** 2).sum(axis=1)
-        if len(alive) > 4 * k:
-            first = np.argpartition(partial, 4 * k)[: 4 * k]
-            full = ((vectors[alive[first]] - query) ** 2).sum(axis=1)
-            bar = np.partition(full, k - 1)[k - 1]
-            for j, block in enumerate(blocks):
-                seen = min(dimensions, (j + 1) * BLOCK)
-                if j:
-                    partial = partial + ((block[alive] - query[j * BLOCK : seen]) ** 2).sum(axis=1)
-                share = seen / dimensions
-                near = partial <= bar * share * (1 + SLACK / np.sqrt(seen)) ** 2 + 1e-9 if share < 1 else partial <= bar + 1e-9
-                alive, partial = alive[near], partial[near]
-        yield alive
+    left = np.arange(len(ids))
+    wanted = own[:, None] != ids
+    apart = np.zeros(wanted.shape)
+    for at in range(0, dimensions, BLOCK):
+        seen = min(dimensions, at + BLOCK)
+        mine, theirs = queries[:, at:seen], vectors[left, at:seen]
+        apart += (mine**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1) - 2 * (mine @ theirs.T)
+        share = seen / dimensions
+        limit = bars * share * (1 + SLACK / np.sqrt(seen)) ** 2 if share < 1 else bars
+        wanted &= apart <= limit[:, None] + 1e-9
+        some = wanted.any(axis=0)
+        if 2 * some.sum() < len(left):
+            left, wanted, apart = left[some], wanted[:, some], apart[:, some]
+    if len(left) > k:
+        apart[~wanted] = np.inf
+        wanted &= apart <= np.partition(apart, k - 1, axis=1)[:, k - 1 : k] + 1e-9
+    asking, found = np.nonzero(wanted)
+    return asking, left[found]
 
 
 def nearest(
@@ -160,30 +184,35 @@ def nearest(
     rows = rows.where(F.size("vector") == common[0])
     asked = chosen(queries).where(F.size("vector") == common[0]).groupBy("id").agg(F.min("vector").alias("vector"))
     lists = lists or int(np.clip(np.sqrt(common[1]), *LISTS))
-    sample = rows.orderBy(F.xxhash64("id"), "vector").limit(PER_LIST * lists).select("vector").toArrow().column("vector")
+    sample = rows.orderBy(F.xxhash64("id"), "vector").limit(PER_LIST * lists).toArrow()
     turn = rotation(common[0])
-    turned = _unit(sample.combine_chunks().flatten().to_numpy().reshape(len(sample), -1)) @ turn
+    turned = _unit(_matrix(sample)) @ turn
+    few, few_ids = turned[:NEAR_ENOUGH].copy(), sample.column("id").to_numpy()[:NEAR_ENOUGH].copy()
     del sample
     centroids = fit_centroids(turned, lists)
     probes = probes or needed_probes(turned, centroids, k)
 
-    def dealt(count: int):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    flat = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
-                    near = np.argsort(-(_unit(flat) @ turn @ centroids.T), axis=1, kind="stable")[:, :count]
-                    lists = pa.array(near.astype(np.int32).tolist(), pa.list_(pa.int32()))
-                    yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["id", "vector", "lists"])
-
-        return run
-
-    deal = "id long, vector array<double>, lists array<int>"
-    indexed = written(rows.mapInArrow(dealt(1), deal).select("id", "vector", F.col("lists")[0].alias("list")), "vector-lists")
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                near = _nearest_lists(_unit(_matrix(batch)) @ turn, centroids).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near)], ["id", "vector", "list"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                turned = _unit(_matrix(batch)) @ turn
+                near = np.argsort(-(turned @ centroids.T), axis=1, kind="stable")[:, :probes]
+                lists = pa.array(near.astype(np.int32).tolist(), pa.list_(pa.int32()))
+                bars = pa.array(farthest(turned, batch.column("id").to_numpy(), few, few_ids, k))
+                yield pa.RecordBatch.from_arrays([*batch.columns, bars, lists], ["id", "vector", "bar", "lists"])
+
+    indexed = written(rows.mapInArrow(deal, "id long, vector array<double>, list int"), "vector-lists")
     # A list's vectors are spread over as many parts as its size calls for.
     parts = indexed.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     left = indexed.join(F.broadcast(parts), "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    probed = written(asked.mapInArrow(dealt(probes), deal).select("id", "vector", F.explode("lists").alias("list")), "probed-lists")
+    asked = asked.mapInArrow(ask, "id long, vector array<double>, bar double, lists array<int>")
+    probed = written(asked.select("id", "vector", "bar", F.explode("lists").alias("list")), "probed-lists")
     blocks = probed.groupBy("list").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("blocks"))
     asking = blocks.select(F.col("list").alias("list"), F.sequence(F.lit(0), F.col("blocks") - 1).alias("asking"))
     left = left.join(F.broadcast(asking), "list").withColumn("block", F.explode("asking")).drop("parts", "asking")
@@ -192,20 +221,24 @@ def nearest(
     right = right.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("part", F.explode("spread"))
     right = right.drop("blocks", "spread")
 
-    def search(candidates: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        found = []
+    def search(candidates: pa.Table, wanted: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(candidates) and len(wanted):
-            candidates = candidates.sort_values("id")
-            ids, given = candidates.id.to_numpy(), np.stack(candidates.vector)
-            turned = _unit(given) @ turn
-            asked_for = np.stack(wanted.vector)
-            for i, alive in enumerate(scan(_unit(asked_for) @ turn, wanted.id.to_numpy(), turned, ids, k)):
-                score = _unit(given[alive]) @ _unit(asked_for[i : i + 1])[0]
-                best = np.lexsort((ids[alive], -score))[:k]
-                found.append(pd.DataFrame({"query_id": wanted.id.iloc[i], "vec_id": ids[alive][best], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    pairs = left.groupBy("list", "part", "block").cogroup(right.groupBy("list", "part", "block")).applyInPandas(
+            ids, own, bars = candidates.column("id").to_numpy(), wanted.column("id").to_numpy(), wanted.column("bar").to_numpy()
+            given, asked_for = _unit(_matrix(candidates)), _unit(_matrix(wanted))
+            turned = given @ turn
+            for some in _slices(np.arange(len(own)), len(ids)):
+                asking, near = scan(asked_for[some] @ turn, own[some], bars[some], turned, ids, k)
+                asking = some[asking]
+                pairs = _slices(np.arange(len(near)), given.shape[1])
+                score = np.concatenate([np.empty(0), *((given[near[at]] * asked_for[asking[at]]).sum(axis=1) for at in pairs)])
+                order = np.lexsort((ids[near], -score, asking))
+                asking, near, score = asking[order], near[order], score[order]
+                best = np.arange(len(asking)) - np.searchsorted(asking, asking) < k
+                found.append((own[asking[best]], ids[near[best]], score[best]))
+        return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+
+    pairs = left.groupBy("list", "part", "block").cogroup(right.groupBy("list", "part", "block")).applyInArrow(
         search, "query_id long, vec_id long, score double"
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

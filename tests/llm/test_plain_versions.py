@@ -58,6 +58,22 @@ def test_fitting_holds_little_more_than_the_sample():
     assert 1 <= probes <= 128 and peak < 64 << 20
 
 
+def test_few_candidates_of_all_lists_are_left_to_score():
+    """A bar that holds for all lists keeps the work of a query from growing with the number of lists."""
+    rng = np.random.default_rng(9)
+    vectors, ids = neighbours._unit(rng.standard_normal((8000, 64))), np.arange(8000)
+    queries = ids[::80]
+    bars = neighbours.farthest(vectors[queries], queries, vectors[::4], ids[::4], 5)
+    kept = set()
+    for part in np.array_split(ids, 80):
+        asking, near = neighbours.scan(vectors[queries], queries, bars, vectors[part], part, 5)
+        kept |= set(zip(queries[asking].tolist(), part[near].tolist(), strict=True))
+    likeness = vectors[queries] @ vectors.T
+    likeness[np.arange(100), queries] = -2
+    nearest = {(q, i) for q, row in zip(queries.tolist(), np.argsort(-likeness, axis=1)[:, :5].tolist(), strict=True) for i in row}
+    assert len(nearest & kept) >= 495 and len(kept) < 100 * 40
+
+
 def test_neighbours_of_odd_rows(spark):
     rows = [(1, [1.0, 0.0]), (1, [0.9, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (None, [1.0, 0.0]), (4, [0.0, 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
