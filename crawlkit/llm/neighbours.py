@@ -120,15 +120,23 @@ def needed_probes(sample: np.ndarray, centroids: np.ndarray, k: int, recall: flo
     return int(found[int(np.ceil(recall * len(found))) - 1]) + 1
 
 
-def farthest(queries: np.ndarray, own: np.ndarray, sample: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """For each query a squared distance within which the sample has ``k`` candidates, so its nearest are no farther."""
-    if len(sample) < k:
+def farthest(
+    queries: np.ndarray, own: np.ndarray, probed: np.ndarray, sample: np.ndarray, ids: np.ndarray, lists: np.ndarray, k: int
+) -> np.ndarray:
+    """For each query a squared distance within which its ``probed`` lists surely hold its ``k`` nearest.
+
+    Counted are vectors of the sample in these lists. There must be ``2 * k`` of
+    them, so that enough are left should the test drop some.
+    """
+    if len(sample) < 2 * k:
         return np.full(len(queries), np.inf)
     bars = []
     for some in _slices(np.arange(len(queries)), len(sample)):
+        searched = np.zeros((len(some), max(lists.max(), probed.max()) + 1), bool)
+        np.put_along_axis(searched, probed[some], True, axis=1)
         apart = 2 - 2 * (queries[some] @ sample.T)
-        apart[own[some, None] == ids] = np.inf
-        bars.append(np.partition(apart, k - 1, axis=1)[:, k - 1])
+        apart[~searched[:, lists] | (own[some, None] == ids)] = np.inf
+        bars.append(np.partition(apart, 2 * k - 1, axis=1)[:, 2 * k - 1])
     return np.concatenate(bars)
 
 
@@ -191,6 +199,7 @@ def nearest(
     del sample
     centroids = fit_centroids(turned, lists)
     probes = probes or needed_probes(turned, centroids, k)
+    few_lists = _nearest_lists(few, centroids)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,7 +213,7 @@ def nearest(
                 turned = _unit(_matrix(batch)) @ turn
                 near = np.argsort(-(turned @ centroids.T), axis=1, kind="stable")[:, :probes]
                 lists = pa.array(near.astype(np.int32).tolist(), pa.list_(pa.int32()))
-                bars = pa.array(farthest(turned, batch.column("id").to_numpy(), few, few_ids, k))
+                bars = pa.array(farthest(turned, batch.column("id").to_numpy(), near, few, few_ids, few_lists, k))
                 yield pa.RecordBatch.from_arrays([*batch.columns, bars, lists], ["id", "vector", "bar", "lists"])
 
     indexed = written(rows.mapInArrow(deal, "id long, vector array<double>, list int"), "vector-lists")

@@ -63,15 +63,23 @@ def test_few_candidates_of_all_lists_are_left_to_score():
     rng = np.random.default_rng(9)
     vectors, ids = neighbours._unit(rng.standard_normal((8000, 64))), np.arange(8000)
     queries = ids[::80]
-    bars = neighbours.farthest(vectors[queries], queries, vectors[::4], ids[::4], 5)
+    lists = ids // 100
+    probed = np.tile(np.arange(80), (100, 1))
+    bars = neighbours.farthest(vectors[queries], queries, probed, vectors[::4], ids[::4], lists[::4], 5)
     kept = set()
-    for part in np.array_split(ids, 80):
+    for part in np.split(ids, 80):
         asking, near = neighbours.scan(vectors[queries], queries, bars, vectors[part], part, 5)
         kept |= set(zip(queries[asking].tolist(), part[near].tolist(), strict=True))
     likeness = vectors[queries] @ vectors.T
     likeness[np.arange(100), queries] = -2
     nearest = {(q, i) for q, row in zip(queries.tolist(), np.argsort(-likeness, axis=1)[:, :5].tolist(), strict=True) for i in row}
-    assert len(nearest & kept) >= 495 and len(kept) < 100 * 40
+    assert len(nearest & kept) >= 495 and len(kept) < 100 * 60
+
+
+def test_as_many_neighbours_as_asked_for_though_nearer_ones_lie_in_other_lists(spark):
+    table = vector_table(spark, np.random.default_rng(4).standard_normal((600, 64)))
+    found = neighbours.nearest(table, table.where("vec_id % 5 = 0"), lists=8, probes=2)
+    assert found.groupBy("query_id").count().where("count = 5").count() == 120
 
 
 def test_neighbours_of_odd_rows(spark):
