@@ -32,6 +32,8 @@ from crawlkit.llm.word_hashes import text_buffer, text_slices
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+#: Bytes of text that a task encodes at a time; the arrays for them take tens of times as much memory.
+SLICE_BYTES = 1 << 20
 
 
 @functools.lru_cache(maxsize=2)
@@ -65,7 +67,7 @@ def token_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup = _lookup(tokenizer)
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, SLICE_BYTES):
             found = lookup.of(*text_buffer(batch.column(text)))
             owner, piece, start, length, crc, tokens = [], [], [], [], [], []
             for i, (a, b) in enumerate(pairwise(found.first.tolist())):
@@ -147,11 +149,12 @@ def pack_pieces(
     weighted = np.array(weights)
     rows = pieces.drop("sequence_id", "offset")
 
-    def packed(table: pa.Table, first: int) -> tuple[pa.Table, int]:
+    def packed(held: list[pa.RecordBatch], first: int) -> tuple[list[pa.RecordBatch], int]:
+        table = pa.Table.from_batches(held)
         length = table.column("length").to_numpy().astype(float)
         bins, before = best_fit(np.column_stack([length, np.ones_like(length), length**2]), capacities, weighted, measure)
         table = table.append_column("sequence_id", pa.array(first + bins)).append_column("offset", pa.array(before.astype(np.int64)))
-        return table, first + (int(bins.max()) + 1 if len(bins) else 0)
+        return table.to_batches(), first + (int(bins.max()) + 1 if len(bins) else 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
@@ -159,11 +162,11 @@ def pack_pieces(
         for batch in batches:
             held.append(batch)
             if sum(x.num_rows for x in held) >= block:
-                table, first = packed(pa.Table.from_batches(held), first)
-                yield from table.to_batches()
-                held = []
+                held, first = packed(held, first)
+                while held:  # a block is let go before the next one is read
+                    yield held.pop(0)
         if held:
-            yield from packed(pa.Table.from_batches(held), first)[0].to_batches()
+            yield from packed(held, first)[0]
 
     dealt = rows.repartition(*by).sortWithinPartitions(*by)
     return dealt.mapInArrow(run, extended(rows.schema, "sequence_id long, offset long"))

@@ -23,6 +23,9 @@ import numpy as np
 
 from crawlkit.llm.word_hashes import span_hashes
 
+#: Pre-tokens given to an encoder at a time; what it returns takes far more memory than the ids.
+ASKED = 1 << 13
+
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
 #: Characters with Unicode's White_Space property.
 _WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -119,9 +122,13 @@ class PretokenIds:
 
     def _encoded(self, raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         data = raw.tobytes()
-        found = self.encode([data[s:e] for s, e in zip(start.tolist(), end.tolist(), strict=True)])
-        length = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum())), length
+        ids, lengths = [], []
+        for at in range(0, len(start), ASKED):
+            spans = zip(start[at : at + ASKED].tolist(), end[at : at + ASKED].tolist(), strict=True)
+            found = self.encode([data[s:e] for s, e in spans])
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths[-1].sum())))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def of(self, raw: np.ndarray, offsets: np.ndarray) -> TokenIds:
         """Ids of every text in a UTF-8 buffer."""
