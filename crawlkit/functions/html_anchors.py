exchanged_urls: find the end of scripts and titles without copying the page

Symptom: CPU time for finding links grew faster than the number of pages; most of it went into parsing HTML.
Evidence: Two thirds of the parser's time was spent on lower-casing every page letter by letter, only to find the end tag of its title or scripts.
Fix: Search for that end tag with a case-insensitive pattern for ASCII letters, which reads the text up to the tag and copies nothing.
Effect: at 1 GB of input CPU 711 -> 477 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 53 -> 29 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2789 -> 1665 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 5.58 GB, longest task 82 -> 43 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 708 -> 491 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 53 -> 30 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -25,9 +25,12 @@ RAW_TEXT_ELEMENTS = frozenset(
 HIDDEN_ELEMENTS = frozenset(["script", "style", "textarea", "noscript"])
 
 _WS = " \t\n\f\r"
-# Upper- to lower-case for ASCII letters only: tag names are ASCII, and unlike
-# str.lower() this never changes the length of the text, so indices agree.
+# Upper- to lower-case for ASCII letters only, as HTML compares names.
 _ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+# What ends a raw-text element: its end tag in any case, up to the character after the name.
+_RAW_TEXT_END = {
+    name: re.compile(rf"</{name}(?=[{_WS}/>]|\Z)", re.ASCII | re.IGNORECASE) for name in RAW_TEXT_ELEMENTS
+}
 _NAMED = html.entities.html5
 _CHARREF = re.compile(r"&(#[xX][0-9a-fA-F]+;?|#[0-9]+;?|[0-9A-Za-z]+;?)")
 
@@ -78,23 +81,12 @@ def _comment_end(text: str, i: int) -> int:
     return n
 
 
-def _raw_text_end(text: str, lower: str, i: int, name: str) -> tuple[int, int]:
-    """Where the content of a raw-text element ends, and the index just after its end tag.
-
-    ``lower`` is ``text`` with ASCII letters lower-cased, made once per page.
-    """
-    needle = "</" + name
-    j = i
-    n = len(text)
-    while True:
-        k = lower.find(needle, j)
-        if k < 0:
-            return n, n
-        after = k + len(needle)
-        if after >= n or text[after] in _WS + "/>":
-            close = text.find(">", after)
-            return k, n if close < 0 else close + 1
-        j = after
+def _raw_text_end(text: str, i: int, name: str) -> tuple[int, int]:
+    """Where the content of a raw-text element ends, and the index just after its end tag."""
+    end = _RAW_TEXT_END[name].search(text, i)
+    if end is None:
+        return len(text), len(text)
+    return end.start(), _skip_to(text, end.end(), ">")
 
 
 def _parse_tag(text: str, i: int):
@@ -164,7 +156,6 @@ def _tokens(text: str) -> Iterator[tuple[str, str | None, dict[str, str] | None]
     Text is given as written, before character references are decoded.
     """
     n = len(text)
-    lower: str | None = None
     i = start = 0
     before = ""  # text in front of an empty end tag, which is nothing at all
     while True:
@@ -201,9 +192,7 @@ def _tokens(text: str) -> Iterator[tuple[str, str | None, dict[str, str] | None]
             yield "", None, None
             return
         if name in RAW_TEXT_ELEMENTS:
-            if lower is None:
-                lower = text.translate(_ASCII_LOWER)
-            end, after = _raw_text_end(text, lower, i, name)
+            end, after = _raw_text_end(text, i, name)
             yield text[i:end], name, None
             i = after
         start = i

@@ -69,6 +69,27 @@ def test_anchor_edge_cases():
     assert anchor_hrefs("<a\nhref=\"  spaced  \">") == ["  spaced  "]
 
 
+@pytest.mark.parametrize(
+    "end, ends",
+    [
+        ("</SCRIPT>", True), ("</ScRiPt\n>", True), ("</script/>", True), ("</script a='b'>", True),
+        ("</scripts>", False), ("</ script>", False), ("</script\x0b>", False),
+        # Letters whose upper or lower case is an ASCII letter are no part of a tag name.
+        ("</\u017fcript>", False), ("</scr\u0131pt>", False), ("</scr\u0130pt>", False),
+    ],
+)
+def test_end_of_raw_text(end, ends):
+    # \u0130 grows when it is lower-cased, which must not move what follows.
+    page = f"\u0130<script><a href=in>{end}<a href=between></script><a href=after>"
+    assert anchor_hrefs(page) == ["between", "after"][not ends :]
+
+
+def test_raw_text_without_an_end():
+    assert anchor_hrefs("<a href=a><title><a href=b>") == ["a"]
+    assert anchor_hrefs("<a href=a><title><a href=b></TITLE") == ["a"]
+    assert anchor_hrefs("<a href=a><title></title <a href=b><a href=c>") == ["a", "c"]
+
+
 def test_gzip_decoding():
     assert gunzip_lenient(gzip.compress(b"hello")) == (b"hello", True, False)
     assert gunzip_lenient(b"hello") == (b"hello", False, False)
