@@ -105,6 +105,27 @@ def test_crawl_log_keeps_run_ids_as_text(spark, tmp_dir):
     assert jobs.crawl_log_lines(spark, f"{tmp_dir}/empty").collect() == []
 
 
+def test_crawl_log_lines_of_odd_attempts(spark):
+    url, links = "http://a.example/", ["http://b.example/"]
+    rows = [
+        (1, "r", 0, 2, url, 10, None, links), (1, "r", 0, 2, url, 10, None, links),
+        (2, "r", 1, None, url, 0, "timeout", None), (3, None, None, None, url, None, None, None),
+        (4, "r", 0, 1, None, 5, None, []), (None, "r", 0, 1, url, 5, None, []), (None, "r", 0, 1, url, 5, None, []),
+    ]
+    schema = "event_id long, run_id string, depth int, partition_id int, url string, n_bytes long, error string, links array<string>"
+    lines = sinks.crawl_log_lines(spark.createDataFrame(rows, schema))
+    assert sorted(map(tuple, lines.collect()), key=str) == [
+        (1, "r", 0, f"Worker 2 fetched 10 bytes from {url} (links: 1)"),
+        (2, "r", 1, f"Worker null error on {url}: timeout"),
+        (3, None, None, f"Worker null fetched null bytes from {url} (links: 0)"),
+        (4, "r", 0, None),
+        (None, "r", 0, f"Worker 1 fetched 5 bytes from {url} (links: 0)"),
+    ]
+    # Repeated attempts are told apart after the links are counted, so links are never shuffled.
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(line#" in plan and "first(links#" not in plan
+
+
 def test_fetch_log_loads_add_up(spark, tmp_dir):
     from crawlkit.sinks.tables import ingest_fetch_log
     from crawlkit.sources.tables import FETCH_LOG
